@@ -336,3 +336,124 @@ def read_csv_responses(spark, folder):
 
 def read_workbook_responses(spark, folder):
     return exports.read_workbook_responses(read_table(spark, folder, "uploads"))
+
+
+# Ingest, merge and report.
+
+def _state_root(spark, name: str, folder: str) -> str:
+    """A state folder per job and input folder, so runs over different inputs never mix."""
+    import hashlib
+
+    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, name, tag)
+
+
+def survey_export_ingest(spark, folder):
+    from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
+    from pollframe.sources.tables import table_path
+
+    headers = read_table(spark, folder, "question_headers")
+    root = _state_root(spark, "survey_export_ingest", folder)
+    folders = ingest_upload_stream(spark, table_path(folder, "uploads"), headers, root)
+    return read_ingested(spark, folders)
+
+
+def merge_uploads(spark, folder):
+    ingested = survey_export_ingest(spark, folder)
+    merged = responses.merge_versions(_current(spark, folder), ingested)
+    return write_table(merged, output_path(spark, "merged_responses"))
+
+
+def survey_report_export(spark, folder):
+    from pollframe.plans.report import survey_report_export as export
+
+    return export(spark, folder, output_path(spark, "report"))
+
+
+def survey_report_run(spark, folder):
+    from pollframe.plans.report import survey_report_run as run
+
+    return run(spark, folder, _state_root(spark, "survey_report_run", folder))
+
+
+# Streams over the responses table.
+
+def _stream_catalog(spark, folder):
+    return _survey(spark, folder).catalog
+
+
+def current_responses_stream(spark, folder):
+    from pollframe.sources.tables import table_path
+    from pollframe.streaming import jobs as streams
+
+    return streams.current_responses_stream(
+        spark, table_path(folder, "responses"), _state_root(spark, "current_responses_stream", folder)
+    )
+
+
+def streaming_option_counts(spark, folder):
+    from pollframe.sources.tables import table_path
+    from pollframe.streaming import jobs as streams
+
+    return streams.streaming_option_counts(
+        spark, table_path(folder, "responses"), _state_root(spark, "streaming_option_counts", folder),
+        _stream_catalog(spark, folder),
+    )
+
+
+def streaming_rating_summary(spark, folder):
+    from pollframe.sources.tables import table_path
+    from pollframe.streaming import jobs as streams
+
+    return streams.streaming_rating_summary(
+        spark, table_path(folder, "responses"), _state_root(spark, "streaming_rating_summary", folder),
+        _stream_catalog(spark, folder),
+    )
+
+
+def streaming_quality_flags(spark, folder):
+    from pollframe.sources.tables import table_path
+    from pollframe.streaming import jobs as streams
+
+    return streams.streaming_quality_flags(
+        spark, table_path(folder, "responses"), _state_root(spark, "streaming_quality_flags", folder),
+        _stream_catalog(spark, folder),
+    )
+
+
+def streaming_word_counts(spark, folder):
+    from pollframe.sources.tables import table_path
+    from pollframe.streaming import jobs as streams
+
+    return streams.streaming_word_counts(
+        spark, table_path(folder, "responses"), _state_root(spark, "streaming_word_counts", folder),
+        _stream_catalog(spark, folder),
+    )
+
+
+def streaming_theme_counts(spark, folder):
+    from pollframe.sources.tables import table_path
+    from pollframe.streaming import jobs as streams
+
+    return streams.streaming_theme_counts(
+        spark, table_path(folder, "responses"), _state_root(spark, "streaming_theme_counts", folder),
+        _stream_catalog(spark, folder), read_table(spark, folder, "codebook_lines"),
+    )
+
+
+def fieldwork_progress_stream(spark, folder):
+    from pollframe.sources.tables import table_path
+    from pollframe.streaming import jobs as streams
+
+    return streams.fieldwork_progress_stream(
+        spark, table_path(folder, "responses"), _state_root(spark, "fieldwork_progress_stream", folder)
+    )
+
+
+def streaming_upload_ingest(spark, folder):
+    from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
+    from pollframe.sources.tables import table_path
+
+    headers = read_table(spark, folder, "question_headers")
+    root = _state_root(spark, "streaming_upload_ingest", folder)
+    return read_ingested(spark, ingest_upload_stream(spark, table_path(folder, "uploads"), headers, root))
