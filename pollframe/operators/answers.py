@@ -105,3 +105,47 @@ def substantive_answers(
     cells = answer_cells(current, questions)
     texts = cells.select("response_id", "question_id", clean_text(F.col("raw")).alias("text"))
     return texts.where(~is_junk(F.col("text"), config.junk_answers, config.junk_max_symbol_length))
+
+
+def _answers_sql():
+    from pollframe.functions.sqltext import WS, sql_clean, sql_junk, sql_num
+    from pollframe.operators.catalog import CATALOG_CTES
+
+    split = (
+        f"list_filter(list_transform(regexp_split_to_array(coalesce({sql_clean('raw')}, ''), '{WS}*;{WS}*'), "
+        "lambda x: trim(x)), lambda x: x <> '')"
+    )
+    multi = f"""multi_parts AS (
+  SELECT response_id, question_id, {split} AS parts
+  FROM cells JOIN catalog USING (question_id) WHERE include AND type = 'multiple_choice'),
+split AS (
+  SELECT response_id, question_id, CAST(generate_subscripts(parts, 1) AS INTEGER) AS ordinal, unnest(parts) AS option
+  FROM multi_parts)"""
+    clean = "WITH " + CATALOG_CTES.split(",\nnames0")[0]
+    return {
+        "clean": clean + f"\nSELECT response_id, question_id, raw, {sql_clean('raw')} AS clean FROM cells",
+        "numeric": clean + f"\nSELECT response_id, question_id, raw, {sql_num('raw')} AS num, "
+        f"{sql_num(sql_clean('raw'))} AS num_clean FROM cells",
+        "split": "WITH " + CATALOG_CTES + ",\n" + multi + "\nSELECT * FROM split",
+        "explode": "WITH " + CATALOG_CTES + ",\n" + multi + f"""
+SELECT response_id, question_id, ordinal, option AS value FROM split
+UNION ALL
+SELECT response_id, question_id, 1 AS ordinal, {sql_clean('raw')} AS value
+FROM cells JOIN catalog USING (question_id)
+WHERE include AND type <> 'multiple_choice' AND {sql_clean('raw')} IS NOT NULL""",
+        "substantive": "WITH " + CATALOG_CTES + f"""
+SELECT response_id, question_id, {sql_clean('raw')} AS text
+FROM cells JOIN catalog USING (question_id)
+WHERE include AND type IN ('open_text', 'other_text') AND NOT {sql_junk(sql_clean('raw'))}""",
+        "split_cte": multi,
+    }
+
+
+# Reference SQL (DuckDB) of the long answer jobs.
+_SQL = _answers_sql()
+CLEAN_ANSWERS_SQL = _SQL["clean"]
+NUMERIC_ANSWERS_SQL = _SQL["numeric"]
+SPLIT_MULTI_ANSWERS_SQL = _SQL["split"]
+EXPLODE_ANSWERS_SQL = _SQL["explode"]
+SUBSTANTIVE_ANSWERS_SQL = _SQL["substantive"]
+SPLIT_CTE = _SQL["split_cte"]

@@ -30,7 +30,6 @@ from pollframe.config import (
 )
 from pollframe.functions import clean_text, parse_number
 from pollframe.functions.text import unicode_trim
-from pollframe.operators.answers import answer_cells
 
 # Scale legends cut from the end of a header: "(1 – bad, 5 – good)" and "(где 1 - ...)".
 LEGEND = r"(?U)\s*\(1\s*[–-].*$"
@@ -94,6 +93,8 @@ def answer_profile(current: DataFrame, questions: list[str]) -> DataFrame:
     Cells are first counted per distinct raw text, so cleaning and parsing run once per distinct
     text rather than once per respondent; partial aggregation keeps the shuffle small.
     """
+    from pollframe.operators.answers import answer_cells
+
     cells = answer_cells(current, questions, keep=())
     raw_counts = cells.groupBy("question_id", "raw").agg(F.count(F.lit(1)).alias("w"))
     clean_counts = (
@@ -289,3 +290,93 @@ def select_questions(catalog: Catalog, spark: SparkSession, types=NUMERIC_TYPES,
 def catalog_type_counts(catalog: DataFrame) -> DataFrame:
     """Questions per type, excluded questions included."""
     return catalog.groupBy("type").agg(F.count(F.lit(1)).alias("n_questions"))
+
+
+def _catalog_ctes() -> str:
+    from pollframe.functions.sqltext import CELLS_CTE, WS, sql_clean, sql_num
+
+    blocks = "\n".join(f"      WHEN '{k}' THEN '{v}'" for k, v in DEFAULT_CONFIG.block_names.items())
+    types = ", ".join(f"'{t}'" for t in QUESTION_TYPES)
+    return CELLS_CTE + f""",
+names0 AS (
+  SELECT column_name AS question_id, CAST(position AS INTEGER) AS position,
+         coalesce({sql_clean('header')}, '') AS original
+  FROM question_headers),
+names1 AS (
+  SELECT *, trim(regexp_replace(regexp_replace(original, '{WS}*\\(1{WS}*[–-].*$', ''),
+                                '(?i){WS}*\\(где{WS}+1{WS}*[–-].*$', '')) AS cut
+  FROM names0),
+names2 AS (
+  SELECT *, CASE WHEN cut = '' THEN 'Без названия' ELSE cut END AS base FROM names1),
+names AS (
+  SELECT question_id, position, original,
+         CASE WHEN rn >= 2 THEN base || ' [' || rn || ']' ELSE base END AS name
+  FROM (SELECT *, row_number() OVER (PARTITION BY base ORDER BY position) AS rn FROM names2)),
+numbered AS (
+  SELECT question_id, regexp_extract(name, '\\b([0-9]{{1,2}}\\.[0-9]{{1,2}})\\b', 1) AS number FROM names),
+blocks AS (
+  SELECT question_id, number,
+    CASE WHEN number = '' THEN 'Без блока' ELSE
+    CASE split_part(number, '.', 1)
+{blocks}
+      ELSE 'Блок ' || split_part(number, '.', 1) END END AS block
+  FROM numbered),
+profile0 AS (
+  SELECT question_id, clean, count(*) AS w
+  FROM (SELECT question_id, {sql_clean('raw')} AS clean FROM cells)
+  WHERE clean IS NOT NULL GROUP BY ALL),
+profile AS (
+  SELECT question_id, sum(w) AS n,
+         sum(CASE WHEN contains(clean, ';') THEN w ELSE 0 END) AS n_semi,
+         sum(CASE WHEN num IS NOT NULL THEN w ELSE 0 END) AS n_num,
+         count(DISTINCT num) AS dn, min(num) AS mn, max(num) AS mx,
+         count(*) AS dv, sum(length(clean) * w) AS tl
+  FROM (SELECT *, {sql_num('clean')} AS num FROM profile0) GROUP BY ALL),
+types AS (
+  SELECT question_id, CAST(coalesce(n, 0) AS BIGINT) AS n,
+    CASE WHEN coalesce(n, 0) = 0 THEN 'ignore'
+         WHEN contains(lower(name), 'другое') OR contains(lower(name), 'другие') THEN 'other_text'
+         WHEN n_semi / n >= 0.12 THEN 'multiple_choice'
+         WHEN n_num / n >= 0.75 AND dn <= 7 AND mn >= 0 AND mx <= 10 THEN 'rating'
+         WHEN n_num / n >= 0.75 THEN 'numeric'
+         WHEN dv <= 18 AND dv / n <= 0.35 THEN 'single_choice'
+         WHEN tl / n >= 35 OR dv / n >= 0.45 THEN 'open_text'
+         ELSE 'single_choice' END AS type
+  FROM names LEFT JOIN profile USING (question_id)),
+inferred AS (
+  SELECT question_id, position, number, name, original, name AS text, type, block,
+         block = 'Профиль' AND type IN ('single_choice', 'multiple_choice') AS is_segment,
+         type = 'rating' AND block IN ('Макросы и заготовки', 'Техническое состояние', 'Конфигуратор систем') AS is_outcome,
+         type <> 'ignore' AS include
+  FROM names JOIN blocks USING (question_id) JOIN types USING (question_id)),
+edits AS (
+  SELECT * FROM catalog_edits WHERE question_id IN (SELECT question_id FROM inferred)),
+last_edit AS (
+  SELECT question_id,
+    first(text ORDER BY edited_at DESC, edit_id DESC) FILTER (WHERE text IS NOT NULL) AS e_text,
+    first(type ORDER BY edited_at DESC, edit_id DESC) FILTER (WHERE type IN ({types})) AS e_type,
+    first(block ORDER BY edited_at DESC, edit_id DESC) FILTER (WHERE block IS NOT NULL) AS e_block,
+    first(is_segment ORDER BY edited_at DESC, edit_id DESC) FILTER (WHERE is_segment IS NOT NULL) AS e_segment,
+    first(is_outcome ORDER BY edited_at DESC, edit_id DESC) FILTER (WHERE is_outcome IS NOT NULL) AS e_outcome,
+    first(include ORDER BY edited_at DESC, edit_id DESC) FILTER (WHERE include IS NOT NULL) AS e_include
+  FROM edits GROUP BY question_id),
+catalog AS (
+  SELECT question_id, position, number, name, original,
+         coalesce(e_text, text) AS text, coalesce(e_type, type) AS type, coalesce(e_block, block) AS block,
+         coalesce(e_segment, is_segment) AS is_segment, coalesce(e_outcome, is_outcome) AS is_outcome,
+         coalesce(e_include, include) AS include
+  FROM inferred LEFT JOIN last_edit USING (question_id))"""
+
+
+# Reference SQL (DuckDB) of the catalog stages, over the same tables.
+CATALOG_CTES = _catalog_ctes()
+NORMALIZE_HEADERS_SQL = "WITH " + CATALOG_CTES + "\nSELECT question_id, position, original, name FROM names"
+QUESTION_BLOCKS_SQL = "WITH " + CATALOG_CTES + "\nSELECT question_id, number, block FROM blocks"
+INFER_QUESTION_TYPES_SQL = "WITH " + CATALOG_CTES + "\nSELECT question_id, n, type FROM types"
+QUESTION_CATALOG_SQL = "WITH " + CATALOG_CTES + "\nSELECT * FROM inferred"
+OVERRIDE_CATALOG_SQL = "WITH " + CATALOG_CTES + "\nSELECT * FROM catalog"
+CATALOG_TYPE_COUNTS_SQL = "WITH " + CATALOG_CTES + "\nSELECT type, count(*) AS n_questions FROM catalog GROUP BY type"
+SELECT_QUESTIONS_SQL = (
+    "WITH " + CATALOG_CTES
+    + "\nSELECT question_id, position, name, type FROM catalog WHERE include AND type IN ('rating', 'numeric')"
+)

@@ -260,3 +260,101 @@ def topline(current: DataFrame, catalog, config: SurveyConfig = DEFAULT_CONFIG,
     else:
         out = out.withColumn("n_text_answers", F.lit(None).cast("bigint"))
     return out.select(*[F.col(c).cast(t).alias(c) for c, t in TOPLINE_COLUMNS])
+
+
+def _summaries_sql():
+    from pollframe.functions.sqltext import sql_clean, sql_num, sql_round
+    from pollframe.operators.answers import SPLIT_CTE, SUBSTANTIVE_ANSWERS_SQL
+    from pollframe.operators.catalog import CATALOG_CTES
+
+    w = "WITH " + CATALOG_CTES + ",\n"
+    single = f"""sc AS (
+  SELECT question_id, option, CAST(count(*) AS BIGINT) AS n
+  FROM (SELECT question_id, {sql_clean('raw')} AS option FROM cells JOIN catalog USING (question_id)
+        WHERE include AND type = 'single_choice')
+  WHERE option IS NOT NULL GROUP BY ALL),
+single AS (
+  SELECT question_id, option, n, CAST(sum(n) OVER (PARTITION BY question_id) AS BIGINT) AS base,
+         {sql_round('n / sum(n) OVER (PARTITION BY question_id) * 100', 1)} AS pct,
+         CAST(row_number() OVER (PARTITION BY question_id ORDER BY n DESC, option) AS INTEGER) AS rank
+  FROM sc)"""
+    multi = SPLIT_CTE + f""",
+mbase AS (
+  SELECT question_id, CAST(count(*) AS BIGINT) AS base FROM cells JOIN catalog USING (question_id)
+  WHERE include AND type = 'multiple_choice' GROUP BY ALL),
+mc AS (SELECT question_id, option, CAST(count(*) AS BIGINT) AS mentions FROM split GROUP BY ALL),
+multi AS (
+  SELECT question_id, option, mentions, base, {sql_round('mentions / base * 100', 1)} AS pct,
+         CAST(row_number() OVER (PARTITION BY question_id ORDER BY mentions DESC, option) AS INTEGER) AS rank
+  FROM mc JOIN mbase USING (question_id))"""
+
+    def stats(group: str, cur_group: str) -> str:
+        g = f"question_id{group}"
+        return f"""vals AS (
+  SELECT c.question_id{group.replace(', ', ', k.')}, {sql_num('c.raw')} AS v
+  FROM cells c JOIN catalog USING (question_id) JOIN cur k USING (response_id)
+  WHERE include AND type IN ('rating', 'numeric')),
+resp AS (SELECT {cur_group} CAST(count(*) AS BIGINT) AS respondents FROM cur {'GROUP BY ALL' if cur_group else ''}),
+valid AS (SELECT {g}, count(*) AS valid FROM vals GROUP BY ALL),
+st AS (
+  SELECT {g}, count(v) AS n, avg(v) AS mean, median(v) AS med, stddev_samp(v) AS sd, max(v) AS mx,
+         quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+  FROM vals WHERE v IS NOT NULL GROUP BY ALL),
+bx AS (
+  SELECT {g},
+    sum(CASE WHEN mx <= 5 THEN v IN (4, 5) WHEN mx <= 10 THEN v >= 9 ELSE v >= q3 END::INT) AS n_top,
+    sum(CASE WHEN mx <= 5 THEN v IN (1, 2) WHEN mx <= 10 THEN v <= 6 ELSE v <= q1 END::INT) AS n_bottom
+  FROM vals JOIN st USING ({g}) WHERE v IS NOT NULL GROUP BY ALL),
+summary AS (
+  SELECT {g}, CAST(coalesce(st.n, 0) AS BIGINT) AS n, st.mean, st.med, st.sd, st.mx,
+         n_top / st.n * 100 AS top_raw, n_bottom / st.n * 100 AS bottom_raw,
+         CAST(respondents - valid AS BIGINT) AS missing
+  FROM valid LEFT JOIN st USING ({g}) LEFT JOIN bx USING ({g}) {'JOIN resp USING (' + cur_group.rstrip(', ') + ')' if cur_group else 'CROSS JOIN resp'})"""
+
+    def rounded(group: str) -> str:
+        return f"""SELECT question_id{group}, n, {sql_round('mean', 2)} AS mean, {sql_round('med', 2)} AS median,
+       {sql_round('sd', 2)} AS sd, {sql_round('top_raw', 1)} AS top2_pct, {sql_round('bottom_raw', 1)} AS bottom2_pct, missing
+FROM summary"""
+
+    text_n = SUBSTANTIVE_ANSWERS_SQL.split("\nSELECT response_id, question_id, ", 1)[1]
+    topline = w + single + ",\n" + multi + ",\n" + stats("", "") + f""",
+sub AS (SELECT response_id, question_id, {text_n}),
+choice AS (
+  SELECT question_id, count(*) AS n_options, max(CASE WHEN rank = 1 THEN option END) AS top_option,
+         max(CASE WHEN rank = 1 THEN pct END) AS top_pct
+  FROM (SELECT question_id, option, pct, rank FROM single UNION ALL SELECT question_id, option, pct, rank FROM multi)
+  GROUP BY ALL),
+answered AS (
+  SELECT question_id, CAST(count(raw) AS BIGINT) AS valid FROM cells GROUP BY ALL),
+texts AS (SELECT question_id, count(*) AS n_text FROM sub GROUP BY ALL)
+SELECT question_id, number, block, name AS question, type,
+       CAST(coalesce(a.valid, 0) AS BIGINT) AS valid,
+       CAST((SELECT count(*) FROM cur) - coalesce(a.valid, 0) AS BIGINT) AS missing,
+       s.n, {sql_round('s.mean', 2)} AS mean, {sql_round('s.med', 2)} AS median, {sql_round('s.sd', 2)} AS sd,
+       {sql_round('s.top_raw', 1)} AS top2_pct, {sql_round('s.bottom_raw', 1)} AS bottom2_pct,
+       CASE WHEN type IN ('single_choice', 'multiple_choice') THEN CAST(coalesce(ch.n_options, 0) AS BIGINT) END AS n_options,
+       ch.top_option, ch.top_pct,
+       CASE WHEN type IN ('open_text', 'other_text') THEN CAST(coalesce(t.n_text, 0) AS BIGINT) END AS n_text_answers
+FROM catalog LEFT JOIN answered a USING (question_id) LEFT JOIN summary s USING (question_id)
+LEFT JOIN choice ch USING (question_id) LEFT JOIN texts t USING (question_id)
+WHERE include"""
+    return {
+        "single": w + single + "\nSELECT * FROM single",
+        "multi": w + multi + "\nSELECT * FROM multi",
+        "box": w + stats("", "") + "\nSELECT question_id, n, mx AS max_value, top_raw AS top2_pct, bottom_raw AS bottom2_pct FROM summary",
+        "summary": w + stats("", "") + "\n" + rounded(""),
+        "by_collector": w + stats(", collector", "collector, ") + "\n" + rounded(", collector"),
+        "distribution": w + stats("", "") + "\nSELECT question_id, v AS value, CAST(count(*) AS BIGINT) AS n FROM vals WHERE v IS NOT NULL GROUP BY ALL",
+        "topline": topline,
+    }
+
+
+# Reference SQL (DuckDB) of the single-question summaries.
+_SQL = _summaries_sql()
+SINGLE_CHOICE_COUNTS_SQL = _SQL["single"]
+MULTI_CHOICE_COUNTS_SQL = _SQL["multi"]
+BOX_SCORES_SQL = _SQL["box"]
+RATING_SUMMARY_SQL = _SQL["summary"]
+RATING_SUMMARY_BY_COLLECTOR_SQL = _SQL["by_collector"]
+RATING_DISTRIBUTION_SQL = _SQL["distribution"]
+TOPLINE_SQL = _SQL["topline"]
