@@ -208,3 +208,71 @@ def drivers_all_outcomes(current: DataFrame, catalog, min_pairs: int = 10) -> Da
     ).join(
         scores.select(F.col("question_id").alias("driver"), "mean", "top2_pct", "bottom2_pct"), "driver", "left"
     ).select("outcome", "driver", "correlation", "n", "mean", "top2_pct", "bottom2_pct")
+
+
+def _correlation_sql():
+    from pollframe.functions.sqltext import sql_num, sql_round
+    from pollframe.operators.catalog import CATALOG_CTES
+
+    base = "WITH " + CATALOG_CTES + f""",
+vars AS (SELECT question_id, position FROM catalog WHERE include AND type IN ('rating', 'numeric')),
+vals AS (
+  SELECT response_id, question_id, {sql_num('raw')} AS v FROM cells JOIN vars USING (question_id)
+  WHERE {sql_num('raw')} IS NOT NULL),
+pairs AS (
+  SELECT a.question_id AS question_a, b.question_id AS question_b, a.v AS x, b.v AS y
+  FROM vals a JOIN vals b USING (response_id)),
+ranked AS (
+  SELECT *,
+    rank() OVER (PARTITION BY question_a, question_b ORDER BY x)
+      + (count(*) OVER (PARTITION BY question_a, question_b, x) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY question_a, question_b ORDER BY y)
+      + (count(*) OVER (PARTITION BY question_a, question_b, y) - 1) / 2.0 AS ry
+  FROM pairs),
+stats AS (
+  SELECT question_a, question_b, count(*) AS n,
+         CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS r,
+         CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS rho
+  FROM ranked GROUP BY ALL),
+grid AS (
+  SELECT a.question_id AS question_a, b.question_id AS question_b FROM vars a CROSS JOIN vars b
+  WHERE (SELECT count(*) FROM vars) >= 2)"""
+    outcome = "(SELECT question_id FROM vars ORDER BY position LIMIT 1)"
+    from pollframe.operators.summaries import RATING_SUMMARY_SQL
+
+    summary = RATING_SUMMARY_SQL.split("\nSELECT question_id, n, ", 1)
+    drivers = summary[0] + f""",
+vars AS (SELECT question_id, position FROM catalog WHERE include AND type IN ('rating', 'numeric')),
+pvals AS (SELECT response_id, question_id, {sql_num('raw')} AS v FROM cells JOIN vars USING (question_id)
+          WHERE {sql_num('raw')} IS NOT NULL),
+pairs AS (
+  SELECT b.question_id AS driver, a.v AS x, b.v AS y
+  FROM pvals a JOIN pvals b USING (response_id) WHERE a.question_id = {outcome} AND b.question_id <> a.question_id),
+ranked AS (
+  SELECT *,
+    rank() OVER (PARTITION BY driver ORDER BY x) + (count(*) OVER (PARTITION BY driver, x) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY driver ORDER BY y) + (count(*) OVER (PARTITION BY driver, y) - 1) / 2.0 AS ry
+  FROM pairs),
+rho AS (
+  SELECT driver, CAST(count(*) AS BIGINT) AS n,
+         CASE WHEN var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS rho
+  FROM ranked GROUP BY ALL HAVING count(*) >= 10)
+SELECT driver, {sql_round('rho', 3)} AS correlation, rho.n, {sql_round('s.mean', 2)} AS mean,
+       {sql_round('s.top_raw', 1)} AS top2_pct, {sql_round('s.bottom_raw', 1)} AS bottom2_pct
+FROM rho JOIN summary s ON s.question_id = rho.driver"""
+    return {
+        "pearson": base + f"""
+SELECT question_a, question_b, CAST(coalesce(n, 0) AS BIGINT) AS n, {sql_round('r', 2)} AS r
+FROM grid LEFT JOIN stats USING (question_a, question_b)""",
+        "spearman": base + f"""
+SELECT question_a, question_b, CAST(coalesce(n, 0) AS BIGINT) AS n, {sql_round('rho', 2)} AS rho
+FROM grid LEFT JOIN stats USING (question_a, question_b)""",
+        "drivers": drivers,
+    }
+
+
+# Reference SQL (DuckDB): row-level pairs and ranks with rank() plus half the ties.
+_SQL = _correlation_sql()
+PEARSON_MATRIX_SQL = _SQL["pearson"]
+SPEARMAN_MATRIX_SQL = _SQL["spearman"]
+DRIVER_ANALYSIS_SQL = _SQL["drivers"]

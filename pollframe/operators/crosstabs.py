@@ -340,3 +340,71 @@ def cooccurrence_all_multi(current: DataFrame, catalog) -> DataFrame:
         .where(F.size("_opts") >= 2)
     )
     return _cooccurrence(sets, ["question_id"], opts)
+
+
+def _crosstab_sql():
+    from pollframe.functions.sqltext import WS, sql_clean, sql_num, sql_round
+    from pollframe.operators.catalog import CATALOG_CTES
+
+    def values(col: str, q: str) -> str:
+        split = (
+            f"list_filter(list_transform(regexp_split_to_array(coalesce({sql_clean(col)}, ''), '{WS}*;{WS}*'), "
+            "lambda x: trim(x)), lambda x: x <> '')"
+        )
+        single = f"CASE WHEN {sql_clean(col)} IS NULL THEN []::VARCHAR[] ELSE [{sql_clean(col)}] END"
+        return f"CASE WHEN (SELECT type FROM catalog WHERE question_id = '{q}') = 'multiple_choice' THEN {split} ELSE {single} END"
+
+    w = "WITH " + CATALOG_CTES + ",\n"
+    pairs = f"""rv AS (SELECT response_id, unnest({values('q04', 'q04')}) AS row_value FROM cur),
+cv AS (SELECT response_id, unnest({values('q01', 'q01')}) AS col_value FROM cur),
+pairs AS (SELECT row_value, col_value, count(*) AS n FROM rv JOIN cv USING (response_id) GROUP BY ALL),
+grid AS (
+  SELECT r.row_value, c.col_value, CAST(coalesce(p.n, 0) AS BIGINT) AS n
+  FROM (SELECT DISTINCT row_value FROM pairs) r CROSS JOIN (SELECT DISTINCT col_value FROM pairs) c
+  LEFT JOIN pairs p ON p.row_value = r.row_value AND p.col_value = c.col_value)"""
+    pct = f""",
+sums AS (
+  SELECT *, sum(n) OVER (PARTITION BY col_value) AS s_col, sum(n) OVER (PARTITION BY row_value) AS s_row,
+         sum(n) OVER () AS s_all
+  FROM grid)
+SELECT row_value, col_value, m.metric, n,
+       {sql_round("n / (CASE m.metric WHEN 'column' THEN s_col WHEN 'row' THEN s_row ELSE s_all END) * 100", 1)} AS pct
+FROM sums CROSS JOIN (VALUES ('column'), ('row'), ('total')) m(metric)"""
+    contrib = f"""seg AS (SELECT response_id, unnest({values('q01', 'q01')}) AS segment FROM cur),
+rat AS (SELECT response_id, {sql_num('q06')} AS v FROM cur WHERE {sql_num('q06')} IS NOT NULL),
+con AS (SELECT segment, v FROM seg JOIN rat USING (response_id)),
+mx AS (SELECT max(v) AS m FROM con)"""
+    by_seg = f"""
+SELECT segment, CAST(count(*) AS BIGINT) AS n, {sql_round('avg(v)', 2)} AS mean, {sql_round('median(v)', 2)} AS median,
+       {sql_round('sum(CASE WHEN m <= 5 THEN v IN (4, 5) ELSE v >= 9 END::INT) / count(*) * 100', 1)} AS top2_pct,
+       {sql_round('sum(CASE WHEN m <= 5 THEN v IN (1, 2) ELSE v <= 6 END::INT) / count(*) * 100', 1)} AS bottom2_pct
+FROM con CROSS JOIN mx GROUP BY segment, m"""
+    cooc = f"""sets AS (
+  SELECT response_id, list_distinct({values('q04', 'q04')}) AS s FROM cur WHERE q04 IS NOT NULL),
+opts AS (SELECT DISTINCT unnest(s) AS o FROM sets),
+chosen AS (SELECT o FROM opts ORDER BY o LIMIT 20),
+member AS (SELECT response_id, unnest(s) AS o FROM sets),
+hits AS (
+  SELECT a.o AS option_a, b.o AS option_b, count(*) AS n
+  FROM member a JOIN member b USING (response_id)
+  WHERE a.o IN (SELECT o FROM chosen) AND b.o IN (SELECT o FROM chosen) GROUP BY ALL)
+SELECT a.o AS option_a, b.o AS option_b, CAST(coalesce(h.n, 0) AS BIGINT) AS n
+FROM chosen a CROSS JOIN chosen b LEFT JOIN hits h ON h.option_a = a.o AND h.option_b = b.o
+WHERE (SELECT count(*) FROM opts) >= 2"""
+    return {
+        "counts": w + pairs + "\nSELECT * FROM grid",
+        "percent": w + pairs + pct,
+        "rating_by_segment": w + contrib + "\nSELECT segment, n, mean, median FROM (" + by_seg + ")",
+        "box_by_segment": w + contrib + "\nSELECT segment, n, top2_pct, bottom2_pct FROM (" + by_seg + ")",
+        "cooccurrence": w + cooc,
+    }
+
+
+# Reference SQL (DuckDB) of the default crosstab (q04 by q01), segment comparison (q06 by q01)
+# and co-occurrence (q04); pairs are formed by joining exploded answers on response_id.
+_SQL = _crosstab_sql()
+CROSSTAB_COUNTS_SQL = _SQL["counts"]
+CROSSTAB_PERCENT_SQL = _SQL["percent"]
+RATING_BY_SEGMENT_SQL = _SQL["rating_by_segment"]
+BOX_BY_SEGMENT_SQL = _SQL["box_by_segment"]
+OPTION_COOCCURRENCE_SQL = _SQL["cooccurrence"]

@@ -209,3 +209,67 @@ def open_text_coding(
         partitions=1,
     )
     return coded
+
+
+def _opentext_sql():
+    from pollframe.config import DEFAULT_STOP_WORDS
+    from pollframe.functions.sqltext import WS, sql_clean, sql_junk
+    from pollframe.operators.catalog import CATALOG_CTES
+
+    stop = ", ".join(f"'{w}'" for w in DEFAULT_STOP_WORDS)
+
+    def strip(x):
+        return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+
+    themes = f"""own AS (SELECT DISTINCT ON (line_no) * FROM codebook_lines WHERE codebook = 'improve'),
+parsed AS (
+  SELECT line_no, {strip("split_part(line, ':', 1)")} AS theme,
+         list_filter(list_transform(string_split(substr(line, instr(line, ':') + 1), ','),
+                                    lambda k: lower({strip('k')})), lambda k: k <> '') AS kw
+  FROM own WHERE contains(line, ':')),
+valid AS (SELECT * FROM parsed WHERE theme <> '' AND len(kw) > 0),
+themes AS (
+  SELECT theme, CAST(row_number() OVER (ORDER BY min(line_no)) AS INTEGER) AS theme_order,
+         arg_max(kw, line_no) AS kw
+  FROM valid GROUP BY theme),
+keywords AS (
+  SELECT theme, theme_order, unnest(kw) AS keyword, CAST(generate_subscripts(kw, 1) AS INTEGER) AS keyword_order
+  FROM themes)"""
+    question = "(SELECT question_id FROM catalog WHERE include AND type IN ('open_text', 'other_text') ORDER BY position LIMIT 1)"
+    texts = f"""texts AS (
+  SELECT response_id, {sql_clean('raw')} AS text FROM cells
+  WHERE question_id = {question} AND NOT {sql_junk(sql_clean('raw'))}),
+hits AS (
+  SELECT DISTINCT t.response_id, k.theme, t.text FROM texts t JOIN keywords k ON contains(lower(t.text), k.keyword)),
+coded AS (
+  SELECT * FROM hits
+  UNION ALL
+  SELECT response_id, 'Без темы' AS theme, text FROM texts WHERE response_id NOT IN (SELECT response_id FROM hits))"""
+    words = f"""tokens AS (
+  SELECT unnest(regexp_extract_all(lower(text), '[A-Za-zА-Яа-яЁё0-9_\\-]+')) AS word FROM texts),
+counts AS (
+  SELECT word, CAST(count(*) AS BIGINT) AS n FROM tokens WHERE length(word) >= 4 AND word NOT IN ({stop}) GROUP BY ALL)"""
+    w = "WITH " + CATALOG_CTES + ",\n" + themes + ",\n" + texts
+    seg = f"""seg AS (SELECT response_id, {sql_clean('q01')} AS segment FROM cur WHERE {sql_clean('q01')} IS NOT NULL),
+pairs AS (SELECT theme, segment, count(*) AS n FROM coded JOIN seg USING (response_id) GROUP BY ALL)
+SELECT t.theme, s.segment, CAST(coalesce(p.n, 0) AS BIGINT) AS n
+FROM (SELECT DISTINCT theme FROM pairs) t CROSS JOIN (SELECT DISTINCT segment FROM pairs) s
+LEFT JOIN pairs p ON p.theme = t.theme AND p.segment = s.segment"""
+    return {
+        "themes": "WITH " + themes + "\nSELECT theme, theme_order, keyword, keyword_order FROM keywords",
+        "words": w + ",\n" + words + "\nSELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank FROM counts ORDER BY n DESC, word LIMIT 100",
+        "all_words": w + ",\n" + words + "\nSELECT word, n FROM counts",
+        "coded": w + "\nSELECT response_id, theme, text FROM coded",
+        "theme_counts": w + "\nSELECT theme, CAST(count(*) AS BIGINT) AS n FROM coded GROUP BY theme",
+        "by_segment": w + ",\n" + seg,
+    }
+
+
+# Reference SQL (DuckDB) of the open-text jobs with the default question and codebook.
+_SQL = _opentext_sql()
+CODEBOOK_THEMES_SQL = _SQL["themes"]
+WORD_COUNTS_SQL = _SQL["words"]
+ALL_WORD_COUNTS_SQL = _SQL["all_words"]
+CODE_ANSWERS_SQL = _SQL["coded"]
+THEME_COUNTS_SQL = _SQL["theme_counts"]
+THEME_BY_SEGMENT_SQL = _SQL["by_segment"]
