@@ -102,25 +102,37 @@ def answer_profile(current: DataFrame, questions: list[str]) -> DataFrame:
         .where(F.col("clean").isNotNull())
         .groupBy("question_id", "clean")
         .agg(F.sum("w").alias("w"))
-        .withColumn("num", parse_number(F.col("clean")))
     )
-    return clean_counts.groupBy("question_id").agg(
+    # One row per question and distinct number (NULL for text), so distinct numbers are rows.
+    by_number = clean_counts.groupBy("question_id", parse_number(F.col("clean")).alias("num")).agg(
+        F.sum("w").alias("w"),
+        F.count(F.lit(1)).alias("values"),
+        F.sum(F.when(F.col("clean").contains(";"), F.col("w")).otherwise(0)).alias("semicolon"),
+        F.sum(F.length("clean") * F.col("w")).alias("length"),
+    )
+    return by_number.groupBy("question_id").agg(
         F.sum("w").alias("n"),
-        F.sum(F.when(F.col("clean").contains(";"), F.col("w")).otherwise(0)).alias("n_semicolon"),
+        F.sum("semicolon").alias("n_semicolon"),
         F.sum(F.when(F.col("num").isNotNull(), F.col("w")).otherwise(0)).alias("n_numeric"),
-        F.count_distinct("num").alias("distinct_numbers"),
+        F.count("num").alias("distinct_numbers"),
         F.min("num").alias("min_number"),
         F.max("num").alias("max_number"),
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.sum(F.length("clean") * F.col("w")).alias("total_length"),
+        F.sum("values").alias("distinct_values"),
+        F.sum("length").alias("total_length"),
     )
 
 
+def question_ids(names: DataFrame) -> list[str]:
+    """Question columns in position order, read from the header table's plain columns."""
+    plain = names.select("question_id", "position")
+    return [r["question_id"] for r in plain.orderBy("position").collect()]
+
+
 def infer_question_types(
-    current: DataFrame, names: DataFrame, config: SurveyConfig = DEFAULT_CONFIG
+    current: DataFrame, names: DataFrame, config: SurveyConfig = DEFAULT_CONFIG, questions=None
 ) -> DataFrame:
     """question_id, n (non-NULL clean values) and the inferred type."""
-    questions = [r["question_id"] for r in names.select("question_id").collect()]
+    questions = question_ids(names) if questions is None else questions
     profile = answer_profile(current, questions)
     p = names.select("question_id", "name").join(F.broadcast(profile), "question_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
@@ -166,7 +178,7 @@ def question_catalog(
     """One row per header with names, number, block, inferred type and the three flags."""
     names = normalize_headers(headers, config)
     blocks = question_blocks(names, config)
-    types = infer_question_types(current, names, config)
+    types = infer_question_types(current, names, config, question_ids(headers.select(F.col("column_name").alias("question_id"), "position")))
     joined = names.join(blocks, "question_id").join(types.select("question_id", "type"), "question_id")
     is_segment = F.col("block").isin(list(config.segment_blocks)) & F.col("type").isin(
         list(CHOICE_TYPES)
