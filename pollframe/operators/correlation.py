@@ -3,17 +3,16 @@
 Each respondent's non-NULL numbers are paired within the row (only pairs a <= b, or only pairs
 with the outcome), and the pairs are counted per distinct (x, y): the joint histogram. Short scales
 shrink to a few cells per pair; all statistics then run on the histogram. Spearman ranks are
-midranks within each pair's complete rows, from exact cumulative weights over the x and y
-marginals (see :mod:`pollframe.operators.ranking`), followed by a weighted Pearson of the ranks.
+midranks within each pair's complete rows, from running sums over the pair's sorted x and y
+values, followed by a weighted Pearson of the ranks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollframe.functions import parse_number, round_half_even
-from pollframe.operators.ranking import cumulative_weights
 from pollframe.operators.summaries import rating_summary
 
 PAIR_KEYS = ["question_a", "question_b"]
@@ -64,14 +63,19 @@ def joint_histogram(current: DataFrame, variables: list[str], anchor: str | None
 
 
 def pearson_from_histogram(hist: DataFrame) -> DataFrame:
-    """(question_a, question_b, n, r) unrounded; moments are taken around the pair means."""
-    means = hist.groupBy(*PAIR_KEYS).agg(
-        F.sum("w").alias("n"),
-        (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("_mx"),
-        (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("_my"),
+    """(question_a, question_b, n, r) unrounded; moments are taken around the pair means.
+
+    Means come from window sums over the pair, so the moments need no join and no second shuffle.
+    """
+    pair = Window.partitionBy(*PAIR_KEYS)
+    means = hist.select(
+        "*",
+        F.sum("w").over(pair).alias("n"),
+        (F.sum(F.col("x") * F.col("w")).over(pair) / F.sum("w").over(pair)).alias("_mx"),
+        (F.sum(F.col("y") * F.col("w")).over(pair) / F.sum("w").over(pair)).alias("_my"),
     )
     dx, dy, w = F.col("x") - F.col("_mx"), F.col("y") - F.col("_my"), F.col("w")
-    moments = hist.join(F.broadcast(means), PAIR_KEYS).groupBy(*PAIR_KEYS).agg(
+    moments = means.groupBy(*PAIR_KEYS).agg(
         F.first("n").alias("n"),
         F.sum(w * dx * dy).alias("_sxy"),
         F.sum(w * dx * dx).alias("_sxx"),
@@ -82,33 +86,32 @@ def pearson_from_histogram(hist: DataFrame) -> DataFrame:
     return moments.select(*PAIR_KEYS, F.col("n").cast("long").alias("n"), F.when(ok, r).alias("r"))
 
 
-def _midranks(hist: DataFrame, value: str) -> DataFrame:
-    marginal = hist.groupBy(*PAIR_KEYS, value).agg(F.sum("w").alias("_wv"))
-    ranked = cumulative_weights(marginal, PAIR_KEYS, value, "_wv")
-    return ranked.select(
-        *PAIR_KEYS, value, "_wv", (F.col("_before") + (F.col("_wv") + 1) / 2).alias(f"_r{value}")
-    )
+def spearman_from_histogram(hist: DataFrame) -> DataFrame:
+    """(question_a, question_b, n, rho) unrounded: Pearson of midranks within each pair.
 
+    The joint histogram is shuffled once by pair. A cell's x midrank is the weight of smaller x
+    values plus (weight at x + 1) / 2, from a running sum over x that includes its peers; the
+    same over y; then weighted moments of the ranks around (n + 1) / 2, aggregated without a
+    further shuffle.
+    """
+    pair = Window.partitionBy(*PAIR_KEYS)
 
-def spearman_from_histogram(hist: DataFrame) -> DataFrame:
-    """(question_a, question_b, n, rho) unrounded: Pearson of midranks within each pair."""
-    rx, ry = _midranks(hist, "x"), _midranks(hist, "y")
-    totals = hist.groupBy(*PAIR_KEYS).agg(F.sum("w").alias("n"))
-    mid = (F.col("n") + 1) / 2
-    var_x = rx.join(F.broadcast(totals), PAIR_KEYS).groupBy(*PAIR_KEYS).agg(
-        F.sum(F.col("_wv") * (F.col("_rx") - mid) * (F.col("_rx") - mid)).alias("_sxx")
-    )
-    var_y = ry.join(F.broadcast(totals), PAIR_KEYS).groupBy(*PAIR_KEYS).agg(
-        F.sum(F.col("_wv") * (F.col("_ry") - mid) * (F.col("_ry") - mid)).alias("_syy")
+    def midrank(value: str) -> F.Column:
+        through = F.sum("w").over(pair.orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        at = F.sum("w").over(Window.partitionBy(*PAIR_KEYS, value))
+        return through - at + (at + 1) / 2
+
+    ranked = hist.select(
+        *PAIR_KEYS, "w", midrank("x").alias("_rx"), midrank("y").alias("_ry"), F.sum("w").over(pair).alias("_n")
     )
-    cov = (
-        hist.join(rx.drop("_wv"), [*PAIR_KEYS, "x"])
-        .join(ry.drop("_wv"), [*PAIR_KEYS, "y"])
-        .join(F.broadcast(totals), PAIR_KEYS)
-        .groupBy(*PAIR_KEYS)
-        .agg(F.first("n").alias("n"), F.sum(F.col("w") * (F.col("_rx") - mid) * (F.col("_ry") - mid)).alias("_sxy"))
+    mid = (F.col("_n") + 1) / 2
+    dx, dy, w = F.col("_rx") - mid, F.col("_ry") - mid, F.col("w")
+    out = ranked.groupBy(*PAIR_KEYS).agg(
+        F.first("_n").alias("n"),
+        F.sum(w * dx * dy).alias("_sxy"),
+        F.sum(w * dx * dx).alias("_sxx"),
+        F.sum(w * dy * dy).alias("_syy"),
     )
-    out = cov.join(var_x, PAIR_KEYS).join(var_y, PAIR_KEYS)
     ok = (F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
     rho = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
     return out.select(*PAIR_KEYS, F.col("n").cast("long").alias("n"), F.when(ok, rho).alias("rho"))

@@ -14,7 +14,6 @@ from pollframe.config import CHOICE_TYPES, DEFAULT_CONFIG, NUMERIC_TYPES, TEXT_T
 from pollframe.functions import clean_text, parse_number, round_half_even, split_options
 from pollframe.functions.rounding import percent
 from pollframe.operators.answers import answer_cells, substantive_answers
-from pollframe.operators.ranking import exact_quantiles
 
 RATING_SUMMARY_COLUMNS = ["n", "mean", "median", "sd", "top2_pct", "bottom2_pct", "missing"]
 
@@ -45,54 +44,66 @@ def numeric_histogram(current: DataFrame, questions: list[str], by: tuple = ())
     )
 
 
-def box_shares(top: F.Column, bottom: F.Column, n: F.Column):
-    return percent(top, n), percent(bottom, n)
-
-
 def numeric_stats(hist: DataFrame, groups: list[str]) -> DataFrame:
     """Per group: n, mean, median, sd, max, quartiles and box shares, unrounded.
 
     Box regime by the observed maximum m: m <= 5 counts 4 and 5 as top and 1 and 2 as bottom;
-    m <= 10 counts >= 9 and <= 6; beyond that the top is >= Q3 and the bottom <= Q1. Moments are
-    computed around the mean in a second pass over the histogram for accuracy.
+    m <= 10 counts >= 9 and <= 6; beyond that the top is >= Q3 and the bottom <= Q1, with
+    quartiles interpolated linearly between sorted values. The histogram is shuffled once by
+    group; running sums over the sorted distinct values give exact positions, and the final
+    aggregate reuses that partitioning. Moments are taken around the mean for accuracy.
     """
-    totals = hist.groupBy(*groups).agg(
-        F.sum("cells").alias("respondents"), F.sum("answered").alias("valid")
+    num = F.col("num")
+    w = F.when(num.isNotNull(), F.col("answered")).otherwise(F.lit(0))
+    group = Window.partitionBy(*groups)
+    ordered = group.orderBy(num.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    base = hist.select(*groups, "num", "cells", "answered", w.alias("w"))
+    ranked = base.select(
+        "*",
+        F.sum("w").over(group).alias("_n"),
+        (F.sum(num * F.col("w")).over(group) / F.sum("w").over(group)).alias("_mean"),
+        F.max("num").over(group).alias("_max"),
+        F.sum("w").over(ordered).alias("_through"),
     )
-    values = hist.where(F.col("num").isNotNull()).select(*groups, "num", F.col("answered").alias("w"))
-    first = values.groupBy(*groups).agg(
-        (F.sum(F.col("num") * F.col("w")) / F.sum("w")).alias("mean"),
-        F.max("num").alias("max_value"),
-    )
-    quart = exact_quantiles(values, groups, "num", "w", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    stats = first.join(quart, groups)
-    num, m = F.col("num"), F.col("max_value")
+    quart = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    cols = []
+    for name, p in quart.items():
+        pos = (F.col("_n") - 1) * F.lit(p)
+        lo = F.min(F.when(num.isNotNull() & (F.col("_through") > F.floor(pos)), num)).over(group)
+        hi = F.min(F.when(num.isNotNull() & (F.col("_through") > F.ceil(pos)), num)).over(group)
+        cols.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(name))
+    with_q = ranked.select("*", *cols)
+    m = F.col("_max")
     top = F.when(m <= 5, num.isin(4.0, 5.0)).when(m <= 10, num >= 9).otherwise(num >= F.col("q3"))
     bottom = F.when(m <= 5, num.isin(1.0, 2.0)).when(m <= 10, num <= 6).otherwise(num <= F.col("q1"))
-    second = (
-        values.join(F.broadcast(stats), groups)
-        .groupBy(*groups)
-        .agg(
-            F.sum(F.col("w") * (num - F.col("mean")) * (num - F.col("mean"))).alias("m2"),
-            F.sum(F.when(top, F.col("w")).otherwise(0)).alias("n_top"),
-            F.sum(F.when(bottom, F.col("w")).otherwise(0)).alias("n_bottom"),
-        )
+    dev = num - F.col("_mean")
+    out = with_q.groupBy(*groups).agg(
+        F.first("_n").alias("n"),
+        F.first("_mean").alias("mean"),
+        F.first("_max").alias("max_value"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.sum(F.when(num.isNotNull(), F.col("w") * dev * dev)).alias("m2"),
+        F.sum(F.when(top, F.col("w")).otherwise(0)).alias("n_top"),
+        F.sum(F.when(bottom, F.col("w")).otherwise(0)).alias("n_bottom"),
+        F.sum("cells").alias("respondents"),
+        F.sum("answered").alias("valid"),
     )
-    out = totals.join(stats, groups, "left").join(second, groups, "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    n = F.col("n").cast("long")
     sd = F.when(n >= 2, F.sqrt(F.col("m2") / (n - 1)))
-    top_pct, bottom_pct = box_shares(F.col("n_top"), F.col("n_bottom"), n)
+    has = n > 0
     return out.select(
         *groups,
         n.alias("n"),
-        F.when(n > 0, F.col("mean")).alias("mean"),
-        F.col("median"),
+        F.when(has, F.col("mean")).alias("mean"),
+        F.when(has, F.col("median")).alias("median"),
         sd.alias("sd"),
-        F.col("max_value"),
-        F.col("q1"),
-        F.col("q3"),
-        F.when(n > 0, top_pct).alias("top2_pct"),
-        F.when(n > 0, bottom_pct).alias("bottom2_pct"),
+        F.when(has, F.col("max_value")).alias("max_value"),
+        F.when(has, F.col("q1")).alias("q1"),
+        F.when(has, F.col("q3")).alias("q3"),
+        F.when(has, percent(F.col("n_top"), n)).alias("top2_pct"),
+        F.when(has, percent(F.col("n_bottom"), n)).alias("bottom2_pct"),
         (F.col("respondents") - F.col("valid")).alias("missing"),
     )
 

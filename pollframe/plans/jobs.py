@@ -24,17 +24,18 @@ from pollframe.operators import (
     summaries,
 )
 from pollframe.plans.storage import output_path, write_table
-from pollframe.plans.survey import Survey
+from pollframe.plans.survey import Survey, current_state
 from pollframe.sources import exports, ingest
 from pollframe.sources.tables import read_table
 
 
 def _survey(spark: SparkSession, folder: str) -> Survey:
-    return Survey.from_folder(spark, folder, DEFAULT_CONFIG)
+    """The survey of ``folder`` with its current state and catalog materialised per input version."""
+    return Survey.from_folder(spark, folder, DEFAULT_CONFIG, materialize=True)
 
 
 def _current(spark, folder) -> DataFrame:
-    return responses.current_responses(read_table(spark, folder, "responses"))
+    return current_state(spark, folder)
 
 
 def _question_ids(spark, folder) -> list[str]:
@@ -45,7 +46,7 @@ def _question_ids(spark, folder) -> list[str]:
 # Responses and respondents.
 
 def current_responses(spark, folder):
-    current = _current(spark, folder)
+    current = responses.current_responses(read_table(spark, folder, "responses"))
     return write_table(current, output_path(spark, "current_responses"))
 
 
@@ -103,7 +104,7 @@ def question_catalog(spark, folder):
 
 
 def override_catalog(spark, folder):
-    s = _survey(spark, folder)
+    s = Survey.from_folder(spark, folder, DEFAULT_CONFIG)
     write_table(s.rejected_edits, output_path(spark, "rejected_catalog_edits"), partitions=1)
     return write_table(s.catalog_df(), output_path(spark, "catalog"), partitions=1)
 

@@ -22,8 +22,48 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Optional session setting that keeps the tables of separate runs apart (for example, timing runs).
+RUN_SETTING = "pollframe.run"
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(checkpoint_root(spark), "pollframe", *parts)
+    run = spark.conf.get(RUN_SETTING, "") or ""
+    prefix = ["pollframe", run] if run else ["pollframe"]
+    return os.path.join(checkpoint_root(spark), *prefix, *parts)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (name, size, modification time).
+
+    Tables derived from inputs are stored under their inputs' fingerprint, so a changed input
+    gets a new folder and never reads a stale result.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    conf = spark._jsc.hadoopConfiguration()
+    for path in paths:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update(("\n".join(sorted(entries)) + "\n").encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def materialized(df_factory, spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """The table at ``path`` if it was written completely, else ``df_factory()`` written there."""
+    if is_written(spark, path):
+        return spark.read.parquet(path)
+    return write_table(df_factory(), path, partitions)
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
