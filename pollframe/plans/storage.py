@@ -54,24 +54,57 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:16]
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+def version_stamp() -> str:
+    """A name for a new version folder; names sort in creation order."""
+    import time
+    import uuid
+
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def _complete_versions(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    names = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            names.append(name)
+    return sorted(names)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written ``run=<stamp>`` folder under ``path``, if any."""
+    names = _complete_versions(spark, path, "run=")
+    return f"{path}/{names[-1]}" if names else None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table written at ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table under {path}")
+    return spark.read.parquet(version)
 
 
 def materialized(df_factory, spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """The table at ``path`` if it was written completely, else ``df_factory()`` written there."""
-    if is_written(spark, path):
-        return spark.read.parquet(path)
+    """The newest complete table at ``path``, or ``df_factory()`` written there as a new version."""
+    version = latest_version(spark, path)
+    if version is not None:
+        return spark.read.parquet(version)
     return write_table(df_factory(), path, partitions)
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, replacing any earlier table at ``path``, and read it back.
+    """Write ``df`` as a new version folder under ``path`` and read that version back.
 
-    Reading back cuts the lineage, so later jobs start from the written files rather than
-    recomputing the plan, and a lost executor costs a re-read, not a recomputation.
+    Versions are never overwritten or deleted: a newer version replaces an older one for every
+    reader of :func:`read_latest`. Reading back cuts the lineage, so later jobs start from the
+    written files, and a lost executor costs a re-read, not a recomputation.
     """
+    target = f"{path}/run={version_stamp()}"
     out = df if partitions is None else df.coalesce(partitions)
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    out.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)

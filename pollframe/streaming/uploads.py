@@ -31,9 +31,8 @@ def ingest_upload_stream(
     def process(batch: DataFrame, batch_id: int):
         done = state.read_batches(spark, folders["manifest"], "path string", below=batch_id).select("path")
         files = batch.join(done, "path", "left_anti").orderBy("modified_at")
-        records_root = f"{root}/records"
-        state.write_batch(parse_upload_files(files, config), records_root, batch_id)
-        records = spark.read.parquet(f"{records_root}/batch={batch_id}")
+        written = state.write_batch(parse_upload_files(files, config), f"{root}/records", batch_id)
+        records = spark.read.parquet(written)
         rows, bad_files, bad_rows, manifest = ingest_records(records, header)
         state.write_batch(rows, folders["responses"], batch_id)
         state.write_batch(bad_files, folders["quarantined_files"], batch_id)
