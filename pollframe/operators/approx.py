@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pollframe.config import DEFAULT_CONFIG, SurveyConfig
 from pollframe.functions import clean_text, parse_number
 from pollframe.operators.answers import answer_cells, substantive_answers
-from pollframe.operators.correlation import PAIR_KEYS, joint_histogram, spearman_from_histogram, _full_matrix
+from pollframe.operators.correlation import _full_matrix, joint_histogram, spearman_from_histogram
 from pollframe.operators.opentext import first_text_question
 
 
@@ -57,9 +57,12 @@ def approx_spearman_matrix(current: DataFrame, catalog, bins: int = 2000) -> Dat
     """Spearman estimates from values coarsened to at most ``bins`` quantile bins per question.
 
     Questions with at most ``bins`` distinct numbers keep their values, so short scales are
-    exact; continuous questions are replaced by their bin's lower bound, which only merges
-    neighbouring ranks (rank error about n / bins). The joint histogram then stays bounded.
+    exact; a continuous question is replaced by its bin index (``Bucketizer``, a binary search
+    per value), which only merges neighbouring ranks (rank error about n / bins). The joint
+    histogram of a pair then has at most bins x bins cells whatever the number of respondents.
     """
+    from pyspark.ml.feature import Bucketizer
+
     spark = current.sparkSession
     variables = catalog.variables()
     if len(variables) < 2:
@@ -70,16 +73,24 @@ def approx_spearman_matrix(current: DataFrame, catalog, bins: int = 2000) -> Dat
         F.approx_count_distinct("num").alias("_d"), F.percentile_approx("num", probs, 10 * bins).alias("_b")
     ).collect()
     coarse = {r["question_id"]: sorted(set(r["_b"])) for r in profile if r["_d"] > bins}
-    exprs = []
-    for q in variables:
-        v = parse_number(F.col(q))
-        if q in coarse:
-            bounds = F.array(*[F.lit(float(b)) for b in coarse[q]])
-            below = float(coarse[q][0]) - 1.0
-            v = F.when(v.isNotNull(), F.coalesce(F.element_at(F.filter(bounds, lambda b: b <= v), -1), F.lit(below)))
-        exprs.append(v.alias(q))
-    binned = current.select(*[e.cast("string") for e in exprs])
-    half = spearman_from_histogram(joint_histogram(binned, variables)).withColumnRenamed("rho", "rho_est")
+    numbers = current.select(*[parse_number(F.col(q)).alias(q) for q in variables])
+    if coarse:
+        names = sorted(coarse)
+        filled = numbers.select(
+            *[F.coalesce(F.col(q), F.lit(float("nan"))).alias(q) if q in coarse else F.col(q) for q in variables]
+        )
+        splits = [[float("-inf")] + coarse[q] + [float("inf")] for q in names]
+        binned = Bucketizer(
+            splitsArray=splits, inputCols=names, outputCols=[f"_bin_{q}" for q in names], handleInvalid="keep"
+        ).transform(filled)
+        numbers = binned.select(
+            *[
+                F.when(~F.isnan(F.col(q)), F.col(f"_bin_{q}")).alias(q) if q in coarse else F.col(q)
+                for q in variables
+            ]
+        )
+    text = numbers.select(*[F.col(q).cast("string").alias(q) for q in variables])
+    half = spearman_from_histogram(joint_histogram(text, variables)).withColumnRenamed("rho", "rho_est")
     return _full_matrix(spark, variables, half, "rho_est")
 
 

@@ -19,8 +19,8 @@ PAIR_KEYS = ["question_a", "question_b"]
 
 
 def _numbers(current: DataFrame, variables: list[str]) -> F.Column:
-    """Array of (q, v) structs of the row's non-NULL numbers, in variable order."""
-    items = F.array(*[F.struct(F.lit(q).alias("q"), parse_number(F.col(q)).alias("v")) for q in variables])
+    """Array of (q, v) structs of the row's non-NULL numbers, q being the variable's index."""
+    items = F.array(*[F.struct(F.lit(i).alias("q"), parse_number(F.col(q)).alias("v")) for i, q in enumerate(variables)])
     return F.filter(items, lambda e: e["v"].isNotNull())
 
 
@@ -28,7 +28,8 @@ def joint_histogram(current: DataFrame, variables: list[str], anchor: str | None
     """(question_a, question_b, x, y, w): respondents per distinct pair of numbers.
 
     Without ``anchor`` every pair a <= b (diagonal included) is generated inside the row;
-    with it, only pairs (anchor, other).
+    with it, only pairs (anchor, other). Questions travel as small integers through the
+    aggregation and get their ids back on the (small) result.
     """
     if anchor is None:
         nums = current.select(_numbers(current, variables).alias("_v"))
@@ -46,20 +47,31 @@ def joint_histogram(current: DataFrame, variables: list[str], anchor: str | None
         )
     else:
         others = [v for v in variables if v != anchor]
+        index = variables.index(anchor)
         nums = current.select(
-            parse_number(F.col(anchor)).alias("_x"), _numbers(current, others).alias("_v")
+            parse_number(F.col(anchor)).alias("_x"),
+            F.filter(
+                F.array(*[F.struct(F.lit(variables.index(q)).alias("q"), parse_number(F.col(q)).alias("v")) for q in others]),
+                lambda e: e["v"].isNotNull(),
+            ).alias("_v"),
         ).where(F.col("_x").isNotNull())
         pairs = nums.select(
             F.explode(
-                F.transform("_v", lambda b: F.struct(F.struct(F.lit(anchor).alias("q"), F.col("_x").alias("v")).alias("a"), b.alias("b")))
+                F.transform("_v", lambda b: F.struct(F.struct(F.lit(index).alias("q"), F.col("_x").alias("v")).alias("a"), b.alias("b")))
             ).alias("_p")
         )
-    return pairs.groupBy(
-        F.col("_p.a.q").alias("question_a"),
-        F.col("_p.b.q").alias("question_b"),
+    counted = pairs.groupBy(
+        F.col("_p.a.q").alias("_qa"),
+        F.col("_p.b.q").alias("_qb"),
         F.col("_p.a.v").alias("x"),
         F.col("_p.b.v").alias("y"),
     ).agg(F.count(F.lit(1)).alias("w"))
+    ids = F.array(*[F.lit(q) for q in variables])
+    return counted.select(
+        F.element_at(ids, F.col("_qa") + 1).alias("question_a"),
+        F.element_at(ids, F.col("_qb") + 1).alias("question_b"),
+        "x", "y", "w",
+    )
 
 
 def pearson_from_histogram(hist: DataFrame) -> DataFrame:
@@ -122,10 +134,11 @@ def _full_matrix(spark, variables: list[str], half: DataFrame, value: str) -> Da
     grid = spark.createDataFrame(
         [(a, b) for a in variables for b in variables], "question_a string, question_b string"
     )
-    mirrored = half.unionByName(
-        half.where(F.col("question_a") != F.col("question_b")).select(
-            F.col("question_b").alias("question_a"), F.col("question_a").alias("question_b"), "n", value
-        )
+    same = F.struct(F.col("question_a").alias("a"), F.col("question_b").alias("b"))
+    swapped = F.struct(F.col("question_b").alias("a"), F.col("question_a").alias("b"))
+    both = F.when(F.col("question_a") == F.col("question_b"), F.array(same)).otherwise(F.array(same, swapped))
+    mirrored = half.select(F.explode(both).alias("_p"), "n", value).select(
+        F.col("_p.a").alias("question_a"), F.col("_p.b").alias("question_b"), "n", value
     )
     return grid.join(mirrored, PAIR_KEYS, "left").select(
         *PAIR_KEYS, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), F.col(value)
@@ -199,9 +212,15 @@ def drivers_all_outcomes(current: DataFrame, catalog, min_pairs: int = 10) -> Da
         return spark.createDataFrame([], schema)
     hist = joint_histogram(current, variables)
     half = spearman_from_histogram(hist).where(F.col("question_a") != F.col("question_b"))
-    both = half.unionByName(
-        half.select(F.col("question_b").alias("question_a"), F.col("question_a").alias("question_b"), "n", "rho")
-    ).where(F.col("question_a").isin(outcomes) & (F.col("n") >= min_pairs))
+    pairs = F.array(
+        F.struct(F.col("question_a").alias("o"), F.col("question_b").alias("d")),
+        F.struct(F.col("question_b").alias("o"), F.col("question_a").alias("d")),
+    )
+    both = (
+        half.select(F.explode(pairs).alias("_p"), "n", "rho")
+        .select(F.col("_p.o").alias("question_a"), F.col("_p.d").alias("question_b"), "n", "rho")
+        .where(F.col("question_a").isin(outcomes) & (F.col("n") >= min_pairs))
+    )
     scores = rating_summary(current, catalog, variables)
     return both.select(
         F.col("question_a").alias("outcome"),

@@ -134,20 +134,32 @@ def segment_stats(contrib: DataFrame, keys: list[str]) -> DataFrame:
     """Per (keys, segment): n, mean, median and both box shares of the contributions.
 
     The box regime follows the maximum over all segments of the key group: up to 5 it counts
-    4 and 5 as top and 1 and 2 as bottom, otherwise >= 9 and <= 6.
+    4 and 5 as top and 1 and 2 as bottom, otherwise >= 9 and <= 6. Medians come from running
+    sums over each group's sorted distinct numbers, which spill rather than hold them in memory.
     """
     group = [*keys, "segment"]
-    maxima = contrib.groupBy(*keys).agg(F.max("num").alias("_max"))
-    with_max = contrib.join(F.broadcast(maxima), keys)
-    num, m = F.col("num"), F.col("_max")
+    num, w = F.col("num"), F.col("w")
+    cell = Window.partitionBy(*group)
+    ordered = cell.orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = contrib.select(
+        *group, "num", "w",
+        F.max("num").over(Window.partitionBy(*keys)).alias("_max"),
+        F.sum("w").over(cell).alias("_n"),
+        F.sum("w").over(ordered).alias("_through"),
+    )
+    pos = (F.col("_n") - 1) * F.lit(0.5)
+    lo = F.min(F.when(F.col("_through") > F.floor(pos), num)).over(cell)
+    hi = F.min(F.when(F.col("_through") > F.ceil(pos), num)).over(cell)
+    ranked = ranked.withColumn("_median", lo + (hi - lo) * (pos - F.floor(pos)))
+    m = F.col("_max")
     top = F.when(m <= 5, num.isin(4.0, 5.0)).otherwise(num >= 9)
     bottom = F.when(m <= 5, num.isin(1.0, 2.0)).otherwise(num <= 6)
-    stats = with_max.groupBy(*group).agg(
+    stats = ranked.groupBy(*group).agg(
         F.sum("w").alias("n"),
-        (F.sum(num * F.col("w")) / F.sum("w")).alias("_mean"),
-        F.percentile(num, F.lit(0.5), F.col("w")).alias("_median"),
-        F.sum(F.when(top, F.col("w")).otherwise(0)).alias("_top"),
-        F.sum(F.when(bottom, F.col("w")).otherwise(0)).alias("_bottom"),
+        (F.sum(num * w) / F.sum("w")).alias("_mean"),
+        F.first("_median").alias("_median"),
+        F.sum(F.when(top, w).otherwise(0)).alias("_top"),
+        F.sum(F.when(bottom, w).otherwise(0)).alias("_bottom"),
     )
     return stats.select(
         *group,
