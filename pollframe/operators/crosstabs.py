@@ -272,25 +272,31 @@ def banner_crosstabs(current: DataFrame, catalog) -> DataFrame:
     )
 
 
-def option_sets(current: DataFrame, question: str) -> DataFrame:
-    """(_set, w): respondents per distinct set of options chosen (repeats removed), sorted."""
+def option_sets(current: DataFrame, questions: list[str]) -> DataFrame:
+    """(question_id, _set, w): respondents per distinct set of options chosen, repeats removed.
+
+    Cells are counted per distinct raw text first, so cleaning and splitting run once per text.
+    """
     return (
-        current.select(F.col(question).alias("_raw"))
+        current.select(*questions)
+        .unpivot([], questions, "question_id", "_raw")
         .where(F.col("_raw").isNotNull())
-        .groupBy("_raw")
+        .groupBy("question_id", "_raw")
         .agg(F.count(F.lit(1)).alias("w"))
-        .select(F.array_sort(F.array_distinct(split_options(clean_text(F.col("_raw"))))).alias("_set"), "w")
-        .groupBy("_set")
+        .select("question_id", F.array_sort(F.array_distinct(split_options(clean_text(F.col("_raw"))))).alias("_set"), "w")
+        .groupBy("question_id", "_set")
         .agg(F.sum("w").alias("w"))
     )
 
 
-def _cooccurrence(sets: DataFrame, keys: list[str], options: DataFrame) -> DataFrame:
-    """Zero-filled, symmetric pair counts of the option lists in ``options`` (keys, _opts).
+def _cooccurrence(sets: DataFrame, options: DataFrame) -> DataFrame:
+    """Zero-filled, symmetric pair counts of the option lists in ``options`` (question_id, _opts).
 
     Respondents are first reduced to distinct option sets with a weight, so pairs are emitted
-    once per distinct set rather than once per respondent.
+    once per distinct set rather than once per respondent; option lists are bounded by the
+    questions' label sets and broadcast.
     """
+    keys = ["question_id"]
     restricted = sets.join(F.broadcast(options), keys).select(
         *keys, F.array_intersect("_set", "_opts").alias("_set"), "w"
     )
@@ -308,50 +314,37 @@ def _cooccurrence(sets: DataFrame, keys: list[str], options: DataFrame) -> DataF
     )
 
 
+def _option_lists(sets: DataFrame, limit: int | None = None, options=None) -> DataFrame:
+    """(question_id, _opts) for questions with at least two distinct options."""
+    everything = sets.select("question_id", F.explode("_set").alias("o")).groupBy("question_id").agg(
+        F.array_sort(F.collect_set("o")).alias("_all")
+    )
+    if options is not None:
+        chosen = F.array(*[F.lit(o) for o in sorted(set(options))]).cast("array<string>")
+    elif limit is not None:
+        chosen = F.slice("_all", 1, limit)
+    else:
+        chosen = F.col("_all")
+    return everything.where(F.size("_all") >= 2).select("question_id", chosen.alias("_opts"))
+
+
 def option_cooccurrence(current: DataFrame, catalog, question="q04", options=None, limit=20):
     """Respondents choosing each ordered pair of options of one multi-select question.
 
     ``options`` defaults to the first ``limit`` distinct options in code-point order. The result
     is empty when the question has fewer than two distinct options.
     """
-    sets = option_sets(current, question).withColumn("_q", F.lit(question))
-    distinct = sets.select("_q", F.explode("_set").alias("o")).distinct()
-    if options is None:
-        chosen = F.slice(F.array_sort(F.collect_list("o")), 1, limit)
-    else:
-        chosen = F.array(*[F.lit(o) for o in sorted(set(options))]).cast("array<string>")
-    opts = (
-        distinct.groupBy("_q")
-        .agg(chosen.alias("_opts"), F.count(F.lit(1)).alias("_n_all"))
-        .where(F.col("_n_all") >= 2)
-        .drop("_n_all")
-    )
-    return _cooccurrence(sets, ["_q"], opts).drop("_q")
+    sets = option_sets(current, [question])
+    return _cooccurrence(sets, _option_lists(sets, limit, options)).drop("question_id")
 
 
 def cooccurrence_all_multi(current: DataFrame, catalog) -> DataFrame:
     """Co-occurrence of every included multi-select question over all of its options."""
     questions = catalog.included(["multiple_choice"])
-    schema = "question_id string, option_a string, option_b string, n bigint"
     if not questions:
-        return current.sparkSession.createDataFrame([], schema)
-    sets = (
-        current.select(*questions)
-        .unpivot([], questions, "question_id", "_raw")
-        .where(F.col("_raw").isNotNull())
-        .groupBy("question_id", "_raw")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .select("question_id", F.array_sort(F.array_distinct(split_options(clean_text(F.col("_raw"))))).alias("_set"), "w")
-        .groupBy("question_id", "_set")
-        .agg(F.sum("w").alias("w"))
-    )
-    opts = (
-        sets.select("question_id", F.explode("_set").alias("o"))
-        .groupBy("question_id")
-        .agg(F.array_sort(F.collect_set("o")).alias("_opts"))
-        .where(F.size("_opts") >= 2)
-    )
-    return _cooccurrence(sets, ["question_id"], opts)
+        return current.sparkSession.createDataFrame([], "question_id string, option_a string, option_b string, n bigint")
+    sets = option_sets(current, questions)
+    return _cooccurrence(sets, _option_lists(sets))
 
 
 def _crosstab_sql():
