@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollframe.config import CHOICE_TYPES, DEFAULT_CONFIG, NUMERIC_TYPES, TEXT_TYPES, SurveyConfig
-from pollframe.functions import clean_text, parse_number, round_half_even, split_options
+from pollframe.functions import clean_text, is_junk, parse_number, round_half_even, split_options
 from pollframe.functions.rounding import percent
-from pollframe.operators.answers import answer_cells, substantive_answers
+from pollframe.operators.answers import answer_cells
 
 RATING_SUMMARY_COLUMNS = ["n", "mean", "median", "sd", "top2_pct", "bottom2_pct", "missing"]
 
@@ -154,10 +154,10 @@ def _ranked(counts: DataFrame, n_col: str) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def single_choice_counts(current: DataFrame, catalog, questions=None) -> DataFrame:
+def single_choice_counts(current: DataFrame, catalog, questions=None, hist=None) -> DataFrame:
     """Respondents per cleaned option of every single-choice question, with share and rank."""
     questions = catalog.included(["single_choice"]) if questions is None else questions
-    hist = raw_histogram(current, questions)
+    hist = raw_histogram(current, questions) if hist is None else hist.where(F.col("question_id").isin(questions))
     options = (
         hist.select("question_id", clean_text(F.col("raw")).alias("option"), "w")
         .where(F.col("option").isNotNull())
@@ -171,10 +171,10 @@ def single_choice_counts(current: DataFrame, catalog, questions=None) -> DataFra
     return _ranked(out, "n").select("question_id", "option", "n", "base", "pct", "rank")
 
 
-def multi_choice_counts(current: DataFrame, catalog, questions=None) -> DataFrame:
+def multi_choice_counts(current: DataFrame, catalog, questions=None, hist=None) -> DataFrame:
     """Mentions per option of every multi-select question, as a share of those who answered."""
     questions = catalog.included(["multiple_choice"]) if questions is None else questions
-    hist = raw_histogram(current, questions)
+    hist = raw_histogram(current, questions) if hist is None else hist.where(F.col("question_id").isin(questions))
     base = hist.groupBy("question_id").agg(F.sum("w").alias("base"))
     options = (
         hist.select("question_id", F.explode(split_options(clean_text(F.col("raw")))).alias("option"), "w")
@@ -238,12 +238,14 @@ def topline(current: DataFrame, catalog, config: SurveyConfig = DEFAULT_CONFIG,
         out = out.join(summary, "question_id", "left")
     else:
         out = out.select("*", *[F.lit(None).cast(t).alias(c) for c, t in TOPLINE_COLUMNS[7:13]])
+    single, multi, text = of_type(["single_choice"]), of_type(["multiple_choice"]), of_type(TEXT_TYPES)
+    # One histogram of raw texts serves choices and open answers, so one shuffle feeds all three.
+    hist = raw_histogram(current, single + multi + text) if single or multi or text else None
     choice_parts = []
-    single, multi = of_type(["single_choice"]), of_type(["multiple_choice"])
     if single:
-        choice_parts.append(single_choice_counts(current, catalog, single).select("question_id", "option", "pct", "rank"))
+        choice_parts.append(single_choice_counts(current, catalog, single, hist).select("question_id", "option", "pct", "rank"))
     if multi:
-        choice_parts.append(multi_choice_counts(current, catalog, multi).select("question_id", "option", "pct", "rank"))
+        choice_parts.append(multi_choice_counts(current, catalog, multi, hist).select("question_id", "option", "pct", "rank"))
     if choice_parts:
         counts = choice_parts[0]
         for part in choice_parts[1:]:
@@ -259,10 +261,12 @@ def topline(current: DataFrame, catalog, config: SurveyConfig = DEFAULT_CONFIG,
         )
     else:
         out = out.select("*", *[F.lit(None).cast(t).alias(c) for c, t in TOPLINE_COLUMNS[13:16]])
-    text = of_type(TEXT_TYPES)
     if text:
-        texts = substantive_answers(current, catalog, config, text).groupBy("question_id").agg(
-            F.count(F.lit(1)).alias("n_text_answers")
+        meaningful = ~is_junk(clean_text(F.col("raw")), config.junk_answers, config.junk_max_symbol_length)
+        texts = (
+            hist.where(F.col("question_id").isin(text) & meaningful)
+            .groupBy("question_id")
+            .agg(F.sum("w").alias("n_text_answers"))
         )
         out = out.join(texts, "question_id", "left").withColumn(
             "n_text_answers",
