@@ -298,3 +298,37 @@ _SQL = _correlation_sql()
 PEARSON_MATRIX_SQL = _SQL["pearson"]
 SPEARMAN_MATRIX_SQL = _SQL["spearman"]
 DRIVER_ANALYSIS_SQL = _SQL["drivers"]
+
+
+def _all_outcomes_sql():
+    from pollframe.functions.sqltext import sql_num, sql_round
+    from pollframe.operators.summaries import RATING_SUMMARY_SQL
+
+    summary = RATING_SUMMARY_SQL.split("\nSELECT question_id, n, ", 1)[0]
+    return summary + f""",
+vars AS (SELECT question_id, position, is_outcome FROM catalog WHERE include AND type IN ('rating', 'numeric')),
+pvals AS (SELECT response_id, question_id, {sql_num('raw')} AS v FROM cells JOIN vars USING (question_id)
+          WHERE {sql_num('raw')} IS NOT NULL),
+pairs AS (
+  SELECT a.question_id AS outcome, b.question_id AS driver, a.v AS x, b.v AS y
+  FROM pvals a JOIN pvals b USING (response_id)
+  WHERE a.question_id IN (SELECT question_id FROM vars WHERE is_outcome) AND b.question_id <> a.question_id),
+ranked AS (
+  SELECT *,
+    rank() OVER (PARTITION BY outcome, driver ORDER BY x) + (count(*) OVER (PARTITION BY outcome, driver, x) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY outcome, driver ORDER BY y) + (count(*) OVER (PARTITION BY outcome, driver, y) - 1) / 2.0 AS ry
+  FROM pairs),
+rho AS (
+  SELECT outcome, driver, CAST(count(*) AS BIGINT) AS n,
+         CASE WHEN var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS rho
+  FROM ranked GROUP BY ALL HAVING count(*) >= 10)
+SELECT outcome, driver, {sql_round('rho', 3)} AS correlation, rho.n, {sql_round('s.mean', 2)} AS mean,
+       {sql_round('s.top_raw', 1)} AS top2_pct, {sql_round('s.bottom_raw', 1)} AS bottom2_pct
+FROM rho JOIN summary s ON s.question_id = rho.driver"""
+
+
+# Reference SQL (DuckDB) of drivers for every outcome, and of the priority map.
+DRIVERS_ALL_OUTCOMES_SQL = _all_outcomes_sql()
+PRIORITY_MATRIX_SQL = (
+    "SELECT driver, mean, correlation, n FROM (" + DRIVER_ANALYSIS_SQL + ") WHERE correlation IS NOT NULL AND mean IS NOT NULL"
+)

@@ -413,3 +413,75 @@ CROSSTAB_PERCENT_SQL = _SQL["percent"]
 RATING_BY_SEGMENT_SQL = _SQL["rating_by_segment"]
 BOX_BY_SEGMENT_SQL = _SQL["box_by_segment"]
 OPTION_COOCCURRENCE_SQL = _SQL["cooccurrence"]
+
+
+def _banner_sql():
+    from pollframe.functions.sqltext import sql_num, sql_round
+    from pollframe.operators.answers import EXPLODE_ANSWERS_SQL
+
+    body = EXPLODE_ANSWERS_SQL[len("WITH "):].split("\nSELECT response_id, question_id, ordinal, option AS value FROM split", 1)
+    vals = "WITH " + body[0] + ",\nvals AS (\nSELECT response_id, question_id, ordinal, option AS value FROM split" + body[1] + ")"
+    segs = "segq AS (SELECT question_id FROM catalog WHERE include AND is_segment)"
+    nums = f"""numq AS (SELECT question_id, position FROM catalog WHERE include AND type IN ('rating', 'numeric')),
+nums AS (SELECT response_id, question_id, {sql_num('raw')} AS v FROM cells JOIN numq USING (question_id)
+         WHERE {sql_num('raw')} IS NOT NULL)"""
+
+    def contrib(seg_filter: str, rating_filter: str) -> str:
+        return f"""con AS (
+  SELECT s.question_id AS segment_question, n.question_id AS rating_question, s.value AS segment, n.v
+  FROM vals s JOIN nums n USING (response_id)
+  WHERE s.question_id IN ({seg_filter}) AND n.question_id IN ({rating_filter})),
+mx AS (SELECT segment_question, rating_question, max(v) AS m FROM con GROUP BY ALL),
+st AS (
+  SELECT segment_question, rating_question, segment, CAST(count(*) AS BIGINT) AS n,
+         {sql_round('avg(v)', 2)} AS mean, {sql_round('median(v)', 2)} AS median,
+         {sql_round('sum(CASE WHEN m <= 5 THEN v IN (4, 5) ELSE v >= 9 END::INT) / count(*) * 100', 1)} AS top2_pct,
+         {sql_round('sum(CASE WHEN m <= 5 THEN v IN (1, 2) ELSE v <= 6 END::INT) / count(*) * 100', 1)} AS bottom2_pct
+  FROM con JOIN mx USING (segment_question, rating_question) GROUP BY segment_question, rating_question, segment)"""
+
+    rating_banner = vals + ",\n" + segs + ",\n" + nums + ",\n" + contrib("SELECT question_id FROM segq", "SELECT question_id FROM numq") + "\nSELECT * FROM st"
+    first12 = "SELECT question_id FROM numq ORDER BY position LIMIT 12"
+    matrix = vals + ",\n" + segs + ",\n" + nums + ",\n" + contrib("'q01'", first12) + """
+SELECT rating_question AS question_id, segment, m.metric,
+       CASE m.metric WHEN 'mean' THEN mean WHEN 'top2' THEN top2_pct ELSE bottom2_pct END AS value
+FROM st CROSS JOIN (VALUES ('mean'), ('top2'), ('bottom2')) m(metric)"""
+    banner = vals + ",\n" + segs + f""",
+choiceq AS (SELECT question_id FROM catalog WHERE include AND type IN ('single_choice', 'multiple_choice')),
+pairs AS (
+  SELECT r.question_id AS row_question, c.question_id AS col_question, r.value AS row_value, c.value AS col_value,
+         count(*) AS n
+  FROM vals r JOIN vals c USING (response_id)
+  WHERE r.question_id IN (SELECT question_id FROM choiceq) AND c.question_id IN (SELECT question_id FROM segq)
+    AND r.question_id <> c.question_id
+  GROUP BY ALL),
+rl AS (SELECT DISTINCT row_question, col_question, row_value FROM pairs),
+cl AS (SELECT DISTINCT row_question, col_question, col_value FROM pairs),
+grid AS (
+  SELECT rl.row_question, rl.col_question, row_value, col_value, CAST(coalesce(p.n, 0) AS BIGINT) AS n
+  FROM rl JOIN cl USING (row_question, col_question)
+  LEFT JOIN pairs p USING (row_question, col_question, row_value, col_value))
+SELECT *, {sql_round('n / sum(n) OVER (PARTITION BY row_question, col_question, col_value) * 100', 1)} AS pct_col FROM grid"""
+    cooc = vals + """,
+sets AS (
+  SELECT response_id, question_id, list_distinct(list(value)) AS s FROM vals
+  WHERE question_id IN (SELECT question_id FROM catalog WHERE include AND type = 'multiple_choice')
+  GROUP BY ALL),
+member AS (SELECT response_id, question_id, unnest(s) AS o FROM sets),
+opts AS (SELECT DISTINCT question_id, o FROM member),
+multi_q AS (SELECT question_id FROM opts GROUP BY ALL HAVING count(*) >= 2),
+hits AS (
+  SELECT question_id, a.o AS option_a, b.o AS option_b, count(*) AS n
+  FROM member a JOIN member b USING (response_id, question_id) GROUP BY ALL)
+SELECT question_id, a.o AS option_a, b.o AS option_b, CAST(coalesce(h.n, 0) AS BIGINT) AS n
+FROM opts a JOIN opts b USING (question_id)
+LEFT JOIN hits h ON h.question_id = a.question_id AND h.option_a = a.o AND h.option_b = b.o
+WHERE question_id IN (SELECT question_id FROM multi_q)"""
+    return {"rating_banner": rating_banner, "matrix": matrix, "banner": banner, "cooc": cooc}
+
+
+# Reference SQL (DuckDB) of the multi-question banners, matrix and co-occurrence.
+_SQL = _banner_sql()
+RATING_BANNER_SQL = _SQL["rating_banner"]
+SEGMENT_RATING_MATRIX_SQL = _SQL["matrix"]
+BANNER_CROSSTABS_SQL = _SQL["banner"]
+COOCCURRENCE_ALL_MULTI_SQL = _SQL["cooc"]

@@ -273,3 +273,51 @@ ALL_WORD_COUNTS_SQL = _SQL["all_words"]
 CODE_ANSWERS_SQL = _SQL["coded"]
 THEME_COUNTS_SQL = _SQL["theme_counts"]
 THEME_BY_SEGMENT_SQL = _SQL["by_segment"]
+
+
+def _by_question_sql():
+    from pollframe.config import DEFAULT_STOP_WORDS
+    from pollframe.functions.sqltext import WS, sql_clean, sql_junk
+    from pollframe.operators.catalog import CATALOG_CTES
+
+    stop = ", ".join(f"'{w}'" for w in DEFAULT_STOP_WORDS)
+
+    def strip(x):
+        return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+
+    texts = f"""texts AS (
+  SELECT response_id, question_id, {sql_clean('raw')} AS text FROM cells JOIN catalog USING (question_id)
+  WHERE include AND type IN ('open_text', 'other_text') AND NOT {sql_junk(sql_clean('raw'))})"""
+    words = "WITH " + CATALOG_CTES + ",\n" + texts + f""",
+tokens AS (SELECT question_id, unnest(regexp_extract_all(lower(text), '[A-Za-zА-Яа-яЁё0-9_\\-]+')) AS word FROM texts),
+counts AS (
+  SELECT question_id, word, CAST(count(*) AS BIGINT) AS n FROM tokens
+  WHERE length(word) >= 4 AND word NOT IN ({stop}) GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY question_id ORDER BY n DESC, word) AS INTEGER) AS rank FROM counts)
+SELECT question_id, word, n, rank FROM ranked WHERE rank <= 100"""
+    themes = "WITH " + CATALOG_CTES + ",\n" + texts + f""",
+own AS (SELECT DISTINCT ON (codebook, line_no) * FROM codebook_lines),
+parsed AS (
+  SELECT codebook, line_no, {strip("split_part(line, ':', 1)")} AS theme,
+         list_filter(list_transform(string_split(substr(line, instr(line, ':') + 1), ','),
+                                    lambda k: lower({strip('k')})), lambda k: k <> '') AS kw
+  FROM own WHERE contains(line, ':')),
+themes AS (
+  SELECT codebook, theme, arg_max(kw, line_no) AS kw FROM parsed WHERE theme <> '' AND len(kw) > 0 GROUP BY ALL),
+keywords AS (SELECT codebook, theme, unnest(kw) AS keyword FROM themes),
+books AS (SELECT question_id, CASE WHEN question_id = 'q22' THEN 'screens' ELSE 'improve' END AS codebook FROM catalog),
+hits AS (
+  SELECT DISTINCT t.response_id, t.question_id, k.theme
+  FROM texts t JOIN books b USING (question_id) JOIN keywords k ON k.codebook = b.codebook AND contains(lower(t.text), k.keyword)),
+coded AS (
+  SELECT response_id, question_id, theme FROM hits
+  UNION ALL
+  SELECT response_id, question_id, 'Без темы' FROM texts t
+  WHERE NOT EXISTS (SELECT 1 FROM hits h WHERE h.response_id = t.response_id AND h.question_id = t.question_id))
+SELECT question_id, b.codebook, theme, CAST(count(*) AS BIGINT) AS n FROM coded JOIN books b USING (question_id) GROUP BY ALL"""
+    return words, themes
+
+
+# Reference SQL (DuckDB) of word and theme counts of every open question.
+WORD_COUNTS_BY_QUESTION_SQL, THEME_COUNTS_BY_QUESTION_SQL = _by_question_sql()

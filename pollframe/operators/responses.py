@@ -103,3 +103,19 @@ def merge_versions(current: DataFrame, ingested: DataFrame) -> DataFrame:
         .where(F.col("_version") == 1)
         .select(*cols)
     )
+
+# Reference SQL for the first ten respondents with the table's size.
+RESPONSE_PREVIEW_SQL = """
+WITH cur AS (""" + CURRENT_RESPONSES_SQL + """)
+SELECT *, (SELECT count(*) FROM cur) AS n_respondents, CAST(41 AS INTEGER) AS n_columns
+FROM cur ORDER BY submitted_at, response_id LIMIT 10
+"""
+
+# Reference SQL of fieldwork progress: current day and collector, late by earliest times.
+FIELDWORK_PROGRESS_SQL = """
+WITH cur AS (""" + CURRENT_RESPONSES_SQL + """),
+firsts AS (SELECT response_id, min(received_at) AS r, min(submitted_at) AS s FROM responses GROUP BY ALL)
+SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, collector, CAST(count(*) AS BIGINT) AS n_responses,
+       CAST(count_if(r > s + INTERVAL 24 HOURS) AS BIGINT) AS n_late
+FROM cur JOIN firsts USING (response_id) GROUP BY ALL
+"""

@@ -373,3 +373,9 @@ RATING_SUMMARY_SQL = _SQL["summary"]
 RATING_SUMMARY_BY_COLLECTOR_SQL = _SQL["by_collector"]
 RATING_DISTRIBUTION_SQL = _SQL["distribution"]
 TOPLINE_SQL = _SQL["topline"]
+
+# Reference SQL of option counts of every choice question in one table (single and multi).
+OPTION_COUNTS_SQL = (
+    "SELECT question_id, option, n, base FROM (" + SINGLE_CHOICE_COUNTS_SQL + ")\nUNION ALL\n"
+    "SELECT question_id, option, mentions AS n, base FROM (" + MULTI_CHOICE_COUNTS_SQL + ")"
+)
