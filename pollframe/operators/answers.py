@@ -47,14 +47,6 @@ def numeric_answers(current: DataFrame, questions: list[str]) -> DataFrame:
     )
 
 
-def numeric_values(current: DataFrame, questions: list[str], keep=("response_id",)) -> DataFrame:
-    """(keep..., question_id, num) for every cell of ``questions`` that parses as a number."""
-    cells = answer_cells(current, questions, keep)
-    return cells.select(*keep, "question_id", parse_number(F.col("raw")).alias("num")).where(
-        F.col("num").isNotNull()
-    )
-
-
 def split_multi_answers(current: DataFrame, catalog) -> DataFrame:
     """One row per option of every included multi-select answer, in order and with repeats."""
     questions = catalog.included(["multiple_choice"])

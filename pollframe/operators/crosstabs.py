@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pollframe.functions import clean_text, parse_number, round_half_even, split_options
 from pollframe.functions.rounding import percent
-from pollframe.operators.answers import value_rows
 
 
 def _values(raw: F.Column, multi: bool) -> F.Column:

@@ -1,9 +1,9 @@
-"""Exact positions, prefix sums and quantiles without a single-task global sort.
+"""Exact positions in a global order without a single-task sort.
 
-A window ordered over a whole table (or over one large group) runs in one task. These helpers cut
-the order into buckets whose bounds come from ``percentile_approx``; each bucket is ranked by its
-own task, and bucket offsets come from a small aggregate of bucket sizes. Results are exact; the
-approximate bounds only decide how the work is split.
+A window ordered over a whole table runs in one task. This helper cuts the order into buckets
+whose bounds come from ``percentile_approx``; each bucket is ranked by its own task, and bucket
+offsets come from a small aggregate of bucket sizes. Results are exact; the approximate bounds
+only decide how the work is split.
 """
 
 from __future__ import annotations
@@ -56,78 +56,3 @@ def dense_positions(
         .withColumn(name, (F.col("_offset") + F.col("_within")).cast("long"))
         .drop("_bucket", "_within", "_offset")
     )
-
-
-def cumulative_weights(
-    hist: DataFrame, group_cols: list[str], value: str, weight: str, n_buckets=None
-) -> DataFrame:
-    """Add ``_before``: the total weight of rows of the same group with a smaller ``value``.
-
-    ``hist`` holds one row per group and distinct value. Groups are few (questions or question
-    pairs, bounded by the catalog), so the per-group bucket bounds are small and broadcast.
-    """
-    k = _bucket_count(hist, n_buckets)
-    probs = [i / k for i in range(1, k)]
-    bounds = hist.groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx(F.col(value).cast("double"), probs, _ACCURACY)).alias("_bounds")
-    )
-    bucketed = hist.join(F.broadcast(bounds), group_cols).withColumn(
-        "_bucket", _bucket_of(F.col(value).cast("double"), F.col("_bounds"))
-    ).drop("_bounds")
-    sizes = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        *group_cols,
-        "_bucket",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy(*group_cols)
-                .orderBy("_bucket")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = F.coalesce(
-        F.sum(weight).over(
-            Window.partitionBy(*group_cols, "_bucket")
-            .orderBy(value)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    return (
-        bucketed.withColumn("_within", within)
-        .join(F.broadcast(offsets), [*group_cols, "_bucket"])
-        .withColumn("_before", F.col("_offset") + F.col("_within"))
-        .drop("_bucket", "_within", "_offset")
-    )
-
-
-def exact_quantiles(
-    hist: DataFrame, group_cols: list[str], value: str, weight: str, probs: dict[str, float]
-) -> DataFrame:
-    """Per group: ``n`` and, for each name in ``probs``, the linearly interpolated quantile.
-
-    Quantile p sits at 0-based position p * (n - 1) of the sorted values; between two positions
-    it is interpolated linearly. ``hist`` holds one row per group and distinct value with its
-    weight (count).
-    """
-    ranked = cumulative_weights(hist, group_cols, value, weight)
-    totals = hist.groupBy(*group_cols).agg(F.sum(weight).alias("_n"))
-    ranked = ranked.join(F.broadcast(totals), group_cols)
-    aggs = [F.first("_n").alias("n")]
-    for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        through = F.col("_before") + F.col(weight)
-        aggs += [
-            F.min(F.when(through > lo, F.col(value))).alias(f"_{name}_lo"),
-            F.min(F.when(through > hi, F.col(value))).alias(f"_{name}_hi"),
-            F.first(pos - lo).alias(f"_{name}_frac"),
-        ]
-    out = ranked.groupBy(*group_cols).agg(*aggs)
-    cols = [*group_cols, "n"]
-    for name in probs:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        cols.append((lo + (hi - lo) * frac).alias(name))
-    return out.select(*cols)

@@ -18,10 +18,6 @@ from pollframe.operators.answers import answer_cells
 RATING_SUMMARY_COLUMNS = ["n", "mean", "median", "sd", "top2_pct", "bottom2_pct", "missing"]
 
 
-def _ids_frame(spark, questions: list[str]) -> DataFrame:
-    return spark.createDataFrame([(q,) for q in questions], "question_id string")
-
-
 def raw_histogram(current: DataFrame, questions: list[str]) -> DataFrame:
     """(question_id, raw, w): non-NULL cells counted per distinct raw text."""
     cells = answer_cells(current, questions, keep=())

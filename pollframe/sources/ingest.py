@@ -54,10 +54,3 @@ def ingest_records(records: DataFrame, header: list[str]):
         )
     )
     return rows, bad_files, bad_rows, manifest
-
-
-def ingest_exports(uploads: DataFrame, headers: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The ingested response rows of all valid upload files, computed in one batch plan."""
-    records = parse_upload_files(uploads, config)
-    rows, _, _, _ = ingest_records(records, expected_header(headers, config))
-    return rows
