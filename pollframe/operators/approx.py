@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pollframe.config import DEFAULT_CONFIG, SurveyConfig
 from pollframe.functions import clean_text, parse_number
 from pollframe.operators.answers import answer_cells, substantive_answers
-from pollframe.operators.correlation import _full_matrix, joint_histogram, spearman_from_histogram
+from pollframe.operators.correlation import PAIR_KEYS, _full_matrix, joint_histogram, spearman_from_histogram
 from pollframe.operators.opentext import first_text_question
 
 
@@ -53,13 +53,16 @@ def approx_rating_quantiles(current: DataFrame, catalog, accuracy: int = 10000)
     )
 
 
-def approx_spearman_matrix(current: DataFrame, catalog, bins: int = 2000) -> DataFrame:
+def approx_spearman_matrix(current: DataFrame, catalog, bins: int = 2000, exact_below: int = 1000) -> DataFrame:
     """Spearman estimates from values coarsened to at most ``bins`` quantile bins per question.
 
     Questions with at most ``bins`` distinct numbers keep their values, so short scales are
     exact; a continuous question is replaced by its bin index (``Bucketizer``, a binary search
     per value), which only merges neighbouring ranks (rank error about n / bins). The joint
     histogram of a pair then has at most bins x bins cells whatever the number of respondents.
+    Pairs with a binned question and fewer than ``exact_below`` complete rows are recomputed on
+    the unbinned values; their pair counts come from the binned pass, so only those few rows are
+    shuffled again.
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -91,6 +94,17 @@ def approx_spearman_matrix(current: DataFrame, catalog, bins: int = 2000) -> Dat
         )
     text = numbers.select(*[F.col(q).cast("string").alias(q) for q in variables])
     half = spearman_from_histogram(joint_histogram(text, variables)).withColumnRenamed("rho", "rho_est")
+    if coarse:
+        touched = F.col("question_a").isin(sorted(coarse)) | F.col("question_b").isin(sorted(coarse))
+        small = [
+            (r["question_a"], r["question_b"])
+            for r in half.where(touched & (F.col("n") < exact_below)).select(*PAIR_KEYS).collect()
+        ]
+        if small:
+            wanted = spark.createDataFrame(small, "question_a string, question_b string")
+            exact_hist = joint_histogram(current, variables).join(F.broadcast(wanted), PAIR_KEYS, "left_semi")
+            exact = spearman_from_histogram(exact_hist).withColumnRenamed("rho", "rho_est")
+            half = half.join(F.broadcast(wanted), PAIR_KEYS, "left_anti").unionByName(exact)
     return _full_matrix(spark, variables, half, "rho_est")
 
 

@@ -52,3 +52,23 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(C.spearman_matrix(current.coalesce(1), catalog).collect())
     many = sorted(C.spearman_matrix(current.repartition(13), catalog).collect())
     assert one == many
+
+
+def test_approx_spearman_within_bounds_and_exact_for_small_pairs(spark):
+    from pollframe.operators.approx import approx_spearman_matrix
+
+    n = 1500
+    rows = [(str((i * 7919) % 10007 + i / 1000), str((i * 104729) % 7 + 1), str(i % 5) if i < 300 else None) for i in range(n)]
+    current = respondents(spark, ["c", "r", "s"], rows)
+    catalog = make_catalog({"c": "numeric", "r": "rating", "s": "rating"})
+    exact = {(r["question_a"], r["question_b"]): (r["n"], r["rho"]) for r in C.spearman_matrix(current, catalog).collect()}
+    approx = approx_spearman_matrix(current, catalog, bins=50, exact_below=1000).collect()
+    for r in approx:
+        n, rho = exact[(r["question_a"], r["question_b"])]
+        assert r["n"] == n
+        if rho is None:
+            assert r["rho_est"] is None
+        elif n >= 1000:
+            assert abs(r["rho_est"] - rho) <= 0.02
+        else:
+            assert round(r["rho_est"], 2) == rho
