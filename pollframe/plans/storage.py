@@ -24,11 +24,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Optional session setting that keeps the tables of separate runs apart (for example, timing runs).
 RUN_SETTING = "pollframe.run"
+# Version of the folder layout of written tables and stream state; a new layout never reads an
+# older one.
+LAYOUT = "layout=2"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     run = spark.conf.get(RUN_SETTING, "") or ""
-    prefix = ["pollframe", run] if run else ["pollframe"]
+    prefix = ["pollframe", LAYOUT, run] if run else ["pollframe", LAYOUT]
     return os.path.join(checkpoint_root(spark), *prefix, *parts)
 
 
