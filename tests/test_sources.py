@@ -47,6 +47,7 @@ def test_csv_delimiters_encodings_and_quoting(spark):
 
 
 def test_bad_records_are_quarantined(spark):
+    # Made-up export for the test: a bad id, a ragged line, and the last record cut off on purpose.
     rows = [HEADER, record(1, ["a"]), record("abc", ["b"]), record(3, ["c"]) + ["extra"], record(4, ["d"])]
     data = csv_bytes(rows)[:-30]
     parsed = exports.parse_upload_files(uploads(spark, [("uploads/bad.csv", data)]))
@@ -94,6 +95,7 @@ def test_workbook_sheet_choice(spark):
     data_rows = [HEADER, record(7, ["да"]), [""] * 39, record(8, ["нет"])]
     second = xlsx_bytes([("Инструкция", [["читать"]]), ("Ответы", data_rows)])
     first = xlsx_bytes([("Лист1", data_rows)])
+    # c.xlsx is made-up broken content for the test, not a workbook.
     files = [("uploads/a.xlsx", second), ("uploads/b.xlsx", first), ("uploads/c.xlsx", b"not a zip")]
     up = uploads(spark, files)
     got = {(r["path"], r["record"]): r for r in exports.read_workbook_responses(up).collect()}
