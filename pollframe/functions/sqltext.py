@@ -41,6 +41,12 @@ def sql_round(x: str, digits: int) -> str:
     return f"(round_even(({x}) * {scale}, 0) / {scale})"
 
 
+def sql_mean(x: str) -> str:
+    """The mean as the exact decimal sum, converted once to a double, over the count."""
+    exact = f"CAST(sum(TRY_CAST({x} AS DECIMAL(38,12))) AS DOUBLE) / count({x})"
+    return f"(CASE WHEN max(abs({x})) * count({x}) < 1e24 THEN {exact} ELSE avg({x}) END)"
+
+
 def sql_junk(x: str) -> str:
     t = f"lower(trim(regexp_replace(coalesce({x}, ''), '^{WS}+|{WS}+$', '', 'g')))"
     tokens = "'-', '--', 'нет', 'нету', 'не', 'н/д', 'na', 'n/a', 'test', 'тест'"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollframe.functions import clean_text, parse_number, round_half_even, split_options
-from pollframe.functions.rounding import percent
+from pollframe.functions.rounding import percent, weighted_mean
 
 
 def _values(raw: F.Column, multi: bool) -> F.Column:
@@ -155,7 +155,7 @@ def segment_stats(contrib: DataFrame, keys: list[str]) -> DataFrame:
     bottom = F.when(m <= 5, num.isin(1.0, 2.0)).otherwise(num <= 6)
     stats = ranked.groupBy(*group).agg(
         F.sum("w").alias("n"),
-        (F.sum(num * w) / F.sum("w")).alias("_mean"),
+        weighted_mean(num, w).alias("_mean"),
         F.first("_median").alias("_median"),
         F.sum(F.when(top, w).otherwise(0)).alias("_top"),
         F.sum(F.when(bottom, w).otherwise(0)).alias("_bottom"),
@@ -347,7 +347,7 @@ def cooccurrence_all_multi(current: DataFrame, catalog) -> DataFrame:
 
 
 def _crosstab_sql():
-    from pollframe.functions.sqltext import WS, sql_clean, sql_num, sql_round
+    from pollframe.functions.sqltext import WS, sql_clean, sql_mean, sql_num, sql_round
     from pollframe.operators.catalog import CATALOG_CTES
 
     def values(col: str, q: str) -> str:
@@ -379,7 +379,7 @@ rat AS (SELECT response_id, {sql_num('q06')} AS v FROM cur WHERE {sql_num('q06')
 con AS (SELECT segment, v FROM seg JOIN rat USING (response_id)),
 mx AS (SELECT max(v) AS m FROM con)"""
     by_seg = f"""
-SELECT segment, CAST(count(*) AS BIGINT) AS n, {sql_round('avg(v)', 2)} AS mean, {sql_round('median(v)', 2)} AS median,
+SELECT segment, CAST(count(*) AS BIGINT) AS n, {sql_round(sql_mean('v'), 2)} AS mean, {sql_round('median(v)', 2)} AS median,
        {sql_round('sum(CASE WHEN m <= 5 THEN v IN (4, 5) ELSE v >= 9 END::INT) / count(*) * 100', 1)} AS top2_pct,
        {sql_round('sum(CASE WHEN m <= 5 THEN v IN (1, 2) ELSE v <= 6 END::INT) / count(*) * 100', 1)} AS bottom2_pct
 FROM con CROSS JOIN mx GROUP BY segment, m"""
@@ -415,7 +415,7 @@ OPTION_COOCCURRENCE_SQL = _SQL["cooccurrence"]
 
 
 def _banner_sql():
-    from pollframe.functions.sqltext import sql_num, sql_round
+    from pollframe.functions.sqltext import sql_mean, sql_num, sql_round
     from pollframe.operators.answers import EXPLODE_ANSWERS_SQL
 
     body = EXPLODE_ANSWERS_SQL[len("WITH "):].split("\nSELECT response_id, question_id, ordinal, option AS value FROM split", 1)
@@ -433,7 +433,7 @@ nums AS (SELECT response_id, question_id, {sql_num('raw')} AS v FROM cells JOIN
 mx AS (SELECT segment_question, rating_question, max(v) AS m FROM con GROUP BY ALL),
 st AS (
   SELECT segment_question, rating_question, segment, CAST(count(*) AS BIGINT) AS n,
-         {sql_round('avg(v)', 2)} AS mean, {sql_round('median(v)', 2)} AS median,
+         {sql_round(sql_mean('v'), 2)} AS mean, {sql_round('median(v)', 2)} AS median,
          {sql_round('sum(CASE WHEN m <= 5 THEN v IN (4, 5) ELSE v >= 9 END::INT) / count(*) * 100', 1)} AS top2_pct,
          {sql_round('sum(CASE WHEN m <= 5 THEN v IN (1, 2) ELSE v <= 6 END::INT) / count(*) * 100', 1)} AS bottom2_pct
   FROM con JOIN mx USING (segment_question, rating_question) GROUP BY segment_question, rating_question, segment)"""

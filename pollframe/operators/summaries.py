@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pollframe.config import CHOICE_TYPES, DEFAULT_CONFIG, NUMERIC_TYPES, TEXT_TYPES, SurveyConfig
 from pollframe.functions import clean_text, is_junk, parse_number, round_half_even, split_options
-from pollframe.functions.rounding import percent
+from pollframe.functions.rounding import percent, weighted_mean
 from pollframe.operators.answers import answer_cells
 
 RATING_SUMMARY_COLUMNS = ["n", "mean", "median", "sd", "top2_pct", "bottom2_pct", "missing"]
@@ -57,7 +57,7 @@ def numeric_stats(hist: DataFrame, groups: list[str]) -> DataFrame:
     ranked = base.select(
         "*",
         F.sum("w").over(group).alias("_n"),
-        (F.sum(num * F.col("w")).over(group) / F.sum("w").over(group)).alias("_mean"),
+        weighted_mean(num, F.col("w"), group).alias("_mean"),
         F.max("num").over(group).alias("_max"),
         F.sum("w").over(ordered).alias("_through"),
     )
@@ -274,7 +274,7 @@ def topline(current: DataFrame, catalog, config: SurveyConfig = DEFAULT_CONFIG,
 
 
 def _summaries_sql():
-    from pollframe.functions.sqltext import sql_clean, sql_num, sql_round
+    from pollframe.functions.sqltext import sql_clean, sql_mean, sql_num, sql_round
     from pollframe.operators.answers import SPLIT_CTE, SUBSTANTIVE_ANSWERS_SQL
     from pollframe.operators.catalog import CATALOG_CTES
 
@@ -308,7 +308,7 @@ multi AS (
 resp AS (SELECT {cur_group} CAST(count(*) AS BIGINT) AS respondents FROM cur {'GROUP BY ALL' if cur_group else ''}),
 valid AS (SELECT {g}, count(*) AS valid FROM vals GROUP BY ALL),
 st AS (
-  SELECT {g}, count(v) AS n, avg(v) AS mean, median(v) AS med, stddev_samp(v) AS sd, max(v) AS mx,
+  SELECT {g}, count(v) AS n, {sql_mean('v')} AS mean, median(v) AS med, stddev_samp(v) AS sd, max(v) AS mx,
          quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
   FROM vals WHERE v IS NOT NULL GROUP BY ALL),
 bx AS (
