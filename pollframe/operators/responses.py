@@ -50,15 +50,38 @@ def current_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def index_respondents(current: DataFrame) -> DataFrame:
+def index_respondents(current: DataFrame, sorted_path: str | None = None) -> DataFrame:
     """Dense 1-based ordinals in (submitted_at, response_id) order.
 
-    The ordinal depends only on the data, never on file layout or partitioning. Ranking is split
-    into submission-time buckets so no single task sorts the whole table.
+    The ordinal depends only on the data, never on file layout or partitioning. Without
+    ``sorted_path``, ranking is split into submission-time buckets so no single task sorts the
+    whole table. With it, the keys are sorted globally (range partitioning on both columns, so
+    rows sharing one submission time are still spread over tasks), tagged with their partition
+    and position, and written there; partition offsets then come from the written copy, which
+    every branch of the plan reads identically.
     """
     keys = current.select("response_id", "submitted_at")
-    ranked = dense_positions(keys, RESPONDENT_ORDER, F.unix_micros("submitted_at"), "ordinal")
-    return ranked.select("response_id", "ordinal")
+    if sorted_path is None:
+        ranked = dense_positions(keys, RESPONDENT_ORDER, F.unix_micros("submitted_at"), "ordinal")
+        return ranked.select("response_id", "ordinal")
+    from pollframe.plans.storage import write_table
+
+    tagged = keys.orderBy(*RESPONDENT_ORDER).select(
+        "response_id",
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"),
+    )
+    written = write_table(tagged, sorted_path)
+    sizes = written.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return written.join(F.broadcast(offsets), "_part").select(
+        "response_id", (F.col("_offset") + F.col("_pos") + 1).cast("long").alias("ordinal")
+    )
 
 
 def response_preview(current: DataFrame, rows: int = 10) -> DataFrame:

@@ -50,7 +50,7 @@ def current_responses(spark, folder):
 
 
 def index_respondents(spark, folder):
-    return responses.index_respondents(_current(spark, folder))
+    return responses.index_respondents(_current(spark, folder), output_path(spark, "respondent_order"))
 
 
 def response_preview(spark, folder):
