@@ -62,3 +62,10 @@ def test_rating_distribution_merges_number_spellings(spark):
     current = respondents(spark, ["r"], [("5",), ("5,0",), (" 5",), ("5.0",), ("x",)])
     rows = S.rating_distribution(current, make_catalog({"r": "rating"})).collect()
     assert [(r["value"], r["n"]) for r in rows] == [(5.0, 4)]
+
+
+def test_topline_block_filter(spark, six):
+    current, catalog = six
+    rows = S.topline(current, catalog, blocks=["Профиль"]).collect()
+    assert [r["question_id"] for r in rows] == ["seg"]
+    assert S.topline(current, catalog, blocks=[]).count() == 0
