@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollframe.llm.tokens import ALPHANUMERIC, chars_before, portions, ragged, text_bytes, words
@@ -229,16 +229,18 @@ def _merged(found: DataFrame) -> DataFrame:
     )
 
 
-def contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents of the corpus hold benchmark text, and how much of it.
+def is_contaminated() -> Column:
+    """Whether at least a twentieth of a document's words lie in benchmark passages."""
+    return (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))
 
-    A document is contaminated if at least a twentieth of its words lie in benchmark passages.
-    """
+
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents of the corpus hold benchmark text, and how much of it."""
     found = benchmark_spans(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"),
+        is_contaminated().alias("contaminated"),
         "spans",
     )
