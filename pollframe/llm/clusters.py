@@ -1,9 +1,10 @@
 """Groups of similar items from candidate buckets, without comparing all pairs of a bucket.
 
-Items that share a bucket may be similar. Each item is first compared with the smallest id of its
-buckets, which joins most real groups at once. Then only pairs that share a bucket but are still in
-different groups are compared, so no similar pair of a bucket is missed and copies of one text,
-however many, cost one comparison each.
+Items that share a bucket may be similar. Each item is first compared with the lead of its bucket,
+the item that shares most buckets with others, which joins most real groups at once. An item that
+isn't similar to the lead can be similar to another one only if the two differ from the lead in the
+same way, so what is left is compared only where such a difference is shared. No similar pair of a
+bucket is missed, and many copies of one text cost about one comparison each.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollframe.llm.tokens import mix
 from pollframe.plans.storage import output_path, write_table
 
 
@@ -41,27 +43,65 @@ def connected(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    merged = np.sort(np.concatenate((x, y)), kind="stable")
+    return merged[1:][merged[1:] == merged[:-1]]
+
+
+def _enough(common: int, x: np.ndarray, y: np.ndarray, share: float) -> bool:
+    return common >= share * (len(x) + len(y) - common) - 1e-9
+
+
+def _sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for x, y in zip(batch.column("set_a"), batch.column("set_b")):
+        yield np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+
+
 def _similar(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep the pairs whose sets have at least ``share`` of their union in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = np.zeros(batch.num_rows, bool)
-            for k, (x, y) in enumerate(zip(batch.column("own"), batch.column("other"))):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if min(len(x), len(y)) >= share * max(len(x), len(y)):
-                    merged = np.sort(np.concatenate((x, y)), kind="stable")
-                    common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-                    good[k] = common >= share * (len(merged) - common) - 1e-9
-            yield batch.select(["a", "b"]).filter(pa.array(good))
+            good = [min(len(x), len(y)) >= share * max(len(x), len(y)) and _enough(len(_common(x, y)), x, y, share) for x, y in _sets(batch)]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, share: float, name: str) -> DataFrame:
-    rows = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("other")), "a")
-    rows = rows.join(sets.select(F.col("id").alias("b"), F.col("set").alias("own")), "b")
-    return _keep(rows.select("a", "b", "own", "other").mapInArrow(_similar(share), "a bigint, b bigint"), name)
+def _differences(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How each item ``b`` differs from its lead ``a``: hashes of members it has more, and of those it lacks.
+
+    Let x be dissimilar to the lead. If x and y add nothing in common to the lead's members, then y
+    can only be closer to x than the lead is if y is smaller than the lead and both lack a member.
+    So lacking members matter for items that are dissimilar or smaller, and ``finds`` marks the
+    differences by which an item can be such a y.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, key, finds = [], [], []
+            for k, (lead, own) in enumerate(_sets(batch)):
+                common, small = _common(lead, own), len(own) < len(lead)
+                parts = [(np.setdiff1d(own, common, True), 1, True)]
+                if small or not _enough(len(common), lead, own, share):
+                    parts.append((np.setdiff1d(lead, common, True), 2, small))
+                for members, kind, find in parts:
+                    row.append(np.full(len(members), k))
+                    key.append(mix(members + mix(np.array([batch.column("a")[k].as_py()]).astype(np.uint64)), kind))
+                    finds.append(np.full(len(members), find))
+            if row:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("b").take(pa.array(np.concatenate(row))), pa.array(np.concatenate(key).view(np.int64)), pa.array(np.concatenate(finds))],
+                    names=["id", "key", "finds"],
+                )
+
+    return run
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
+    return pairs.select("a", "b", "set_a", "set_b")
 
 
 def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], share: float) -> DataFrame:
@@ -71,22 +111,32 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     ``id`` and ``set``, the sorted distinct 64-bit members as binary. Returns ``id`` and ``root`` for
     the items that are similar to another; the root is the smallest id of the group.
     """
-    shared = _keep(buckets.groupBy("bucket").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "leads")
-    members = _keep(buckets.join(shared, "bucket"), "members")
+    sizes = _keep(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
+    shared = _keep(buckets.join(sizes, "bucket"), "shared")
+    met = shared.join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id")
+    leads = _keep(met.groupBy("bucket").agg((-F.max(F.struct("met", (-F.col("id")).alias("low")))["low"]).alias("lead")), "leads")
+    members = _keep(shared.drop("n").join(leads, "bucket"), "members")
     sets = _keep(sets_of(members.select("id").distinct()), "sets")
-    links = _verified(members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), sets, share, "near_lead")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        return _keep(_with_sets(pairs, sets).mapInArrow(_similar(share), "a bigint, b bigint"), name)
+
+    links = verified(members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), "near_lead")
     roots = connected(links)
-    placed = members.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-    # Whole groups that meet in a bucket, and then their members.
-    groups = placed.select("bucket", "root").distinct()
-    open_buckets = groups.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    left = _keep(placed.join(open_buckets, "bucket"), "open")
-    groups = left.select("bucket", "root").distinct()
-    meet = groups.alias("x").join(groups.alias("y"), "bucket").where("x.root < y.root").select("bucket", F.col("x.root").alias("low"), F.col("y.root").alias("high"))
+    placed = members.join(roots, "id", "left").select("bucket", "id", "lead", F.coalesce("root", "id").alias("root"))
+    still_open = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
+    left = _keep(placed.join(still_open.select("bucket"), "bucket").where("id <> lead").select("lead", "id", "root").distinct(), "open")
+    unlike = _with_sets(left.select(F.col("lead").alias("a"), F.col("id").alias("b")), sets)
+    unlike = _keep(unlike.mapInArrow(_differences(share), "id bigint, key bigint, finds boolean").join(left.select("id", "root").distinct(), "id"), "differences")
+    # Whole groups that share a difference meet first, and then their members.
+    groups = unlike.groupBy("key", "root").agg(F.max("finds").alias("finds"))
+    open_keys = unlike.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    groups = _keep(groups.join(open_keys, "key"), "groups")
+    meet = groups.select("key", F.col("root").alias("one")).join(groups.where("finds").select("key", F.col("root").alias("two")), "key").where("one <> two")
     pairs = (
-        meet.join(left.select("bucket", F.col("root").alias("low"), F.col("id").alias("a")), ["bucket", "low"])
-        .join(left.select("bucket", F.col("root").alias("high"), F.col("id").alias("b")), ["bucket", "high"])
+        meet.join(unlike.select("key", F.col("root").alias("one"), F.col("id").alias("a")), ["key", "one"])
+        .join(unlike.where("finds").select("key", F.col("root").alias("two"), F.col("id").alias("b")), ["key", "two"])
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    more = _verified(pairs, sets, share, "across")
+    more = verified(pairs, "across")
     return connected(links.unionByName(more)) if not more.isEmpty() else roots

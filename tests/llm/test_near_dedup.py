@@ -55,6 +55,25 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) and r.class_size == list(want.values()).count(r.class_id) for r in rows)
 
 
+def test_groups_around_items_unlike_their_lead(spark):
+    """Versions of one text that changed or lost the same parts are similar to each other but not to the original."""
+    base, other, docs = prose(170), prose(40), []
+    for k in range(60):
+        kind, new = k % 6, list(base)
+        if kind == 1:
+            new[20:40] = other[:20]
+        if kind == 2:
+            del new[60:110]
+        if kind == 3:
+            new[100:125] = other[:25]
+            new = new[: 170 - dice.randrange(6)]
+        for _ in range(dice.choice([0, 1, 2, 5])):
+            new[dice.randrange(len(new))] = f"edit{dice.random()}"
+        docs.append((k, " ".join(new)))
+    rows = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == components(docs)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, "c")], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == sorted([(1, 1, 2, True), (1, 1, 2, True), (None, None, 1, True), (2, 2, 1, True)], key=str)
