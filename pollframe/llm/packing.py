@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,40 +29,80 @@ from pollframe.sources.tables import read_table
 SEQUENCE = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+ENCODED_AT_ONCE, REMEMBERED = 5000, 1_000_000
+CLOSING = np.zeros(256, bool)
+CLOSING[list(b".,;:!?)")] = True
 # Pieces of one length are numbered in lots of about this many, so that no task holds them all.
 LOT = 1_000_000
 
 
-def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+class WordIds:
+    """Token ids of single words, remembered within a task until there are too many."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _encode(self, distinct: list[str]) -> list[list[int]]:
+        """Plain words need none of the tokenizer's normalising and splitting."""
+        ids: list = [None] * len(distinct)
+        other = []
+        for k, word in enumerate(distinct):
+            if word.isascii() and word.isalpha():
+                ids[k] = [t.id for t in self.tokenizer.model.tokenize(word.lower())]
+            else:
+                other.append(k)
+        for i in range(0, len(other), ENCODED_AT_ONCE):
+            some = other[i : i + ENCODED_AT_ONCE]
+            for k, coded in zip(some, self.tokenizer.encode_batch_fast([distinct[k] for k in some], add_special_tokens=False)):
+                ids[k] = coded.ids
+        return ids
+
+    def places(self, keys: np.ndarray, spell: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each word begins and how many it has; ``spell`` gives the texts of new words."""
+        if len(self.keys) + len(keys) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys) if len(self.keys) else np.arange(len(keys))
+        coded = self._encode(spell(new))
+        size = np.array([len(x) for x in coded], np.int64)
+        self.start = np.insert(self.start, at[new], len(self.ids) + np.cumsum(size) - size)
+        self.size, self.keys = np.insert(self.size, at[new], size), np.insert(self.keys, at[new], keys[new])
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(size.sum()))))
+        at = np.searchsorted(self.keys, keys)
+        return self.start[at], self.size[at]
+
+
+def token_ids(texts: pa.Array, known: WordIds) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, each text followed by the end id, and where each text begins.
 
-    The tokenizer drops white space and never joins what it separates, so every distinct word is
-    encoded once for the whole batch.
+    The tokenizer drops white space and never joins what it separates, nor a letter with a closing
+    mark after it, so only distinct words between these need encoding.
     """
     raw, bounds = text_bytes(texts)
-    found = words(raw, bounds)
-    _, first, word = np.unique(found.key, return_index=True, return_inverse=True)
-    data = raw.tobytes()
-    coded = tokenizer.encode_batch_fast([data[a:b].decode() for a, b in zip(found.start[first].tolist(), found.end[first].tolist())], add_special_tokens=False)
-    ids = [x.ids for x in coded]
-    size = np.array([len(x) for x in ids], np.int64)
-    flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))
+    found = words(raw, bounds, closing=CLOSING)
+    distinct, first, word = np.unique(found.key, return_index=True, return_inverse=True)
+    start, size = known.places(distinct, lambda new: [raw[a:b].tobytes().decode() for a, b in zip(found.start[first[new]].tolist(), found.end[first[new]].tolist())])
     # One more word, the end of a document, goes after the last word of each text.
-    flat, start, size = np.append(flat, np.uint32(END_OF_DOCUMENT)), np.append(np.cumsum(size) - size, size.sum()), np.append(size, 1)
-    word = np.insert(word, np.searchsorted(found.row, np.arange(len(texts)), "right"), len(size) - 1)
-    ends = np.flatnonzero(word == len(size) - 1)
+    end = len(size)
+    ids, start, size = np.append(known.ids, np.uint32(END_OF_DOCUMENT)), np.append(start, len(known.ids)), np.append(size, 1)
+    word = np.insert(word, np.searchsorted(found.row, np.arange(len(texts)), "right"), end)
     total = np.cumsum(size[word])
-    return flat[ragged(start[word], size[word])], np.concatenate(([0], total[ends]))
+    return ids[ragged(start[word], size[word])], np.concatenate(([0], total[word == end]))
 
 
 def _pieces(name: str, length: int):
     """Cut documents into pieces, with the tokenizer file of this name that Spark has sent to the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+        known = WordIds(Tokenizer.from_file(SparkFiles.get(name)))
         for batch in batches:
-            for part in portions(batch, "text", 8 << 20):
-                ids, bounds = token_ids(part.column("text"), tokenizer)
+            for part in portions(batch, "text"):
+                ids, bounds = token_ids(part.column("text"), known)
                 count = -(-np.diff(bounds) // length)
                 doc = np.repeat(np.arange(part.num_rows), count)
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)

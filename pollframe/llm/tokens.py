@@ -81,12 +81,19 @@ def _power(name: str, factor: np.uint64, n: int) -> np.ndarray:
     return have
 
 
-def words(raw: np.ndarray, bounds: np.ndarray, member: np.ndarray = NOT_SPACE) -> Words:
-    """All maximal runs of ``member`` bytes within each text; keys ignore the case of A-Z."""
+def words(raw: np.ndarray, bounds: np.ndarray, member: np.ndarray = NOT_SPACE, closing: np.ndarray | None = None) -> Words:
+    """All maximal runs of ``member`` bytes within each text; keys ignore the case of A-Z.
+
+    With ``closing``, a run is also cut before each first byte of that kind.
+    """
     inside = member[raw]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
+    if closing is not None:
+        cut = inside[1:] & inside[:-1] & closing[raw[1:]] & ~closing[raw[:-1]]
+        begins[1:] |= cut
+        ends[:-1] |= cut
     filled = bounds[:-1][bounds[1:] > bounds[:-1]]
     begins[filled] = inside[filled]
     last = bounds[1:][bounds[1:] > bounds[:-1]] - 1

@@ -8,21 +8,26 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pollframe.llm.packing import TOKENIZER_FILE, pack, plan_sequences, token_ids
+from pollframe.llm import packing
+from pollframe.llm.packing import TOKENIZER_FILE, WordIds, pack, plan_sequences, token_ids
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 dice = random.Random(4)
 TEXTS = [
-    "It's 12 o'clock, Ünder $$$ the tree ΣΑΣ Σ don't", None, "", " \t\n", "<|endoftext|> a<|startoftext|>b", "é ́x İI",
+    "It's 12 o'clock, Ünder $$$ the tree ΣΑΣ Σ don't",  "ΑΣ.Α ΑΣ:'s a.'s it.s,'re !?x.;y) (a).b x.́ é.́a 3.14,15 I'M. A.B.", None, "", " \t\n", "<|endoftext|> a<|startoftext|>b", "é ́x İI",
     "你好 世界 🎉🎉", "the " * 9000, "a" * 3000, *(" ".join(dice.choice(["the", "Of,", "straße", "x9"]) for _ in range(dice.randint(1, 900))) for _ in range(150)),
 ]
 
 
-def test_ids_equal_encoding_whole_texts():
+@pytest.mark.parametrize("remembered", [1_000_000, 30])
+def test_ids_equal_encoding_whole_texts(monkeypatch, remembered):
+    monkeypatch.setattr(packing, "REMEMBERED", remembered)
     tokenizer = Tokenizer.from_file(PATH)
-    ids, bounds = token_ids(pa.array(TEXTS, pa.string()), tokenizer)
-    for k, text in enumerate(TEXTS):
-        assert ids[bounds[k] : bounds[k + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+    known = WordIds(tokenizer)
+    for some in (TEXTS[:5], TEXTS[5:], TEXTS, [None], []):
+        ids, bounds = token_ids(pa.array(some, pa.string()), known)
+        for k, text in enumerate(some):
+            assert ids[bounds[k] : bounds[k + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
 @pytest.mark.parametrize("length", [4096, 50])
