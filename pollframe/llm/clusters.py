@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollframe.llm.exact_dedup import filter_slot
 from pollframe.llm.tokens import mix
 from pollframe.plans.storage import output_path, write_table
 
@@ -52,23 +53,30 @@ def _enough(common: int, x: np.ndarray, y: np.ndarray, share: float) -> bool:
     return common >= share * (len(x) + len(y) - common) - 1e-9
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def stored_set(value: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint64)
+
+
+Read = Callable[[pa.BinaryScalar], np.ndarray]
+
+
+def _sets(batch: pa.RecordBatch, read: Read) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-        yield np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        yield read(x), read(y)
 
 
-def _similar(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _similar(share: float, read: Read) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep the pairs whose sets have at least ``share`` of their union in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [min(len(x), len(y)) >= share * max(len(x), len(y)) and _enough(len(_common(x, y)), x, y, share) for x, y in _sets(batch)]
+            good = [min(len(x), len(y)) >= share * max(len(x), len(y)) and _enough(len(_common(x, y)), x, y, share) for x, y in _sets(batch, read)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return run
 
 
-def _differences(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _differences(share: float, read: Read) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """How each item ``b`` differs from its lead ``a``: hashes of members it has more, and of those it lacks.
 
     Let x be dissimilar to the lead. If x and y add nothing in common to the lead's members, then y
@@ -80,7 +88,7 @@ def _differences(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, key, finds = [], [], []
-            for k, (lead, own) in enumerate(_sets(batch)):
+            for k, (lead, own) in enumerate(_sets(batch, read)):
                 common, small = _common(lead, own), len(own) < len(lead)
                 parts = [(np.setdiff1d(own, common, True), 1, True)]
                 if small or not _enough(len(common), lead, own, share):
@@ -104,22 +112,26 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "set_a", "set_b")
 
 
-def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], share: float) -> DataFrame:
+def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], share: float, read: Read = stored_set) -> DataFrame:
     """Join items whose sets have a Jaccard similarity of at least ``share``, among those that share a bucket.
 
     ``buckets`` has rows ``bucket``, ``id`` (longs); ``sets_of`` gets the ids to compare and returns
-    ``id`` and ``set``, the sorted distinct 64-bit members as binary. Returns ``id`` and ``root`` for
+    ``id`` and ``set``, a binary from which ``read`` makes the sorted distinct 64-bit members. Returns ``id`` and ``root`` for
     the items that are similar to another; the root is the smallest id of the group.
     """
-    sizes = _keep(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
-    shared = _keep(buckets.join(sizes, "bucket"), "shared")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
+    sizes = _keep(sizes.where("low < high").select("bucket", "n"), "sizes")
+    # Most buckets hold one item. A Bloom filter of the others spares those items another shuffle.
+    several = filter_slot(sizes, F.col("bucket")).groupBy("block").agg(F.bit_or("bits").alias("set_bits"))
+    likely = filter_slot(buckets, F.col("bucket")).join(F.broadcast(several), "block").where(F.col("set_bits").bitwiseAND(F.col("bits")) == F.col("bits"))
+    shared = _keep(likely.select("bucket", "id").join(sizes, "bucket").distinct(), "shared")
     met = shared.join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id")
     leads = _keep(met.groupBy("bucket").agg((-F.max(F.struct("met", (-F.col("id")).alias("low")))["low"]).alias("lead")), "leads")
     members = _keep(shared.drop("n").join(leads, "bucket"), "members")
     sets = _keep(sets_of(members.select("id").distinct()), "sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        return _keep(_with_sets(pairs, sets).mapInArrow(_similar(share), "a bigint, b bigint"), name)
+        return _keep(_with_sets(pairs, sets).mapInArrow(_similar(share, read), "a bigint, b bigint"), name)
 
     links = verified(members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), "near_lead")
     roots = connected(links)
@@ -127,7 +139,7 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     still_open = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
     left = _keep(placed.join(still_open.select("bucket"), "bucket").where("id <> lead").select("lead", "id", "root").distinct(), "open")
     unlike = _with_sets(left.select(F.col("lead").alias("a"), F.col("id").alias("b")), sets)
-    unlike = _keep(unlike.mapInArrow(_differences(share), "id bigint, key bigint, finds boolean").join(left.select("id", "root").distinct(), "id"), "differences")
+    unlike = _keep(unlike.mapInArrow(_differences(share, read), "id bigint, key bigint, finds boolean").join(left.select("id", "root").distinct(), "id"), "differences")
     # Whole groups that share a difference meet first, and then their members.
     groups = unlike.groupBy("key", "root").agg(F.max("finds").alias("finds"))
     open_keys = unlike.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")

@@ -7,7 +7,7 @@ are shuffled to be grouped, and all others are known to be unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollframe.plans.storage import output_path, write_table
@@ -18,11 +18,17 @@ from pollframe.sources.tables import read_table
 FILTER_BLOCKS = 1 << 20
 
 
-def text_digest(text) -> F.Column:
+def text_digest(text) -> Column:
     """SHA-256 of a text whose runs of ASCII white space count as one space; null counts as empty."""
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
 
 
+def filter_slot(df: DataFrame, value: Column, blocks: int = FILTER_BLOCKS) -> DataFrame:
+    """Add the place of a well-mixed long in a Bloom filter: a ``block``, and three of its ``bits``."""
+    bit = lambda shift: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(value, shift).bitwiseAND(F.lit(63)).cast("int"))
+    return df.withColumns({"block": F.pmod(value, F.lit(blocks)), "bits": bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52))})
+
+
 def _repeat_filter(hashed: DataFrame) -> DataFrame:
     """Blocks of a Bloom filter that holds the hashes met more than once."""
     met = hashed.groupBy("block", "bits").agg(F.count("*").alias("n")).where("n > 1")
@@ -41,14 +47,7 @@ def exact_duplicates(documents: DataFrame, blocks: int = FILTER_BLOCKS) -> DataF
     """
     spark = documents.sparkSession
     digests = write_table(documents.select("doc_id", text_digest(F.col("text")).alias("digest")), output_path(spark, "exact_dedup", "digests"))
-    value = F.xxhash64("digest")
-    bit = lambda shift: F.expr(f"shiftleft(1L, cast(shiftright(value, {shift}) & 63 as int))")
-    hashed = (
-        digests.withColumn("value", value)
-        .withColumn("block", F.pmod(F.col("value"), F.lit(blocks)))
-        .withColumn("bits", bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52)))
-        .drop("value")
-    )
+    hashed = filter_slot(digests, F.xxhash64("digest"), blocks)
     tested = hashed.join(F.broadcast(_repeat_filter(hashed)), "block", "left").withColumn(
         "maybe", F.coalesce(F.col("repeated").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
     )
