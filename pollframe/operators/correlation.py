@@ -92,9 +92,10 @@ def pearson_from_histogram(hist: DataFrame) -> DataFrame:
         F.sum(w * dx * dy).alias("_sxy"),
         F.sum(w * dx * dx).alias("_sxx"),
         F.sum(w * dy * dy).alias("_syy"),
+        ((F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))).alias("_constant"),
     )
     r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    ok = (F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    ok = (F.col("n") >= 2) & ~F.col("_constant") & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
     return moments.select(*PAIR_KEYS, F.col("n").cast("long").alias("n"), F.when(ok, r).alias("r"))
 
 

@@ -34,11 +34,11 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 
 def decode_export(data: bytes) -> str:
-    """UTF-8 without a leading BOM when the bytes are valid UTF-8, else CP1251."""
+    """UTF-8 without a leading BOM when the bytes are valid UTF-8, else CP1251; an error if they are neither."""
     try:
         return data.decode("utf-8-sig")
     except UnicodeDecodeError:
-        return data.decode("cp1251", errors="replace")
+        return data.decode("cp1251")
 
 
 def sniff_delimiter(text: str) -> str:
@@ -52,6 +52,7 @@ def csv_records(data: bytes, na_tokens) -> list:
     """[(record, fields)] of one CSV file; record 0 is the header. NA tokens become None."""
     text = decode_export(data)
     na = set(na_tokens)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a cell may be as long as its file
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sniff_delimiter(text))
     out, record = [], 0
     for fields in reader:

@@ -72,3 +72,10 @@ def test_approx_spearman_within_bounds_and_exact_for_small_pairs(spark):
             assert abs(r["rho_est"] - rho) <= 0.02
         else:
             assert round(r["rho_est"], 2) == rho
+
+
+def test_a_constant_column_has_no_correlation(spark):
+    """The mean of equal decimal fractions may differ from them by rounding, which must not count as variance."""
+    current = respondents(spark, ["a", "b"], [("0.1", "1"), ("0.1", "2"), ("0.1", "4")])
+    rows = C.pearson_matrix(current, make_catalog({"a": "rating", "b": "rating"})).collect()
+    assert {(r.question_a, r.question_b): r.r is None for r in rows} == {("a", "a"): True, ("a", "b"): True, ("b", "a"): True, ("b", "b"): False}

@@ -5,12 +5,12 @@ def lines(spark, rows, codebook="book"):
     return spark.createDataFrame([(codebook, i + 1, l) for i, l in enumerate(rows)], "codebook string, line_no int, line string")
 
 
-# The four-theme starter codebook analysts begin with.
-STARTER = [
-    "документация: инструкция, справка, пример",
-    "ошибки: ошибка, баг, вылет, завис",
-    "переменные: переменн, csv, импорт, экспорт",
-    "визуализация: экран, hmi, визуал",
+# A made-up codebook for the comments of the six respondents.
+CODEBOOK = [
+    "обучение: справк, учебник",
+    "сбои: ошибк, падает",
+    "обмен данными: импорт, выгрузк",
+    "скорость: медленно, тормоз",
 ]
 
 
@@ -29,12 +29,12 @@ def test_word_counts(spark, six):
 
 def test_coding_and_theme_counts(spark, six):
     current, catalog = six
-    book = lines(spark, STARTER, "improve")
+    book = lines(spark, CODEBOOK, "improve")
     counts = {r["theme"]: r["n"] for r in T.theme_counts(current, catalog, book, question="comment").collect()}
-    assert counts == {"документация": 2, "ошибки": 1, "переменные": 1, "Без темы": 1}
+    assert counts == {"обучение": 2, "сбои": 1, "обмен данными": 1, "Без темы": 1}
     by_seg = {(r["theme"], r["segment"]): r["n"] for r in T.theme_by_segment(current, catalog, book, question="comment", segment_question="seg").collect()}
-    assert by_seg[("документация", "A")] == 2 and by_seg[("документация", "B")] == 0
-    for theme in ("ошибки", "переменные", "Без темы"):
+    assert by_seg[("обучение", "A")] == 2 and by_seg[("обучение", "B")] == 0
+    for theme in ("сбои", "обмен данными", "Без темы"):
         assert by_seg[(theme, "A")] == 0 and by_seg[(theme, "B")] == 1
 
 

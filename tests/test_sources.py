@@ -1,6 +1,7 @@
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pollframe.sources import exports
@@ -115,3 +116,14 @@ def test_header_only_and_mismatched_header(spark):
     rows, bad_files, _, _ = ingest_records(parsed, HEADER)
     assert rows.count() == 0
     assert {r["path"]: r["reason"] for r in bad_files.collect()} == {"uploads/m.csv": "header does not match"}
+
+
+def test_a_cell_may_be_longer_than_the_parser_default():
+    cell = "д" * 200_000
+    assert exports.csv_records(f'a,b\n1,"{cell}"\n2,x\n'.encode(), [])[1:] == [(1, ["1", cell]), (2, ["2", "x"])]
+
+
+def test_a_file_in_neither_encoding_is_refused():
+    """Made-up bytes that are neither UTF-8 nor CP1251."""
+    with pytest.raises(UnicodeDecodeError):
+        exports.decode_export(b"a,b\n\xd0\x98\xff\n")
