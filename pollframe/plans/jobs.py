@@ -8,7 +8,10 @@ written table.
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollframe.config import DEFAULT_CONFIG, NUMERIC_TYPES
 from pollframe.operators import (
@@ -22,10 +25,11 @@ from pollframe.operators import (
     responses,
     summaries,
 )
-from pollframe.plans.storage import output_path, write_table
+from pollframe.plans.storage import fingerprint, output_path, write_table
 from pollframe.plans.survey import Survey, current_state
 from pollframe.sources import exports
-from pollframe.sources.tables import read_table
+from pollframe.sources.tables import read_table, table_path
+from pollframe.streaming.state import is_directory
 
 
 def _survey(spark: SparkSession, folder: str) -> Survey:
@@ -135,7 +139,8 @@ def straightlining(spark, folder):
 def quality_report(spark, folder):
     s = _survey(spark, folder)
     report = quality.quality_report(s.current, s.catalog, s.config)
-    return write_table(report, output_path(spark, "quality_report"))
+    # Reading files back keeps no order, so the written table is sorted again.
+    return quality.worst_first(write_table(report, output_path(spark, "quality_report")))
 
 
 def quality_summary(spark, folder):
@@ -330,27 +335,32 @@ def approx_top_words(spark, folder):
 
 # Uploaded files.
 
+def _read_exports(spark, folder, kind: str) -> DataFrame:
+    """Parse the uploads of one kind once; write what is bad, and return the good responses."""
+    uploads = read_table(spark, folder, "uploads").where(F.lower("path").endswith(f".{kind}"))
+    records = write_table(exports.parse_upload_files(uploads), output_path(spark, "exports", kind, "records"))
+    write_table(exports.bad_files(records), output_path(spark, "exports", kind, "quarantined_files"))
+    write_table(exports.bad_records(records), output_path(spark, "exports", kind, "quarantined_records"))
+    return exports.good_records(records)
+
+
 def read_csv_responses(spark, folder):
-    return exports.read_csv_responses(read_table(spark, folder, "uploads"))
+    return _read_exports(spark, folder, "csv")
 
 
 def read_workbook_responses(spark, folder):
-    return exports.read_workbook_responses(read_table(spark, folder, "uploads"))
+    return _read_exports(spark, folder, "xlsx")
 
 
 # Ingest, merge and report.
 
-def _state_root(spark, name: str, folder: str) -> str:
-    """A state folder per job and input folder, so runs over different inputs never mix."""
-    import hashlib
-
-    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, name, tag)
+def _state_root(spark, name: str, folder: str, *depends) -> str:
+    """A state folder per job, input folder and whatever else the state depends on, so that runs never mix."""
+    return output_path(spark, name, sha1(repr((folder, *depends)).encode()).hexdigest()[:12])
 
 
 def survey_export_ingest(spark, folder):
     from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
-    from pollframe.sources.tables import table_path
 
     headers = read_table(spark, folder, "question_headers")
     root = _state_root(spark, "survey_export_ingest", folder)
@@ -378,81 +388,67 @@ def survey_report_run(spark, folder):
 
 # Streams over the responses table.
 
-def _stream_catalog(spark, folder):
-    return _survey(spark, folder).catalog
+def _stream(spark, folder: str, name: str, *depends) -> tuple[str, str]:
+    """The responses of a folder as a stream's source, and the state folder of job ``name`` over them.
+
+    Totals made with another catalog or codebook, or from a table that was since written anew, don't
+    mix with new ones: each such change begins a new state.
+    """
+    source = table_path(folder, "responses")
+    version = None if is_directory(spark, source) else fingerprint(spark, [source])
+    return source, _state_root(spark, name, folder, version, *depends)
 
 
 def current_responses_stream(spark, folder):
-    from pollframe.sources.tables import table_path
     from pollframe.streaming import jobs as streams
 
-    return streams.current_responses_stream(
-        spark, table_path(folder, "responses"), _state_root(spark, "current_responses_stream", folder)
-    )
+    return streams.current_responses_stream(spark, *_stream(spark, folder, "current_responses_stream"))
 
 
 def streaming_option_counts(spark, folder):
-    from pollframe.sources.tables import table_path
     from pollframe.streaming import jobs as streams
 
-    return streams.streaming_option_counts(
-        spark, table_path(folder, "responses"), _state_root(spark, "streaming_option_counts", folder),
-        _stream_catalog(spark, folder),
-    )
+    catalog = _survey(spark, folder).catalog
+    return streams.streaming_option_counts(spark, *_stream(spark, folder, "streaming_option_counts", catalog), catalog)
 
 
 def streaming_rating_summary(spark, folder):
-    from pollframe.sources.tables import table_path
     from pollframe.streaming import jobs as streams
 
-    return streams.streaming_rating_summary(
-        spark, table_path(folder, "responses"), _state_root(spark, "streaming_rating_summary", folder),
-        _stream_catalog(spark, folder),
-    )
+    catalog = _survey(spark, folder).catalog
+    return streams.streaming_rating_summary(spark, *_stream(spark, folder, "streaming_rating_summary", catalog), catalog)
 
 
 def streaming_quality_flags(spark, folder):
-    from pollframe.sources.tables import table_path
     from pollframe.streaming import jobs as streams
 
-    return streams.streaming_quality_flags(
-        spark, table_path(folder, "responses"), _state_root(spark, "streaming_quality_flags", folder),
-        _stream_catalog(spark, folder),
-    )
+    catalog = _survey(spark, folder).catalog
+    return streams.streaming_quality_flags(spark, *_stream(spark, folder, "streaming_quality_flags", catalog), catalog)
 
 
 def streaming_word_counts(spark, folder):
-    from pollframe.sources.tables import table_path
     from pollframe.streaming import jobs as streams
 
-    return streams.streaming_word_counts(
-        spark, table_path(folder, "responses"), _state_root(spark, "streaming_word_counts", folder),
-        _stream_catalog(spark, folder),
-    )
+    catalog = _survey(spark, folder).catalog
+    return streams.streaming_word_counts(spark, *_stream(spark, folder, "streaming_word_counts", catalog), catalog)
 
 
 def streaming_theme_counts(spark, folder):
-    from pollframe.sources.tables import table_path
     from pollframe.streaming import jobs as streams
 
-    return streams.streaming_theme_counts(
-        spark, table_path(folder, "responses"), _state_root(spark, "streaming_theme_counts", folder),
-        _stream_catalog(spark, folder), read_table(spark, folder, "codebook_lines"),
-    )
+    catalog = _survey(spark, folder).catalog
+    source, root = _stream(spark, folder, "streaming_theme_counts", catalog, fingerprint(spark, [table_path(folder, "codebook_lines")]))
+    return streams.streaming_theme_counts(spark, source, root, catalog, read_table(spark, folder, "codebook_lines"))
 
 
 def fieldwork_progress_stream(spark, folder):
-    from pollframe.sources.tables import table_path
     from pollframe.streaming import jobs as streams
 
-    return streams.fieldwork_progress_stream(
-        spark, table_path(folder, "responses"), _state_root(spark, "fieldwork_progress_stream", folder)
-    )
+    return streams.fieldwork_progress_stream(spark, *_stream(spark, folder, "fieldwork_progress_stream"))
 
 
 def streaming_upload_ingest(spark, folder):
     from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
-    from pollframe.sources.tables import table_path
 
     headers = read_table(spark, folder, "question_headers")
     root = _state_root(spark, "streaming_upload_ingest", folder)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pollframe.config import DEFAULT_CONFIG, SurveyConfig
 from pollframe.operators import correlation, crosstabs, opentext, quality, summaries
 from pollframe.operators.responses import current_responses, merge_versions
-from pollframe.plans.storage import write_table
+from pollframe.plans.storage import replace_table, write_table
 from pollframe.plans.survey import Survey
 from pollframe.sources.tables import read_table, table_path
 from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
@@ -49,14 +49,14 @@ def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
     manifest = []
     for name, df in tables.items():
         safe = report_name(name)
-        written = write_table(df, f"{out_dir}/{safe}")
+        written = replace_table(df, f"{out_dir}/{safe}")
         manifest.append((safe, written.count(), len(written.columns)))
     return spark.createDataFrame(manifest, "name string, n_rows bigint, n_columns int")
 
 
 def survey_report_export(spark: SparkSession, folder: str, out_dir: str, config: SurveyConfig = DEFAULT_CONFIG):
     """The report over the tables of ``folder``, written under ``out_dir``."""
-    survey = Survey.from_folder(spark, folder, config)
+    survey = Survey.from_folder(spark, folder, config, materialize=True)
     return write_report(spark, report_tables(survey, read_table(spark, folder, "codebook_lines")), out_dir)
 
 

@@ -100,6 +100,28 @@ def materialized(df_factory, spark: SparkSession, path: str, partitions: int | N
     return write_table(df_factory(), path, partitions)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` so that a plain read of ``path`` sees it alone.
+
+    It is written in full before it takes its place. What was there before moves to a ``_replaced``
+    folder beside it, so nothing is lost.
+    """
+    spark = df.sparkSession
+    parent, name = os.path.split(path)
+    stamp = version_stamp()
+    new = f"{parent}/_new/{stamp}/{name}"
+    df.write.mode("errorifexists").parquet(new)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path
+    fs = jpath(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath(path)):
+        fs.mkdirs(jpath(f"{parent}/_replaced/{stamp}"))
+        if not fs.rename(jpath(path), jpath(f"{parent}/_replaced/{stamp}/{name}")):
+            raise OSError(f"cannot move {path} aside")
+    if not fs.rename(jpath(new), jpath(path)):
+        raise OSError(f"cannot move the new table to {path}")
+    return spark.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write ``df`` as a new version folder under ``path`` and read that version back.
 

@@ -8,6 +8,7 @@ All other methods return lazy DataFrames.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +68,7 @@ class Survey:
         """A Survey over the tables of ``folder``: responses, question_headers, catalog_edits.
 
         With ``materialize``, the current state and the edited catalog are written once per
-        version of the input files under ``spark.checkpoint.dir`` and read back by later runs,
+        version of the input files and the conventions under ``spark.checkpoint.dir`` and read back by later runs,
         so many analyses over the same inputs deduplicate and profile the responses only once.
         """
         headers = read_table(spark, folder, "question_headers")
@@ -78,7 +79,7 @@ class Survey:
         current = current_state(spark, folder)
         names = ["responses", "question_headers"] + (["catalog_edits"] if edits else [])
         tag = fingerprint(spark, [table_path(folder, n) for n in names])
-        base = output_path(spark, "survey", tag)
+        base = output_path(spark, "survey", tag, sha1(repr(config).encode()).hexdigest()[:12])
         built = {}
 
         def catalog():

@@ -3,16 +3,18 @@
 An uploads table has one row per file: ``path``, ``modified_at``, ``length`` and the raw bytes in
 ``content`` (the schema of Spark's ``binaryFile`` source, so a folder of files can be read the same
 way). A CSV file with quoted line breaks cannot be split, so each file is parsed whole by one task
-with ``mapInPandas``; files are spread over all tasks. The parsed records, still text, return to
+with ``mapInPandas``; files are dealt to tasks by path. The parsed records, still text, return to
 Spark, where ids and times are cast and bad records are set aside.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
 import zipfile
+from itertools import chain
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -33,12 +35,18 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 
-def decode_export(data: bytes) -> str:
-    """UTF-8 without a leading BOM when the bytes are valid UTF-8, else CP1251; an error if they are neither."""
+def decode_export(data: bytes) -> tuple[str, bool]:
+    """The text of a file, and whether its last character is cut off.
+
+    UTF-8 without a leading BOM when the bytes are valid UTF-8 up to such a character, else
+    CP1251; an error if they are neither.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        return data.decode("utf-8-sig")
+        text = decoder.decode(data)
     except UnicodeDecodeError:
-        return data.decode("cp1251")
+        return data.decode("cp1251"), False
+    return text.removeprefix("\ufeff"), bool(decoder.getstate()[0])
 
 
 def sniff_delimiter(text: str) -> str:
@@ -49,18 +57,24 @@ def sniff_delimiter(text: str) -> str:
 
 
 def csv_records(data: bytes, na_tokens) -> list:
-    """[(record, fields)] of one CSV file; record 0 is the header. NA tokens become None."""
-    text = decode_export(data)
+    """[(record, fields, problem)] of one CSV file; record 0 is the header. NA tokens become None.
+
+    The parser closes a quote that the file leaves open. One more line after the text shows
+    whether it did: either the line is a record of its own, or the last record has swallowed it.
+    """
+    text, cut = decode_export(data)
     na = set(na_tokens)
     csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a cell may be as long as its file
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sniff_delimiter(text))
-    out, record = [], 0
+    reader = csv.reader(chain(io.StringIO(text, newline=""), ["end"]), delimiter=sniff_delimiter(text))
+    out, lines, n_lines = [], 0, sum(1 for _ in io.StringIO(text, newline=""))
     for fields in reader:
-        if not fields or (len(fields) == 1 and fields[0] == ""):
+        begins, lines = lines, reader.line_num
+        if begins == n_lines or not fields or fields == [""]:
             continue
-        values = fields if record == 0 else [None if f in na else f for f in fields]
-        out.append((record, values))
-        record += 1
+        problem = "quote left open" if lines > n_lines else None
+        out.append((len(out), [None if out and f in na else f for f in fields], problem))
+    if cut and out and out[-1][2] is None:
+        out[-1] = (*out[-1][:2], "last character cut off")
     return out
 
 
@@ -141,34 +155,31 @@ def parse_upload_files(uploads: DataFrame, config: SurveyConfig = DEFAULT_CONFIG
 
     def parse(batches):
         for pdf in batches:
-            rows = []
             for path, modified, content in zip(pdf["path"], pdf["modified_at"], pdf["content"]):
-                data = bytes(content)
+                rows, data = [], bytes(content)
                 try:
                     if path.lower().endswith(".csv"):
-                        recs = [(r, f, None) for r, f in csv_records(data, na_tokens)]
+                        recs = csv_records(data, na_tokens)
                     else:
                         recs = xlsx_records(data, sheet)
                 except Exception as exc:
-                    rows.append((path, modified, None, None, f"unreadable file: {type(exc).__name__}"))
-                    continue
-                if not recs:
-                    rows.append((path, modified, None, None, "no header"))
-                for record, fields, problem in recs:
+                    recs = [(None, None, f"unreadable file: {type(exc).__name__}")]
+                for record, fields, problem in recs or [(None, None, "no header")]:
                     rows.append((path, modified, record, fields, problem))
-            yield pd.DataFrame(rows, columns=["path", "modified_at", "record", "fields", "problem"])
+                yield pd.DataFrame(rows, columns=["path", "modified_at", "record", "fields", "problem"])
 
     files = uploads.where(F.lower("path").endswith(".csv") | F.lower("path").endswith(".xlsx"))
-    return files.select("path", "modified_at", "content").mapInPandas(parse, RECORD_SCHEMA)
+    return files.select("path", "modified_at", "content").repartition("path").mapInPandas(parse, RECORD_SCHEMA)
 
 
 def _typed(records: DataFrame, csv: bool) -> DataFrame:
     """Cast fields of data records; flag wrong field counts and unparseable ids and times."""
     fields = F.col("fields")
-    ts_text = fields[2]
+    field = lambda i: F.get(fields, F.lit(i))
+    ts_text = field(2)
     submitted = F.try_to_timestamp(F.concat(ts_text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
     exact = F.regexp_like(ts_text, F.lit(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"))
-    rid = F.when(F.regexp_like(fields[0], F.lit(r"^\s*[+-]?\d+\s*$")), F.trim(fields[0]).try_cast("bigint"))
+    rid = F.when(F.regexp_like(field(0), F.lit(r"^\s*[+-]?\d+\s*$")), F.trim(field(0)).try_cast("bigint"))
     count_problem = F.when(F.size(fields) != N_FIELDS, F.lit("field count is not 39")) if csv else F.lit(None)
     problem = F.coalesce(
         F.col("problem"),
@@ -181,9 +192,9 @@ def _typed(records: DataFrame, csv: bool) -> DataFrame:
         "modified_at",
         F.col("record").cast("int").alias("record"),
         rid.alias("response_id"),
-        fields[1].alias("respondent_key"),
+        field(1).alias("respondent_key"),
         F.when(exact, submitted).alias("submitted_at"),
-        *[fields[3 + i].alias(q) for i, q in enumerate(QUESTION_IDS)],
+        *[field(3 + i).alias(q) for i, q in enumerate(QUESTION_IDS)],
         problem.alias("problem"),
     )
 
@@ -197,16 +208,24 @@ def typed_records(records: DataFrame) -> DataFrame:
     return csv_part.unionByName(xlsx_part)
 
 
+def good_records(records: DataFrame) -> DataFrame:
+    """One row per good data record of parsed files."""
+    return typed_records(records).where(F.col("problem").isNull()).select(*RESPONSE_COLUMNS)
+
+
 def read_csv_responses(uploads: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per good data record of every uploaded CSV export."""
-    csv_files = uploads.where(F.lower("path").endswith(".csv"))
-    return typed_records(parse_upload_files(csv_files, config)).where(F.col("problem").isNull()).select(*RESPONSE_COLUMNS)
+    return good_records(parse_upload_files(uploads.where(F.lower("path").endswith(".csv")), config))
 
 
 def read_workbook_responses(uploads: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per good data row of every uploaded workbook export."""
-    books = uploads.where(F.lower("path").endswith(".xlsx"))
-    return typed_records(parse_upload_files(books, config)).where(F.col("problem").isNull()).select(*RESPONSE_COLUMNS)
+    return good_records(parse_upload_files(uploads.where(F.lower("path").endswith(".xlsx")), config))
+
+
+def bad_files(records: DataFrame) -> DataFrame:
+    """(path, reason) of files that could not be read or have no header."""
+    return records.where(F.col("record").isNull()).select("path", F.col("problem").alias("reason"))
 
 
 def bad_records(records: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A file is valid when its header equals, in order and exactly, the three lead fields followed by
 the questionnaire's headers. Files that cannot be read or whose header differs are quarantined
-whole; bad records of valid files are quarantined with their reason. Ingest runs as a Structured
-Streaming query over the uploads table, so its checkpoint records which files are done: a rerun,
-or a restart after a stop, never takes a file twice (see :mod:`pollframe.streaming.uploads`).
+whole; bad records of valid files are quarantined with their reason. The manifest names the files
+that are done, so a rerun, or a restart after a stop, never takes a file twice (see
+:mod:`pollframe.streaming.uploads`).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollframe.config import DEFAULT_CONFIG, SurveyConfig
-from pollframe.sources.exports import QUESTION_IDS, parse_upload_files, typed_records
+from pollframe.sources.exports import QUESTION_IDS, bad_files as unreadable_files, typed_records
 
 INGEST_COLUMNS = ["path", "record", "response_id", "respondent_key", "submitted_at", "received_at", *QUESTION_IDS]
 
@@ -28,9 +28,8 @@ def ingest_records(records: DataFrame, header: list[str]):
     """Split parsed records into (rows, bad files, bad records, manifest) DataFrames."""
     expected = F.array(*[F.lit(h) for h in header])
     heads = records.where(F.col("record") == 0).select("path", (F.col("fields") == expected).alias("_ok"))
-    unreadable = records.where(F.col("record").isNull()).select("path", F.col("problem").alias("reason"))
     mismatched = heads.where(~F.col("_ok")).select("path", F.lit("header does not match").alias("reason"))
-    bad_files = unreadable.unionByName(mismatched)
+    bad_files = unreadable_files(records).unionByName(mismatched)
     valid = heads.where(F.col("_ok")).select("path")
     typed = typed_records(records.join(valid, "path", "left_semi"))
     rows = typed.where(F.col("problem").isNull()).select(

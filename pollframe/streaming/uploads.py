@@ -1,9 +1,10 @@
 """Ingest of upload files as a stream: each file taken exactly once across restarts.
 
-The uploads source is read as a file stream, so its checkpoint records which source files were
-processed. Within a micro-batch, files whose path an earlier batch already ingested are skipped,
-so a file delivered again is not taken twice. The batch's records are parsed once, written, and
-every output (rows, quarantined files and records, manifest) is derived from the written copy.
+The manifest of finished batches decides which upload files are new, by their paths, and what the
+next batch's number is. The stream only brings rows to look at: a table that is written anew with
+more uploads is read again, and a micro-batch that is replayed finds its files done, or overrides
+what it left unfinished. A batch's records are parsed once, written, and every output (rows,
+quarantined files and records, manifest) is derived from the written copy.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollframe.config import DEFAULT_CONFIG, SurveyConfig
+from pollframe.plans.storage import fingerprint
 from pollframe.sources.exports import parse_upload_files
 from pollframe.sources.ingest import INGEST_COLUMNS, expected_header, ingest_records
 from pollframe.streaming import state
@@ -28,9 +30,13 @@ def ingest_upload_stream(
     header = expected_header(headers, config)
     folders = {name: f"{root}/{name}" for name in OUTPUTS}
 
-    def process(batch: DataFrame, batch_id: int):
-        done = state.read_batches(spark, folders["manifest"], "path string", below=batch_id).select("path")
-        files = batch.join(done, "path", "left_anti").orderBy("modified_at")
+    def process(batch: DataFrame, _: int):
+        finished = state.batches(spark, folders["manifest"])
+        batch_id = finished[-1] + 1 if finished else 0
+        done = state.read_batches(spark, folders["manifest"], "path string").select("path")
+        files = batch.join(done, "path", "left_anti")
+        if files.select("path").isEmpty():
+            return
         written = state.write_batch(parse_upload_files(files, config), f"{root}/records", batch_id)
         records = spark.read.parquet(written)
         rows, bad_files, bad_rows, manifest = ingest_records(records, header)
@@ -39,7 +45,9 @@ def ingest_upload_stream(
         state.write_batch(bad_rows, folders["quarantined_records"], batch_id)
         state.write_batch(manifest.coalesce(1), folders["manifest"], batch_id)
 
-    state.run_available(stream, process, f"{root}/_checkpoint")
+    # A stream takes no notice of a file that is written anew under its name, so each version is a source of its own.
+    version = "folder" if state.is_directory(spark, source) else fingerprint(spark, [source])
+    state.run_available(stream, process, f"{root}/_checkpoints/{version}")
     return folders
 
 
@@ -51,6 +59,4 @@ def read_ingested(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
         "received_at timestamp, " + ", ".join(f"{q} string" for q in INGEST_COLUMNS[6:])
     )
     rows = state.read_batches(spark, folders["responses"], ddl + ", batch int")
-    if committed:
-        rows = rows.where(F.col("batch").isin(committed))
-    return rows.select(*INGEST_COLUMNS)
+    return rows.where(F.col("batch").isin(committed)).select(*INGEST_COLUMNS)

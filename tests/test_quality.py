@@ -1,4 +1,7 @@
+import os
+
 from pollframe.operators import quality as Q
+from pollframe.plans import jobs
 from tests.conftest import make_catalog, respondents
 
 
@@ -22,13 +25,16 @@ def test_null_matches_null_and_case_matters(spark):
     assert flags == [False, True, False, False]
 
 
-def test_hot_groups_take_the_broadcast_path(spark):
-    rows = [(None, None)] * 30 + [("a", str(i)) for i in range(10)]
-    current = respondents(spark, ["a", "b"], rows)
-    cold = Q.duplicate_responses(current).orderBy("response_id").collect()
-    hot = Q.duplicate_responses(current, hot_group_rows=5).orderBy("response_id").collect()
-    assert cold == hot
-    assert sum(r["is_duplicate"] for r in hot) == 29
+def test_one_large_group_has_one_first_respondent(spark):
+    rows = [("a", str(i)) for i in range(10)] + [(None, None)] * 3000
+    flags = Q.duplicate_responses(respondents(spark, ["a", "b"], rows)).orderBy("response_id").collect()
+    assert [r["is_duplicate"] for r in flags] == [False] * 11 + [True] * 2999
+    assert {r["first_response_id"] for r in flags[10:]} == {1010}
+
+
+def test_the_written_quality_report_is_in_order(spark, data_dir):
+    rows = [tuple(r) for r in jobs.quality_report(spark, os.path.join(data_dir, "sf0.001")).collect()]
+    assert rows == sorted(rows, key=lambda r: (not r[3], not r[4], -r[1], r[0]))
 
 
 def test_straightlining(spark):

@@ -22,7 +22,7 @@ def test_writing_twice_replaces(spark, scratch_dir):
     second = write_report(spark, {"T: one": spark.range(5)}, out).collect()
     assert [(r["name"], r["n_rows"]) for r in first] == [("T_ one", 3)]
     assert [(r["name"], r["n_rows"]) for r in second] == [("T_ one", 5)]
-    assert read_latest(spark, os.path.join(out, "T_ one")).count() == 5
+    assert spark.read.parquet(os.path.join(out, "T_ one")).count() == 5
 
 
 def test_merge_keeps_latest_and_prefers_existing_on_ties(spark):

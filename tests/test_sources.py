@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pollframe.sources import exports
 from pollframe.sources.ingest import ingest_records
+from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
 
 HEADER = ["ID ответа", "Ключ респондента", "Дата отправки"] + [f"{i}.1 Вопрос" for i in range(1, 37)]
 
@@ -120,10 +121,47 @@ def test_header_only_and_mismatched_header(spark):
 
 def test_a_cell_may_be_longer_than_the_parser_default():
     cell = "д" * 200_000
-    assert exports.csv_records(f'a,b\n1,"{cell}"\n2,x\n'.encode(), [])[1:] == [(1, ["1", cell]), (2, ["2", "x"])]
+    assert exports.csv_records(f'a,b\n1,"{cell}"\n2,x\n'.encode(), [])[1:] == [(1, ["1", cell], None), (2, ["2", "x"], None)]
 
 
 def test_a_file_in_neither_encoding_is_refused():
     """Made-up bytes that are neither UTF-8 nor CP1251."""
     with pytest.raises(UnicodeDecodeError):
         exports.decode_export(b"a,b\n\xd0\x98\xff\n")
+
+
+def test_what_the_end_of_a_file_cuts_off_spoils_one_record(spark):
+    """Made-up files that end within a quote or within a character."""
+    whole = csv_bytes([HEADER, record(1, ["a"]), record(2, ["b"])]).rstrip()
+    files = [
+        ("uploads/quote.csv", whole + b'"last'),
+        ("uploads/lone.csv", whole + b'\r\n"'),
+        ("uploads/character.csv", whole + "д".encode()[:1]),
+        ("uploads/short.csv", csv_bytes([HEADER, ["3"]])),
+    ]
+    parsed = exports.parse_upload_files(uploads(spark, files))
+    good = {(r["path"], r["record"]) for r in exports.typed_records(parsed).where("problem IS NULL").collect()}
+    bad = {(r["path"], r["record"]): r["reason"] for r in exports.bad_records(parsed).collect()}
+    assert good == {("uploads/quote.csv", 1), ("uploads/lone.csv", 1), ("uploads/lone.csv", 2), ("uploads/character.csv", 1)}
+    assert bad == {
+        ("uploads/quote.csv", 2): "quote left open", ("uploads/lone.csv", 3): "quote left open",
+        ("uploads/character.csv", 2): "last character cut off", ("uploads/short.csv", 1): "field count is not 39",
+    }
+
+
+def test_uploads_added_to_a_rewritten_table_are_ingested(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    source, root = f"{scratch_dir}/uploads.parquet", f"{scratch_dir}/state"
+    headers = spark.createDataFrame([(i, h) for i, h in enumerate(HEADER[3:], 1)], "position int, header string")
+    moment = pa.scalar(1_770_000_000_000_000, pa.timestamp("us", "UTC")).as_py()
+
+    def ingest(*names):
+        files = [{"path": n, "modified_at": moment, "length": 1, "content": csv_bytes([HEADER, record(k, ["a"])])} for k, n in enumerate(names)]
+        pq.write_table(pa.Table.from_pylist(files), source)
+        return sorted(r["path"] for r in read_ingested(spark, ingest_upload_stream(spark, source, headers, root)).collect())
+
+    assert ingest("u/a.csv") == ["u/a.csv"]
+    assert ingest("u/a.csv", "u/b.csv") == ["u/a.csv", "u/b.csv"]
+    assert ingest("u/a.csv", "u/b.csv") == ["u/a.csv", "u/b.csv"]
