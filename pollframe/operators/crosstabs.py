@@ -206,6 +206,34 @@ def segment_rating_matrix(current: DataFrame, catalog, segment_question="q01", r
     )
 
 
+def net_promoter_score(current: DataFrame, catalog) -> DataFrame:
+    """Promoters (9 and 10) less detractors (up to 6) as a percentage, for every 0-10 question.
+
+    A 0-10 question has numbers from 0 to 10 only, and 10 among them. Its overall row has no
+    segment; the others count contributions to each value of each segment question.
+    """
+    segments, ratings = catalog.segments(), catalog.variables()
+    if not ratings:
+        return current.sparkSession.createDataFrame(
+            [], "question_id string, segment_question string, segment string, n bigint, promoters bigint, detractors bigint, nps double"
+        )
+    num, w = F.col("num"), F.col("w")
+    overall = (
+        current.select(*ratings).unpivot([], ratings, "question_id", "raw")
+        .select("question_id", parse_number(F.col("raw")).alias("num")).where(num.isNotNull())
+        .groupBy("question_id", "num").agg(F.count("*").alias("w"))
+    )
+    scales = overall.groupBy("question_id").agg(F.min("num").alias("low"), F.max("num").alias("high")).where("low >= 0 and high = 10")
+    none = F.lit(None).cast("string")
+    cells = overall.select(none.alias("segment_question"), "question_id", none.alias("segment"), "num", "w")
+    if segments:
+        cells = cells.unionByName(segment_contributions(current, catalog, ratings, segments))
+    counts = cells.join(scales, "question_id", "left_semi").groupBy("question_id", "segment_question", "segment").agg(
+        F.sum("w").alias("n"), F.sum(F.when(num >= 9, w).otherwise(0)).alias("promoters"), F.sum(F.when(num <= 6, w).otherwise(0)).alias("detractors")
+    )
+    return counts.withColumn("nps", (F.col("promoters") - F.col("detractors")) / F.col("n") * 100)
+
+
 def rating_banner(current: DataFrame, catalog) -> DataFrame:
     """Every rating and numeric question by every segment question, in one plan."""
     segments, ratings = catalog.segments(), catalog.variables()

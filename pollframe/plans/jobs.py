@@ -223,6 +223,11 @@ def segment_rating_matrix(spark, folder):
     return crosstabs.segment_rating_matrix(s.current, s.catalog)
 
 
+def net_promoter_score(spark, folder):
+    s = _survey(spark, folder)
+    return crosstabs.net_promoter_score(s.current, s.catalog)
+
+
 def option_cooccurrence(spark, folder):
     s = _survey(spark, folder)
     return crosstabs.option_cooccurrence(s.current, s.catalog)

@@ -56,3 +56,14 @@ def test_segment_matrix_and_banners(spark, six):
     assert banner[("tools", "seg", "x", "A")] == 4 and banner[("tools", "seg", "x", "B")] == 0
     ratings = cells(X.rating_banner(current, catalog), "segment_question", "rating_question", "segment", value="mean")
     assert ratings == {("seg", "score", "A"): 4.67, ("seg", "score", "B"): 1.5}
+
+
+def test_net_promoter_score_overall_and_by_segment(spark):
+    rows = [("A; B", "10", "7"), ("A;A", "9", "1"), ("B", "6", "2"), (None, "0", "3"), ("B", "8", None), ("A", "no", "4")]
+    catalog = make_catalog({"seg": "multiple_choice", "nps": "rating", "seven": "rating"}, segments=("seg",))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in X.net_promoter_score(respondents(spark, ["seg", "nps", "seven"], rows), catalog).collect()}
+    assert got == {
+        ("nps", None, None): (5, 2, 2, 0.0),
+        ("nps", "seg", "A"): (3, 3, 0, 100.0),
+        ("nps", "seg", "B"): (3, 1, 1, 0.0),
+    }
