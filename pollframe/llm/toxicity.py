@@ -24,6 +24,8 @@ FEATURES = 1 << 20
 TRAINING_DOCUMENTS, EPOCHS = 12_000, 3
 RATE, SMOOTHING, L1, L2 = 2.0, 1.0, 4.0, 0.0
 TOXIC_FROM = 0.5
+# Bytes of text whose features are found at once; the arrays for that are many times larger.
+AT_ONCE = 1 << 20
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +42,12 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_weights(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> bytes:
     """FTRL-proximal steps, one for each text, in a fixed shuffled order."""
-    row, feature = text_features(pa.array(texts, pa.large_string()))
-    bounds, dice = np.searchsorted(row, np.arange(len(texts) + 1)), np.random.RandomState(3)
+    sizes, parts = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+    for part in portions(pa.record_batch({"text": pa.array(texts, pa.large_string())}), "text", AT_ONCE):
+        row, found = text_features(part.column("text"))
+        sizes.append(np.bincount(row, minlength=part.num_rows))
+        parts.append(found.astype(np.int32))
+    bounds, feature, dice = np.cumsum(np.concatenate(sizes)), np.concatenate(parts), np.random.RandomState(3)
     z, n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
 
     def weight(i):
@@ -85,7 +91,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, most: int = TRAININ
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = load_weights(model.value)
         for batch in batches:
-            for part in portions(batch, "text"):
+            for part in portions(batch, "text", AT_ONCE):
                 row, feature = text_features(part.column("text"))
                 total = np.bincount(row, weights[feature], part.num_rows) + weights[FEATURES]
                 score = 1 / (1 + np.exp(-total)) if model.value else np.zeros(part.num_rows)
