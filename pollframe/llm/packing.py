@@ -80,8 +80,9 @@ class WordIds:
 def token_ids(texts: pa.Array, known: WordIds) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, each text followed by the end id, and where each text begins.
 
-    The tokenizer drops white space and never joins what it separates, nor a letter with a closing
-    mark after it, so only distinct words between these need encoding.
+    The tokenizer drops white space and never joins what it separates, nor a letter or digit with a
+    closing mark after it, so only distinct words between these need encoding. Marks in a row stay
+    together, as they can be one token.
     """
     raw, bounds = text_bytes(texts)
     found = words(raw, bounds, closing=CLOSING)

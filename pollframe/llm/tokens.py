@@ -20,6 +20,7 @@ NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+_PLAIN = ALPHANUMERIC & (np.arange(256) < 0x80)
 
 _LOWER = np.arange(256)
 _LOWER[0x41:0x5B] += 0x20
@@ -84,14 +85,14 @@ def _power(name: str, factor: np.uint64, n: int) -> np.ndarray:
 def words(raw: np.ndarray, bounds: np.ndarray, member: np.ndarray = NOT_SPACE, closing: np.ndarray | None = None) -> Words:
     """All maximal runs of ``member`` bytes within each text; keys ignore the case of A-Z.
 
-    With ``closing``, a run is also cut before each first byte of that kind.
+    With ``closing``, a run is also cut before each byte of that kind that follows an ASCII letter or digit.
     """
     inside = member[raw]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
     if closing is not None:
-        cut = inside[1:] & inside[:-1] & closing[raw[1:]] & ~closing[raw[:-1]]
+        cut = inside[1:] & inside[:-1] & closing[raw[1:]] & _PLAIN[raw[:-1]]
         begins[1:] |= cut
         ends[:-1] |= cut
     filled = bounds[:-1][bounds[1:] > bounds[:-1]]

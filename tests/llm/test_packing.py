@@ -15,6 +15,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 dice = random.Random(4)
 TEXTS = [
     "It's 12 o'clock, Ünder $$$ the tree ΣΑΣ Σ don't",  "ΑΣ.Α ΑΣ:'s a.'s it.s,'re !?x.;y) (a).b x.́ é.́a 3.14,15 I'M. A.B.", None, "", " \t\n", "<|endoftext|> a<|startoftext|>b", "é ́x İI",
+    'He said "yes". "No", 5%, [1]. f() (a)). "Why?" é. é", 7". ...?! x".y',
     "你好 世界 🎉🎉", "the " * 9000, "a" * 3000, *(" ".join(dice.choice(["the", "Of,", "straße", "x9"]) for _ in range(dice.randint(1, 900))) for _ in range(150)),
 ]
 
