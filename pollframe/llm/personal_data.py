@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pollframe.llm.exact_dedup import filter_slot
 from pollframe.plans.storage import output_path, write_table
 from pollframe.sources.tables import read_table
 
@@ -27,11 +28,11 @@ SHAPES = (
     r"(?:(?<![0-9])|\G)[0-9](?:[\x20().-]{0,2}[0-9]){5,}+",
 )
 CANDIDATE = len(KINDS)
+WORD = r"[^\x20\x09-\x0D]++"
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# A pattern needs so many different seeds, and the best-supported ones are followed up; this bounds
-# what is broadcast to count how often each pattern occurs.
-LEAST_SEEDS, MOST_PATTERNS = 5, 20_000
+# A pattern needs so many different seeds.
+LEAST_SEEDS = 5
 ROUNDS, CONFIDENT = 3, 0.8
 
 
@@ -65,22 +66,34 @@ def _is_valid() -> Column:
     )
 
 
-def _discovered(texts: DataFrame, seeds: DataFrame, others: DataFrame) -> DataFrame:
+def _introductions(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Every place of a pattern: ``row``, ``i`` (number of words before it) and ``pattern``.
+
+    A Bloom filter of bounded size drops nearly all other word pairs before the shuffle, however
+    many patterns there are.
+    """
+    slots = filter_slot(patterns, F.xxhash64("pattern")).groupBy("block").agg(F.bit_or("bits").alias("wanted"))
+    word = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
+    pairs = F.zip_with(word, F.slice(word, 2, F.size(word)), lambda a, b: F.concat(a, F.lit(" "), b))
+    met = filter_slot(rows.select("row", F.posexplode(pairs).alias("i", "pattern")).where("pattern is not null"), F.xxhash64("pattern"))
+    maybe = met.join(F.broadcast(slots), "block").where(F.col("wanted").bitwiseAND(F.col("bits")) == F.col("bits"))
+    return maybe.select("row", "i", "pattern").join(patterns.select("pattern"), "pattern")
+
+
+def _discovered(rows: DataFrame, seeds: DataFrame, others: DataFrame) -> DataFrame:
     """Values among ``others`` that good patterns introduce, each with the kind of its best pattern."""
-    patterns = (
+    keep = lambda df, name: write_table(df, output_path(rows.sparkSession, "personal_data", name))
+    patterns = keep(
         seeds.where("pattern <> ''").groupBy("pattern").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", deterministic=True).alias("kind"))
-        .where(F.col("seeds") >= LEAST_SEEDS).orderBy(F.desc("seeds"), "pattern").limit(MOST_PATTERNS)
+        .where(F.col("seeds") >= LEAST_SEEDS), "patterns"
     )
-    patterns = write_table(patterns, output_path(texts.sparkSession, "personal_data", "patterns"))
-    word = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
-    pairs = F.zip_with(word, F.slice(word, 2, F.size(word)), lambda a, b: F.concat(a, F.lit(" "), b))
-    met = texts.select(F.explode(pairs).alias("pattern")).join(F.broadcast(patterns.select("pattern")), "pattern").groupBy("pattern").agg(F.count("*").alias("met"))
-    patterns = write_table(patterns.join(met, "pattern"), output_path(texts.sparkSession, "personal_data", "counted"))
+    places = keep(_introductions(rows, patterns), "places")
+    patterns = keep(patterns.join(places.groupBy("pattern").agg(F.count("*").alias("met")), "pattern"), "counted")
     edges = (
         seeds.select("pattern", "value", F.lit(1.0).alias("seed")).unionByName(others.select("pattern", "value", F.lit(0.0).alias("seed")))
-        .join(F.broadcast(patterns), "pattern").groupBy("pattern", "value", "kind", "met").agg(F.count("*").alias("n"), F.max("seed").alias("seed"))
+        .groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed"))
     )
-    edges = write_table(edges, output_path(texts.sparkSession, "personal_data", "graph"))
+    edges = keep(keep(edges, "values").join(patterns.drop("seeds"), "pattern"), "graph")
     scored = edges.withColumn("good", F.col("seed"))
     for _ in range(ROUNDS):
         trust = scored.groupBy("pattern").agg(F.least(F.lit(1.0), F.sum(F.col("n") * F.col("good")) / F.max("met")).alias("trust"))
@@ -105,7 +118,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # What follows the last match comes without a value.
     found = F.filter(F.concat(*(_matches(F.col("text"), k) for k in range(len(SHAPES)))), lambda x: x["value"].isNotNull())
-    rows = keep(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("found")), "matches")
+    rows = keep(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", found.alias("found")), "matches")
     before = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     matches = (
         rows.select("row", F.posexplode("found").alias("i", "x")).select("row", "i", "x.*").withColumn("end", F.sum(F.col("gap") + F.length("value")).over(before))
@@ -120,7 +133,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     taken = base.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("taken"))
     free = numbers.join(taken, "row", "left").where(~F.coalesce(F.exists("taken", lambda x: (x["start"] < F.col("end")) & (F.col("start") < x["end"])), F.lit(False)))
     free = keep(free.drop("taken", "kind"), "candidates")
-    added = free.join(_discovered(texts, base, free), "value").select("row", F.col("as").alias("kind"), "start", "end", F.lit(False).alias("is_base"))
+    added = free.join(_discovered(rows, base, free), "value").select("row", F.col("as").alias("kind"), "start", "end", F.lit(False).alias("is_base"))
     every = base.select("row", "kind", "start", "end", F.lit(True).alias("is_base")).unionByName(added)
     spans = lambda own: F.array_sort(F.collect_list(F.when(F.col("is_base") == own, F.struct("kind", "start", "end"))))
     grouped = every.groupBy("row").agg(spans(True).alias("base"), spans(False).alias("added"))

@@ -51,6 +51,14 @@ def test_patterns_find_what_rules_miss(spark):
     assert cut == {20: [("phone", "555 01 99")], 22: [("phone", "555 01 99")]}
 
 
+def test_rare_patterns_count_beside_many_frequent_ones(spark):
+    """Made-up numbers: 20,100 contexts introduce six phone numbers each, and one more introduces five and a local one."""
+    texts = [" ".join(f"w{k} is: +1 555 {k:05d}{n}" for k in range(a, a + 100)) for a in range(0, 20_100, 100) for n in range(6)]
+    texts += [f"zz ring: +1 777 00000{n}" for n in range(5)] + ["zz ring: 555 01 99"]
+    rows = personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("size(added) > 0").collect()
+    assert [(r.doc_id, [tuple(x) for x in r.added]) for r in rows] == [(len(texts) - 1, [(KINDS.index("phone"), 9, 18)])]
+
+
 def test_long_runs_cost_no_more_than_their_length(spark):
     texts = ["a" * 500_000, "1" * 500_000, "1." * 200_000, "1 " * 200_000, "+1" * 50_000]
     assert personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 5
