@@ -3,8 +3,9 @@
 Rules find e-mail and IP addresses, card numbers and international phone numbers. These seeds
 induce lexical patterns, the two words before an identifier. Patterns and the values that follow
 them form a graph: a pattern is as good as the values it introduces, out of everything it
-introduces anywhere, and a value is as good as its patterns. After a few rounds, numbers that no
-rule accepts but good patterns introduce are identifiers too.
+introduces anywhere, and a value is as good as its patterns. After a few rounds, values that no
+rule accepts but good patterns introduce are identifiers too: numbers, and any other words that
+are rarely met elsewhere.
 """
 
 from __future__ import annotations
@@ -29,6 +30,17 @@ SHAPES = (
 )
 CANDIDATE = len(KINDS)
 WORD = r"[^\x20\x09-\x0D]++"
+SPACE = r"[\x20\x09-\x0D]"
+# What a pattern introduces: an address in words (name at host dot org), groups of which most hold
+# digits (GB82 WEST 1234), or else one word; without marks around it.
+CORE = r"[\p{L}\p{N}](?:[^\x20\x09-\x0D]*[\p{L}\p{N}])?"
+GROUP = rf"(?=[^\x20\x09-\x0D]*[0-9]){CORE}"
+INTRODUCED = (
+    rf"^({SPACE}*+[^\x20\x09-\x0D\p{{L}}\p{{N}}+]*+)(\+?(?:{CORE}(?:{SPACE}+[\[(]?(?i:at|dot)[\])]?{SPACE}+{CORE})++"
+    rf"|(?:[A-Z]{{1,3}}{SPACE}+)?{GROUP}(?:{SPACE}+(?:{GROUP}|[A-Z]{{2,}}(?={SPACE}+[^\x20\x09-\x0D]*[0-9])))*+|{CORE}))"
+)
+# So many words after a pattern are looked at; an account number in groups of four has nine.
+REACH = 20
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # A pattern needs so many different seeds.
@@ -66,41 +78,85 @@ def _is_valid() -> Column:
     )
 
 
-def _introductions(rows: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Every place of a pattern: ``row``, ``i`` (number of words before it) and ``pattern``.
+def _among(df: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``name`` is in ``wanted``, and a few others.
 
-    A Bloom filter of bounded size drops nearly all other word pairs before the shuffle, however
-    many patterns there are.
+    A Bloom filter of bounded size drops nearly all other rows before a shuffle, however many
+    values are wanted.
     """
-    slots = filter_slot(patterns, F.xxhash64("pattern")).groupBy("block").agg(F.bit_or("bits").alias("wanted"))
+    slots = filter_slot(wanted, F.xxhash64(name)).groupBy("block").agg(F.bit_or("bits").alias("wanted"))
+    tested = filter_slot(df, F.xxhash64(name)).join(F.broadcast(slots), "block")
+    return tested.where(F.col("wanted").bitwiseAND(F.col("bits")) == F.col("bits")).select(*df.columns)
+
+
+def _places(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Every place of a pattern: ``row``, ``i`` (number of words before it) and ``pattern``."""
     word = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     pairs = F.zip_with(word, F.slice(word, 2, F.size(word)), lambda a, b: F.concat(a, F.lit(" "), b))
-    met = filter_slot(rows.select("row", F.posexplode(pairs).alias("i", "pattern")).where("pattern is not null"), F.xxhash64("pattern"))
-    maybe = met.join(F.broadcast(slots), "block").where(F.col("wanted").bitwiseAND(F.col("bits")) == F.col("bits"))
-    return maybe.select("row", "i", "pattern").join(patterns.select("pattern"), "pattern")
+    met = rows.select("row", F.posexplode(pairs).alias("i", "pattern")).where("pattern is not null")
+    return _among(met, patterns, "pattern").join(patterns.select("pattern"), "pattern").select("row", "i", "pattern")
+
+
+def _introduced(rows: DataFrame, places: DataFrame, matches: DataFrame) -> DataFrame:
+    """The words that follow patterns, except where a rule or a number has matched."""
+    at = places.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("i", "pattern"))).alias("at"))
+    piece = F.regexp_extract_all("text", F.lit(f"{SPACE}*+{WORD}"), F.lit(0))
+    pieces = rows.select("row", "text").join(at, "row").select("row", "at", piece.alias("piece"))
+
+    def follow(x, k):
+        last = F.coalesce(F.get("at", k - 1)["i"] + 2, F.lit(0))
+        gap = F.length(F.array_join(F.slice("piece", last + 1, x["i"] + 2 - last), ""))
+        return F.struct(x["i"].alias("i"), x["pattern"].alias("pattern"), gap.alias("gap"), F.array_join(F.slice("piece", x["i"] + 3, F.lit(REACH)), "").alias("after"))
+
+    before = Window.partitionBy("row").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        pieces.select("row", F.inline(F.transform("at", follow)))
+        .select("row", "i", "pattern", "gap", F.regexp_extract("after", INTRODUCED, 1).alias("lead"), F.regexp_extract("after", INTRODUCED, 2).alias("value"))
+        .withColumn("start", F.sum("gap").over(before) + F.length("lead")).withColumn("end", F.col("start") + F.length("value")).where("value <> ''")
+    )
+    taken = matches.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("taken"))
+    apart = lambda x: (x["end"] <= F.col("start")) | (F.col("end") <= x["start"])
+    beyond = lambda x: (x["kind"] == CANDIDATE) & ((F.col("start") < x["start"]) | (x["end"] < F.col("end")))
+    free = F.coalesce(F.forall("taken", lambda x: apart(x) | beyond(x)), F.lit(True))
+    return found.join(taken, "row", "left").where(free).select("row", "start", "end", "value", "pattern")
 
 
-def _discovered(rows: DataFrame, seeds: DataFrame, others: DataFrame) -> DataFrame:
-    """Values among ``others`` that good patterns introduce, each with the kind of its best pattern."""
+def _shares(rows: DataFrame, introduced: DataFrame) -> DataFrame:
+    """How much of a value's occurrences patterns introduce, judged by its rarest word."""
+    cores = lambda text: F.explode(F.regexp_extract_all(F.lower(text), F.lit(CORE), F.lit(0))).alias("word")
+    values = introduced.groupBy("value").agg(F.count("*").alias("n"))
+    parts = values.select("value", "n", cores("value"))
+    met = _among(rows.select(cores("text")), parts.select("word"), "word").groupBy("word").agg(F.count("*").alias("met"))
+    return parts.join(met, "word").groupBy("value").agg(F.least(F.lit(1.0), F.max(F.col("n") / F.col("met"))).alias("share"))
+
+
+def _discovered(rows: DataFrame, matches: DataFrame, seeds: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Places of values that good patterns introduce, each with the kind of the value's best pattern."""
     keep = lambda df, name: write_table(df, output_path(rows.sparkSession, "personal_data", name))
     patterns = keep(
         seeds.where("pattern <> ''").groupBy("pattern").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", deterministic=True).alias("kind"))
         .where(F.col("seeds") >= LEAST_SEEDS), "patterns"
     )
-    places = keep(_introductions(rows, patterns), "places")
+    places = keep(_places(rows, patterns), "places")
     patterns = keep(patterns.join(places.groupBy("pattern").agg(F.count("*").alias("met")), "pattern"), "counted")
-    edges = (
-        seeds.select("pattern", "value", F.lit(1.0).alias("seed")).unionByName(others.select("pattern", "value", F.lit(0.0).alias("seed")))
-        .groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed"))
-    )
-    edges = keep(keep(edges, "values").join(patterns.drop("seeds"), "pattern"), "graph")
+    words = keep(_introduced(rows, places, matches), "introduced")
+    shares = keep(_shares(rows, words), "shares")
+    edge = lambda df, seed, number: df.select("pattern", "value", F.lit(seed).alias("seed"), F.lit(number).alias("number"))
+    edges = edge(seeds, 1.0, True).unionByName(edge(numbers, 0.0, True)).unionByName(edge(words, 0.0, False))
+    edges = keep(edges.groupBy("pattern", "value", "number").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "values")
+    edges = edges.join(patterns.drop("seeds"), "pattern").join(shares, "value", "left")
+    edges = keep(edges.withColumn("share", F.when(F.col("number"), 1.0).otherwise(F.col("share"))), "graph")
     scored = edges.withColumn("good", F.col("seed"))
+    # A number may well be an identifier; other words speak for their patterns only once they are surely one.
+    counted = F.when(F.col("number") | (F.col("good") >= CONFIDENT), F.col("good")).otherwise(0.0)
     for _ in range(ROUNDS):
-        trust = scored.groupBy("pattern").agg(F.least(F.lit(1.0), F.sum(F.col("n") * F.col("good")) / F.max("met")).alias("trust"))
+        trust = scored.groupBy("pattern").agg(F.least(F.lit(1.0), F.sum(F.col("n") * counted) / F.max("met")).alias("trust"))
         judged = edges.join(trust, "pattern")
-        values = judged.groupBy("value").agg(F.greatest(F.max("seed"), F.max("trust")).alias("good"), F.max_by("kind", "trust").alias("as"))
-        scored = edges.join(values, "value")
-    return scored.where((F.col("seed") == 0) & (F.col("good") >= CONFIDENT)).select("value", "as").distinct()
+        values = judged.groupBy("value", "number").agg(F.greatest(F.max("seed"), F.max(F.col("trust") * F.col("share"))).alias("good"), F.max_by("kind", "trust").alias("as"))
+        scored = edges.join(values, ["value", "number"])
+    good = keep(scored.where((F.col("seed") == 0) & (F.col("good") >= CONFIDENT)).select("value", "number", "as").distinct(), "discovered")
+    every = numbers.withColumn("number", F.lit(True)).unionByName(words.withColumn("number", F.lit(False)))
+    return every.join(good, ["value", "number"]).select("row", F.col("as").alias("kind"), "start", "end")
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -133,7 +189,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     taken = base.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("taken"))
     free = numbers.join(taken, "row", "left").where(~F.coalesce(F.exists("taken", lambda x: (x["start"] < F.col("end")) & (F.col("start") < x["end"])), F.lit(False)))
     free = keep(free.drop("taken", "kind"), "candidates")
-    added = free.join(_discovered(rows, base, free), "value").select("row", F.col("as").alias("kind"), "start", "end", F.lit(False).alias("is_base"))
+    added = _discovered(rows, matches, base, free).withColumn("is_base", F.lit(False))
     every = base.select("row", "kind", "start", "end", F.lit(True).alias("is_base")).unionByName(added)
     spans = lambda own: F.array_sort(F.collect_list(F.when(F.col("is_base") == own, F.struct("kind", "start", "end"))))
     grouped = every.groupBy("row").agg(spans(True).alias("base"), spans(False).alias("added"))

@@ -51,6 +51,15 @@ def test_patterns_find_what_rules_miss(spark):
     assert cut == {20: [("phone", "555 01 99")], 22: [("phone", "555 01 99")]}
 
 
+def test_patterns_find_identifiers_in_words(spark):
+    """Made-up addresses and account numbers."""
+    texts = [f"write to me: user{k}@mail.example now. Account no: +1 555 01{k:02d}00 now and then" for k in range(20)]
+    texts += ["é  please write\n to me:  (kim at host dot example) today", "account no: GB00 TEST 1234 5678 today", "Account no: X12AB34C.", "write to me: now", "to me: then"]
+    rows = {r.doc_id: r for r in personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    cut = {k: [(KINDS[x.kind], texts[k][x.start : x.end]) for x in r.added] for k, r in rows.items() if r.added}
+    assert cut == {20: [("email", "kim at host dot example")], 21: [("phone", "GB00 TEST 1234 5678")], 22: [("phone", "X12AB34C")]}
+
+
 def test_rare_patterns_count_beside_many_frequent_ones(spark):
     """Made-up numbers: 20,100 contexts introduce six phone numbers each, and one more introduces five and a local one."""
     texts = [" ".join(f"w{k} is: +1 555 {k:05d}{n}" for k in range(a, a + 100)) for a in range(0, 20_100, 100) for n in range(6)]
