@@ -1,8 +1,9 @@
 """Exact duplicates of texts, with a Bloom filter in front of the shuffle.
 
 Every text is read once, for its digest. The first pass over the digests builds a filter of the
-hashes that may occur more than once; in the second pass only the digests that it lets through
-are shuffled to be grouped, and all others are known to be unique.
+hashes that may occur more than once, for which it shuffles a short hash of each distinct text;
+in the second pass only the digests that it lets through are shuffled to be grouped, and all
+others are known to be unique.
 """
 
 from __future__ import annotations
