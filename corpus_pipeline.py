@@ -7,6 +7,7 @@ columns; the last returns the place of every piece of a document in the training
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,31 +21,46 @@ from pollframe.plans.storage import output_path, write_table
 from pollframe.sources.tables import read_table
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict isn't to go; only the ids that go are matched with texts."""
-    return docs.join(verdicts.where("goes").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+# Keys of rows without an id of their own lie above all ids.
+ABOVE_IDS = 1 << 62
+
+
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents whose verdict isn't to go; only the keys that go are matched with texts.
+
+    ``judge`` gets a ``doc_id`` that is unique: a row that has no id, or repeats one, is judged by a
+    number of its own.
+    """
+    keep = lambda df, name: write_table(df, output_path(docs.sparkSession, "corpus", name))
+    rows = keep(docs.select(F.struct(*docs.columns).alias("doc"), (F.monotonically_increasing_id() + ABOVE_IDS).alias("row")), "rows")
+    ids = rows.select(F.col("doc.doc_id").alias("id"), "row")
+    repeated = keep(ids.where("id is not null").groupBy("id").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
+    own = F.col("doc.doc_id").isNotNull() & F.coalesce(F.col("row") == F.col("first"), F.lit(True))
+    keyed = rows.join(repeated, F.col("doc.doc_id") == F.col("id"), "left").select("doc", F.when(own, F.col("doc.doc_id")).otherwise(F.col("row")).alias("key"))
+    gone = judge(keyed.select(F.col("key").alias("doc_id"), "doc.text")).where("goes").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(gone, "key", "left_anti").select("doc.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects."""
-    scores = quality_scores(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.select("doc_id", (F.col("predicted") == 0).alias("goes")))
+    labels = read_table(spark, sf_dir, "labels")
+    return _without(docs, lambda texts: quality_scores(texts, labels).select("doc_id", (F.col("predicted") == 0).alias("goes")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with the same text."""
-    return _without(docs, exact_duplicates(docs).select("doc_id", (~F.col("kept")).alias("goes")))
+    return _without(docs, lambda texts: exact_duplicates(texts).select("doc_id", (~F.col("kept")).alias("goes")))
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).select("doc_id", (~F.col("kept")).alias("goes")))
+    return _without(docs, lambda texts: near_duplicates(texts).select("doc_id", (~F.col("kept")).alias("goes")))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark text to a twentieth or more."""
-    found = benchmark_spans(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.select("doc_id", is_contaminated().alias("goes")))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda texts: benchmark_spans(texts, benchmark).select("doc_id", is_contaminated().alias("goes")))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

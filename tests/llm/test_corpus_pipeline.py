@@ -19,6 +19,17 @@ def test_each_stage_keeps_documents_and_drops_its_own(spark, data_dir):
         assert len(gone) < 0.35 * docs.count()
 
 
+def test_rows_without_an_id_of_their_own_are_judged(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    item = spark.read.parquet(os.path.join(folder, "benchmark.parquet")).first().text
+    text = " ".join(f"word{k}" for k in range(300))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "another text"), (2, item), (None, item), (None, text)], "doc_id long, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    left = lambda name: sorted((r.doc_id or 0, r.text) for r in stages[name](spark, docs, folder).collect())
+    assert left("exact dedup") == left("near dedup") == sorted([(1, text), (2, "another text"), (2, item)])
+    assert left("benchmark decontamination") == [(0, text), (1, text), (1, text), (2, "another text")]
+
+
 def test_whole_run(spark, data_dir):
     rows = corpus_pipeline.run(spark, os.path.join(data_dir, "odd")).collect()
     assert len({r.doc_id for r in rows}) > 500 and max(r.offset + r.length for r in rows) <= 4096
