@@ -12,14 +12,14 @@ taken as it is and the other 46 bits are two words of the code, one of which has
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollframe.llm.clusters import connected
@@ -33,6 +33,10 @@ SHINGLE, RADIUS, SEED = 4, 4, 42
 GENERATOR = 0b110001110101
 BLOCK = 9
 PAIRS = [*combinations(range(4), 2), *combinations(range(4, 7), 2)]
+# Two pairs that have no block in common join most of every group, and leave little to the others.
+ROUNDS = [[(0, 1)], [(2, 3)], [p for p in PAIRS if p not in ((0, 1), (2, 3))]]
+# So many fingerprints get their keys, about a hundred each, in one task.
+A_TASK = 20_000
 # All ways to change up to half of RADIUS bits of a fingerprint.
 HALFWAY = [0, *(1 << a for a in range(64)), *(1 << a | 1 << b for a, b in combinations(range(64), 2))]
 _HASHED_AT_ONCE = 1 << 16
@@ -94,11 +98,11 @@ def near_codewords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (words[row] ^ errors[syndrome[row], ragged(np.zeros(len(n), np.int64), n)]) >> 11, n
 
 
-def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of unsigned fingerprints, with their positions; any two within 4 bits share a key."""
+def bucket_keys(prints: np.ndarray, pairs: list[tuple[int, int]] = PAIRS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of unsigned fingerprints, with their positions; any two within 4 bits share a key of some pair."""
     blocks = [(prints >> np.uint64(BLOCK * k)).astype(np.int64) & 0x1FF for k in range(7)]
     rows, keys = [], []
-    for number, (i, j) in enumerate(PAIRS):
+    for i, j in pairs:
         others = (prints >> np.uint64(63)).astype(np.int64)
         for k in range(7):
             if k not in (i, j):
@@ -107,54 +111,74 @@ def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             near, n = near_codewords(word)
             row = np.repeat(np.arange(len(prints)), n)
             rows.append(row)
-            keys.append((((number * 2 + half) << BLOCK | blocks[i][row]) << BLOCK | blocks[j][row]) << 12 | near)
+            keys.append((((PAIRS.index((i, j)) * 2 + half) << BLOCK | blocks[i][row]) << BLOCK | blocks[j][row]) << 12 | near)
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        column = batch.column("print")
-        row, key = bucket_keys(column.to_numpy(zero_copy_only=False).view(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(key), column.take(pa.array(row))], names=["bucket", "print"])
+def _buckets(pairs: list[tuple[int, int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, key = bucket_keys(batch.column("print").to_numpy().view(np.uint64), pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(key), *(c.take(pa.array(row)) for c in batch.columns)], names=["bucket", *batch.schema.names])
+
+    return run
+
+
+def _near(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= RADIUS
+
+
+def _halfway(prints: DataFrame) -> DataFrame:
+    """Link fingerprints through those that lie halfway between them, without comparing any two."""
+    changes = F.array(*[F.lit(m if m < 1 << 63 else m - (1 << 64)) for m in HALFWAY])
+    middles = prints.select("print", F.explode(changes).alias("change")).select("print", F.col("print").bitwiseXOR(F.col("change")).alias("middle"))
+    star = middles.groupBy("middle").agg(F.min("print").alias("a"), F.max("print").alias("last")).where("a < last").drop("last")
+    return middles.join(star, "middle").where("a <> print").select("a", F.col("print").alias("b"))
 
 
 def linked_fingerprints(prints: DataFrame, crowd: int = len(HALFWAY)) -> DataFrame:
     """Connect distinct long fingerprints ``print`` that differ in at most 4 bits: returns ``id`` and ``root`` for those with links.
 
-    All members of a bucket are first compared with one of them. Of those that this leaves apart from
-    it, each is compared with the bucket's members of other groups. Where more than ``crowd`` are left
-    apart, comparing would grow with the square of the bucket; its members then list all
-    fingerprints halfway to a possible partner, and those that list the same one are linked.
+    In each bucket, one member of the group that is largest so far leads. Members of other groups are
+    first compared with it. Those that this leaves apart are strays, which are compared with the
+    bucket's members of other groups. With more than ``crowd`` strays, that would grow with the square
+    of the bucket; its members are then linked through the fingerprints halfway between them.
     """
     keep = lambda df, name: write_table(df, output_path(prints.sparkSession, "simhash", name))
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= RADIUS
-    buckets = prints.mapInArrow(_buckets, "bucket bigint, print bigint")
-    several = buckets.groupBy("bucket").agg(F.min("print").alias("lead"), F.max("print").alias("last")).where("lead < last").drop("last")
-    several = keep(several, "several")
-    # Most buckets hold one fingerprint. A Bloom filter of the others spares those another shuffle.
-    full = filter_slot(several, F.xxhash64("bucket")).groupBy("block").agg(F.bit_or("bits").alias("full"))
-    likely = filter_slot(buckets, F.xxhash64("bucket")).join(F.broadcast(full), "block").where(F.col("full").bitwiseAND(F.col("bits")) == F.col("bits"))
-    shared = keep(likely.select("bucket", "print").join(several, "bucket"), "shared")
-    links = keep(shared.where((F.col("lead") != F.col("print")) & near("lead", "print")).select(F.col("lead").alias("a"), F.col("print").alias("b")).distinct(), "near_lead")
-    roots = connected(links)
-    root = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
-    placed = shared.join(root("print"), "print", "left").join(root("lead"), "lead", "left").select(
-        "bucket", "print", F.coalesce("print_root", "print").alias("root"), F.coalesce("lead_root", "lead").alias("home")
-    )
-    placed = keep(placed, "placed")
-    apart = placed.groupBy("bucket").agg(F.count_if(F.col("root") != F.col("home")).alias("apart")).where("apart > 0")
-    still_open = keep(placed.join(apart, "bucket"), "open")
-    few = still_open.where(F.col("apart") <= crowd)
-    strays = few.where("root <> home").select("bucket", F.col("print").alias("a"), F.col("root").alias("a_root"))
-    members = few.select("bucket", F.col("print").alias("b"), F.col("root").alias("b_root"))
-    across = strays.join(members, (strays["bucket"] == members["bucket"]) & (F.col("a_root") != F.col("b_root")) & near("a", "b"))
-    crowded = still_open.where(F.col("apart") > crowd).select("print").distinct()
-    halfway = crowded.select("print", F.explode(F.array(*[F.lit(m if m < 1 << 63 else m - (1 << 64)) for m in HALFWAY])).alias("change"))
-    halfway = halfway.select("print", F.col("print").bitwiseXOR(F.col("change")).alias("middle"))
-    star = halfway.groupBy("middle").agg(F.min("print").alias("a"), F.max("print").alias("last")).where("a < last").select("middle", "a")
-    met = halfway.join(star, "middle").where("a <> print").select("a", F.col("print").alias("b"))
-    more = keep(across.select("a", "b").unionByName(met).distinct(), "across")
-    return roots if more.isEmpty() else connected(links.unionByName(more))
+    tasks = max(1, prints.count() // A_TASK)
+    links, roots = prints.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0), None
+    for pairs in ROUNDS:
+        if roots is None:
+            known = prints.select("print", F.col("print").alias("root"), F.lit(1).cast("long").alias("size"))
+        else:
+            sizes = keep(roots.groupBy("root").agg(F.count("*").alias("size")), "sizes")
+            placed = keep(prints.join(roots.withColumnRenamed("id", "print"), "print", "left").withColumn("root", F.coalesce("root", "print")), "placed")
+            known = join_groups(placed, sizes, "root").select("print", "root", F.coalesce("size", F.lit(1)).alias("size"))
+        buckets = keep(known.repartition(tasks, "print"), "known").mapInArrow(_buckets(pairs), "bucket bigint, print bigint, root bigint, size bigint")
+        lead = F.max(F.struct("size", "root", "print")).alias("lead")
+        mixed = buckets.groupBy("bucket").agg(lead, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        mixed = keep(mixed.select("bucket", F.col("lead.print").alias("lead"), F.col("lead.root").alias("home")), "mixed")
+        # Few buckets hold several groups. A Bloom filter of these spares the others another shuffle.
+        slots = filter_slot(mixed, F.xxhash64("bucket")).groupBy("block").agg(F.bit_or("bits").alias("full"))
+        likely = filter_slot(buckets, F.xxhash64("bucket")).join(F.broadcast(slots), "block").where(F.col("full").bitwiseAND(F.col("bits")) == F.col("bits"))
+        likely = likely.select("bucket", "print", "root")
+        others = keep(likely.alias("l").join(mixed.alias("m"), (F.col("l.bucket") == F.col("m.bucket")) & (F.col("root") != F.col("home"))).select("l.*", "lead"), "others")
+        links = keep(links.unionByName(others.where(_near("lead", "print")).select(F.col("lead").alias("a"), F.col("print").alias("b"))).distinct(), "near_lead")
+        roots = connected(links)
+        root_of = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
+        apart = others.join(root_of("print"), "print", "left").join(root_of("lead"), "lead", "left")
+        apart = keep(apart.where(F.coalesce("print_root", "print") != F.coalesce("lead_root", "lead")).select("bucket", F.col("print").alias("a"), F.coalesce("print_root", "print").alias("a_root")), "apart")
+        if apart.isEmpty():
+            continue
+        crowded = keep(apart.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("bucket"), "crowded")
+        strays = apart.join(crowded, "bucket", "left_anti")
+        members = likely.join(root_of("print"), "print", "left").select("bucket", F.col("print").alias("b"), F.coalesce("print_root", "print").alias("b_root"))
+        across = strays.alias("s").join(members.alias("m"), (F.col("s.bucket") == F.col("m.bucket")) & (F.col("a_root") != F.col("b_root")) & _near("a", "b"))
+        across = keep(across.select("a", "b").unionByName(_halfway(likely.join(crowded, "bucket", "left_semi").select("print").distinct())).distinct(), "across")
+        if not across.isEmpty():
+            links = links.unionByName(across)
+            roots = connected(links)
+    return roots
 
 
 def fingerprint_groups(documents: DataFrame) -> DataFrame:
