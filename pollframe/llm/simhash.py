@@ -136,6 +136,10 @@ def _halfway(prints: DataFrame) -> DataFrame:
     return middles.join(star, "middle").where("a <> print").select("a", F.col("print").alias("b"))
 
 
+def _stars(roots: DataFrame) -> DataFrame:
+    return roots.select(F.col("root").alias("a"), F.col("id").alias("b"))
+
+
 def linked_fingerprints(prints: DataFrame, crowd: int = len(HALFWAY)) -> DataFrame:
     """Connect distinct long fingerprints ``print`` that differ in at most 4 bits: returns ``id`` and ``root`` for those with links.
 
@@ -146,7 +150,7 @@ def linked_fingerprints(prints: DataFrame, crowd: int = len(HALFWAY)) -> DataFra
     """
     keep = lambda df, name: write_table(df, output_path(prints.sparkSession, "simhash", name))
     tasks = max(1, prints.count() // A_TASK)
-    links, roots = prints.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0), None
+    roots = None
     for pairs in ROUNDS:
         if roots is None:
             known = prints.select("print", F.col("print").alias("root"), F.lit(1).cast("long").alias("size"))
@@ -162,9 +166,10 @@ def linked_fingerprints(prints: DataFrame, crowd: int = len(HALFWAY)) -> DataFra
         slots = filter_slot(mixed, F.xxhash64("bucket")).groupBy("block").agg(F.bit_or("bits").alias("full"))
         likely = filter_slot(buckets, F.xxhash64("bucket")).join(F.broadcast(slots), "block").where(F.col("full").bitwiseAND(F.col("bits")) == F.col("bits"))
         likely = likely.select("bucket", "print", "root")
-        others = keep(likely.alias("l").join(mixed.alias("m"), (F.col("l.bucket") == F.col("m.bucket")) & (F.col("root") != F.col("home"))).select("l.*", "lead"), "others")
-        links = keep(links.unionByName(others.where(_near("lead", "print")).select(F.col("lead").alias("a"), F.col("print").alias("b"))).distinct(), "near_lead")
-        roots = connected(links)
+        others = keep(likely.alias("l").join(mixed.alias("m"), (F.col("l.bucket") == F.col("m.bucket")) & (F.col("root") != F.col("home"))).select("l.*", "lead", "home"), "others")
+        # Groups are linked by their roots, so that many similar members make one link.
+        links = others.where(_near("lead", "print")).select(F.col("home").alias("a"), F.col("root").alias("b")).distinct()
+        roots = connected(links if roots is None else links.unionByName(_stars(roots)))
         root_of = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
         apart = others.join(root_of("print"), "print", "left").join(root_of("lead"), "lead", "left")
         apart = keep(apart.where(F.coalesce("print_root", "print") != F.coalesce("lead_root", "lead")).select("bucket", F.col("print").alias("a"), F.coalesce("print_root", "print").alias("a_root")), "apart")
@@ -174,10 +179,10 @@ def linked_fingerprints(prints: DataFrame, crowd: int = len(HALFWAY)) -> DataFra
         strays = apart.join(crowded, "bucket", "left_anti")
         members = likely.join(root_of("print"), "print", "left").select("bucket", F.col("print").alias("b"), F.coalesce("print_root", "print").alias("b_root"))
         across = strays.alias("s").join(members.alias("m"), (F.col("s.bucket") == F.col("m.bucket")) & (F.col("a_root") != F.col("b_root")) & _near("a", "b"))
-        across = keep(across.select("a", "b").unionByName(_halfway(likely.join(crowded, "bucket", "left_semi").select("print").distinct())).distinct(), "across")
+        across = across.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+        across = keep(across.unionByName(_halfway(likely.join(crowded, "bucket", "left_semi").select("print").distinct())).distinct(), "across")
         if not across.isEmpty():
-            links = links.unionByName(across)
-            roots = connected(links)
+            roots = connected(across.unionByName(_stars(roots)))
     return roots
 
 
