@@ -1,19 +1,20 @@
 """Pairwise Pearson and Spearman correlations, and driver rankings against an outcome.
 
 Each respondent's non-NULL numbers are paired within the row (only pairs a <= b, or only pairs
-with the outcome), and the pairs are counted per distinct (x, y): the joint histogram. Short scales
-shrink to a few cells per pair; all statistics then run on the histogram. Spearman ranks are
-midranks within each pair's complete rows, from running sums over the pair's sorted x and y
-values, followed by a weighted Pearson of the ranks.
+with an outcome). Pearson's moments are taken of these pairs as they are. For Spearman's, pairs are
+counted per distinct (x, y), the joint histogram, which for short scales has a few cells; ranks are
+midranks within each pair's complete rows, followed by a weighted Pearson of the ranks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollframe.functions import parse_number, round_half_even
+from pollframe.operators.ranking import running_weights
 from pollframe.operators.summaries import rating_summary
+from pollframe.plans.storage import output_path, write_table
 
 PAIR_KEYS = ["question_a", "question_b"]
 
@@ -24,112 +25,77 @@ def _numbers(current: DataFrame, variables: list[str]) -> F.Column:
     return F.filter(items, lambda e: e["v"].isNotNull())
 
 
-def joint_histogram(current: DataFrame, variables: list[str], anchor: str | None = None) -> DataFrame:
-    """(question_a, question_b, x, y, w): respondents per distinct pair of numbers.
+def answer_pairs(current: DataFrame, variables: list[str], anchors: list[str] | None = None) -> DataFrame:
+    """(_qa, _qb, x, y): each respondent's numbers paired within the row, for question indexes _qa <= _qb.
 
-    Without ``anchor`` every pair a <= b (diagonal included) is generated inside the row;
-    with it, only pairs (anchor, other). Questions travel as small integers through the
-    aggregation and get their ids back on the (small) result.
+    With ``anchors``, only pairs of two questions of which one is an anchor.
     """
-    if anchor is None:
-        nums = current.select(_numbers(current, variables).alias("_v"))
-        pairs = nums.select(
-            F.explode(
-                F.flatten(
-                    F.transform(
-                        "_v",
-                        lambda a, i: F.transform(
-                            F.slice("_v", i + 1, F.size("_v") - i), lambda b: F.struct(a.alias("a"), b.alias("b"))
-                        ),
-                    )
-                )
-            ).alias("_p")
-        )
-    else:
-        others = [v for v in variables if v != anchor]
-        index = variables.index(anchor)
-        nums = current.select(
-            parse_number(F.col(anchor)).alias("_x"),
-            F.filter(
-                F.array(*[F.struct(F.lit(variables.index(q)).alias("q"), parse_number(F.col(q)).alias("v")) for q in others]),
-                lambda e: e["v"].isNotNull(),
-            ).alias("_v"),
-        ).where(F.col("_x").isNotNull())
-        pairs = nums.select(
-            F.explode(
-                F.transform("_v", lambda b: F.struct(F.struct(F.lit(index).alias("q"), F.col("_x").alias("v")).alias("a"), b.alias("b")))
-            ).alias("_p")
-        )
-    counted = pairs.groupBy(
-        F.col("_p.a.q").alias("_qa"),
-        F.col("_p.b.q").alias("_qb"),
-        F.col("_p.a.v").alias("x"),
-        F.col("_p.b.v").alias("y"),
-    ).agg(F.count(F.lit(1)).alias("w"))
-    ids = F.array(*[F.lit(q) for q in variables])
-    return counted.select(
-        F.element_at(ids, F.col("_qa") + 1).alias("question_a"),
-        F.element_at(ids, F.col("_qb") + 1).alias("question_b"),
-        "x", "y", "w",
+    later = lambda a, i: F.slice("_v", i + 1, F.size("_v") - i)
+    if anchors is not None:
+        index = [variables.index(q) for q in anchors]
+        later = lambda a, i: F.filter(F.slice("_v", i + 2, F.size("_v")), lambda b: a["q"].isin(index) | b["q"].isin(index))
+    pairs = F.transform("_v", lambda a, i: F.transform(later(a, i), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    return current.select(_numbers(current, variables).alias("_v")).select(F.explode(F.flatten(pairs)).alias("_p")).select(
+        F.col("_p.a.q").alias("_qa"), F.col("_p.b.q").alias("_qb"), F.col("_p.a.v").alias("x"), F.col("_p.b.v").alias("y")
     )
 
 
-def pearson_from_histogram(hist: DataFrame) -> DataFrame:
-    """(question_a, question_b, n, r) unrounded; moments are taken around the pair means.
+def _named(pairs: DataFrame, variables: list[str]) -> DataFrame:
+    """Questions travel as small integers through the aggregation and get their ids back after it."""
+    name = lambda index: F.element_at(F.array(*[F.lit(q) for q in variables]), F.col(index) + 1)
+    return pairs.select(name("_qa").alias("question_a"), name("_qb").alias("question_b"), *pairs.columns[2:])
 
-    Means come from window sums over the pair, so the moments need no join and no second shuffle.
-    """
-    pair = Window.partitionBy(*PAIR_KEYS)
-    means = hist.select(
-        "*",
-        F.sum("w").over(pair).alias("n"),
-        (F.sum(F.col("x") * F.col("w")).over(pair) / F.sum("w").over(pair)).alias("_mx"),
-        (F.sum(F.col("y") * F.col("w")).over(pair) / F.sum("w").over(pair)).alias("_my"),
-    )
-    dx, dy, w = F.col("x") - F.col("_mx"), F.col("y") - F.col("_my"), F.col("w")
-    moments = means.groupBy(*PAIR_KEYS).agg(
-        F.first("n").alias("n"),
-        F.sum(w * dx * dy).alias("_sxy"),
-        F.sum(w * dx * dx).alias("_sxx"),
-        F.sum(w * dy * dy).alias("_syy"),
+
+def joint_histogram(current: DataFrame, variables: list[str], anchors: list[str] | None = None) -> DataFrame:
+    """(question_a, question_b, x, y, w): respondents per distinct pair of numbers."""
+    counted = answer_pairs(current, variables, anchors).groupBy("_qa", "_qb", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    return _named(counted, variables)
+
+
+def pearson_pairs(current: DataFrame, variables: list[str]) -> DataFrame:
+    """(question_a, question_b, n, r) unrounded, from moments that each task takes of its rows and that then merge."""
+    moments = answer_pairs(current, variables).groupBy("_qa", "_qb").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("_r"),
         ((F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))).alias("_constant"),
     )
-    r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    ok = (F.col("n") >= 2) & ~F.col("_constant") & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
-    return moments.select(*PAIR_KEYS, F.col("n").cast("long").alias("n"), F.when(ok, r).alias("r"))
+    r = F.when((F.col("n") >= 2) & ~F.col("_constant"), F.col("_r"))
+    return _named(moments, variables).select(*PAIR_KEYS, "n", r.alias("r"))
 
 
 def spearman_from_histogram(hist: DataFrame) -> DataFrame:
     """(question_a, question_b, n, rho) unrounded: Pearson of midranks within each pair.
 
-    The joint histogram is shuffled once by pair. A cell's x midrank is the weight of smaller x
-    values plus (weight at x + 1) / 2, from a running sum over x that includes its peers; the
-    same over y; then weighted moments of the ranks around (n + 1) / 2, aggregated without a
-    further shuffle.
+    A value's midrank is the weight of the pair's smaller values plus (its own weight + 1) / 2. It comes
+    from running weights over ranges of each side's values, so no task holds a whole pair. Every cell
+    then gets both ranks, whose moments around (n + 1) / 2 are summed.
     """
-    pair = Window.partitionBy(*PAIR_KEYS)
-
-    def midrank(value: str) -> F.Column:
-        through = F.sum("w").over(pair.orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        at = F.sum("w").over(Window.partitionBy(*PAIR_KEYS, value))
-        return through - at + (at + 1) / 2
-
-    ranked = hist.select(
-        *PAIR_KEYS, "w", midrank("x").alias("_rx"), midrank("y").alias("_ry"), F.sum("w").over(pair).alias("_n")
-    )
-    mid = (F.col("_n") + 1) / 2
-    dx, dy, w = F.col("_rx") - mid, F.col("_ry") - mid, F.col("w")
-    out = ranked.groupBy(*PAIR_KEYS).agg(
-        F.first("_n").alias("n"),
-        F.sum(w * dx * dy).alias("_sxy"),
-        F.sum(w * dx * dx).alias("_sxx"),
-        F.sum(w * dy * dy).alias("_syy"),
+    hist = write_table(hist, output_path(hist.sparkSession, "pairs"))
+    side = lambda number, value: F.struct(F.lit(number).alias("side"), F.col(value).alias("v"))
+    values = hist.select(*PAIR_KEYS, "w", F.explode(F.array(side(0, "x"), side(1, "y"))).alias("_s"))
+    values = values.groupBy(*PAIR_KEYS, F.col("_s.side").alias("side"), F.col("_s.v").alias("v")).agg(F.sum("w").alias("w"))
+    ranked = running_weights(values, [*PAIR_KEYS, "side"], "v", "w")
+    # Ranks are taken from the middle one.
+    ranks = ranked.select(*PAIR_KEYS, "side", "v", "_total", (F.col("_through") - (F.col("w") + F.col("_total")) / 2).alias("_rank"))
+    ranks = write_table(ranks, output_path(hist.sparkSession, "ranks"))
+    x = ranks.where("side = 0").select(*PAIR_KEYS, F.col("v").alias("x"), F.col("_rank").alias("_rx"), "_total")
+    y = ranks.where("side = 1").select(*PAIR_KEYS, F.col("v").alias("y"), F.col("_rank").alias("_ry"))
+    rx, ry, w = F.col("_rx"), F.col("_ry"), F.col("w")
+    out = hist.join(x, [*PAIR_KEYS, "x"]).join(y, [*PAIR_KEYS, "y"]).groupBy(*PAIR_KEYS).agg(
+        F.max("_total").alias("n"), F.sum(w * rx * ry).alias("_sxy"), F.sum(w * rx * rx).alias("_sxx"), F.sum(w * ry * ry).alias("_syy")
     )
     ok = (F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
     rho = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
     return out.select(*PAIR_KEYS, F.col("n").cast("long").alias("n"), F.when(ok, rho).alias("rho"))
 
 
+def _with_outcomes(half: DataFrame, outcomes: list[str]) -> DataFrame:
+    """(outcome, driver, n, rho) from pairs of different questions in either order."""
+    a, b = F.col("question_a"), F.col("question_b")
+    both = F.array(F.struct(a.alias("outcome"), b.alias("driver")), F.struct(b.alias("outcome"), a.alias("driver")))
+    return half.select(F.explode(both).alias("_p"), "n", "rho").select("_p.*", "n", "rho").where(F.col("outcome").isin(outcomes))
+
+
 def _full_matrix(spark, variables: list[str], half: DataFrame, value: str) -> DataFrame:
     """Mirror the a <= b half to all ordered pairs and add pairs nobody answered (n = 0)."""
     grid = spark.createDataFrame(
@@ -152,8 +118,7 @@ def correlation_matrix(current: DataFrame, catalog, method: str = "spearman") ->
     spark = current.sparkSession
     if len(variables) < 2:
         return spark.createDataFrame([], f"question_a string, question_b string, n bigint, {value} double")
-    hist = joint_histogram(current, variables)
-    half = spearman_from_histogram(hist) if method == "spearman" else pearson_from_histogram(hist)
+    half = spearman_from_histogram(joint_histogram(current, variables)) if method == "spearman" else pearson_pairs(current, variables)
     half = half.withColumn(value, round_half_even(F.col(value), 2))
     return _full_matrix(spark, variables, half, value)
 
@@ -182,14 +147,14 @@ def driver_analysis(current: DataFrame, catalog, outcome: str | None = None, min
     if len(variables) < 2:
         return spark.createDataFrame([], DRIVER_SCHEMA)
     outcome = outcome or variables[0]
-    rho = spearman_from_histogram(joint_histogram(current, variables, anchor=outcome))
+    rho = _with_outcomes(spearman_from_histogram(joint_histogram(current, variables, [outcome])), [outcome])
     rho = rho.where(F.col("n") >= min_pairs)
     scores = rating_summary(current, catalog, [v for v in variables if v != outcome])
     positions = spark.createDataFrame(
         [(e["question_id"], e["position"]) for e in catalog.entries], "driver string, _pos int"
     )
     out = (
-        rho.select(F.col("question_b").alias("driver"), round_half_even(F.col("rho"), 3).alias("correlation"), "n")
+        rho.select("driver", round_half_even(F.col("rho"), 3).alias("correlation"), "n")
         .join(scores.select(F.col("question_id").alias("driver"), "mean", "top2_pct", "bottom2_pct"), "driver", "left")
         .join(F.broadcast(positions), "driver", "left")
     )
@@ -211,21 +176,11 @@ def drivers_all_outcomes(current: DataFrame, catalog, min_pairs: int = 10) -> Da
     schema = "outcome string, " + DRIVER_SCHEMA
     if len(variables) < 2 or not outcomes:
         return spark.createDataFrame([], schema)
-    hist = joint_histogram(current, variables)
-    half = spearman_from_histogram(hist).where(F.col("question_a") != F.col("question_b"))
-    pairs = F.array(
-        F.struct(F.col("question_a").alias("o"), F.col("question_b").alias("d")),
-        F.struct(F.col("question_b").alias("o"), F.col("question_a").alias("d")),
-    )
-    both = (
-        half.select(F.explode(pairs).alias("_p"), "n", "rho")
-        .select(F.col("_p.o").alias("question_a"), F.col("_p.d").alias("question_b"), "n", "rho")
-        .where(F.col("question_a").isin(outcomes) & (F.col("n") >= min_pairs))
-    )
+    both = _with_outcomes(spearman_from_histogram(joint_histogram(current, variables, outcomes)), outcomes).where(F.col("n") >= min_pairs)
     scores = rating_summary(current, catalog, variables)
     return both.select(
-        F.col("question_a").alias("outcome"),
-        F.col("question_b").alias("driver"),
+        "outcome",
+        "driver",
         round_half_even(F.col("rho"), 3).alias("correlation"),
         "n",
     ).join(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pollframe.functions import clean_text, parse_number, round_half_even, split_options
 from pollframe.functions.rounding import percent, weighted_mean
+from pollframe.operators.ranking import running_weights
 
 
 def _values(raw: F.Column, multi: bool) -> F.Column:
@@ -134,31 +135,25 @@ def segment_stats(contrib: DataFrame, keys: list[str]) -> DataFrame:
 
     The box regime follows the maximum over all segments of the key group: up to 5 it counts
     4 and 5 as top and 1 and 2 as bottom, otherwise >= 9 and <= 6. Medians come from running
-    sums over each group's sorted distinct numbers, which spill rather than hold them in memory.
+    weights over ranges of values, so no task holds all numbers of a segment.
     """
     group = [*keys, "segment"]
-    num, w = F.col("num"), F.col("w")
-    cell = Window.partitionBy(*group)
-    ordered = cell.orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = contrib.select(
-        *group, "num", "w",
-        F.max("num").over(Window.partitionBy(*keys)).alias("_max"),
-        F.sum("w").over(cell).alias("_n"),
-        F.sum("w").over(ordered).alias("_through"),
-    )
-    pos = (F.col("_n") - 1) * F.lit(0.5)
-    lo = F.min(F.when(F.col("_through") > F.floor(pos), num)).over(cell)
-    hi = F.min(F.when(F.col("_through") > F.ceil(pos), num)).over(cell)
-    ranked = ranked.withColumn("_median", lo + (hi - lo) * (pos - F.floor(pos)))
-    m = F.col("_max")
-    top = F.when(m <= 5, num.isin(4.0, 5.0)).otherwise(num >= 9)
-    bottom = F.when(m <= 5, num.isin(1.0, 2.0)).otherwise(num <= 6)
-    stats = ranked.groupBy(*group).agg(
-        F.sum("w").alias("n"),
+    num, w, middle = F.col("num"), F.col("w"), (F.col("_total") - 1) * F.lit(0.5)
+    count = lambda condition: F.sum(F.when(condition, w).otherwise(0))
+    stats = running_weights(contrib, group, "num", "w").groupBy(*group).agg(
+        F.max("_total").alias("n"),
         weighted_mean(num, w).alias("_mean"),
-        F.first("_median").alias("_median"),
-        F.sum(F.when(top, w).otherwise(0)).alias("_top"),
-        F.sum(F.when(bottom, w).otherwise(0)).alias("_bottom"),
+        F.min(F.when(F.col("_through") > F.floor(middle), num)).alias("_lo"),
+        F.min(F.when(F.col("_through") > F.ceil(middle), num)).alias("_hi"),
+        F.max("num").alias("_max"),
+        count(num.isin(4.0, 5.0)).alias("_top5"), count(num.isin(1.0, 2.0)).alias("_bottom5"),
+        count(num >= 9).alias("_top10"), count(num <= 6).alias("_bottom10"),
+    )
+    short = F.max("_max").over(Window.partitionBy(*keys)) <= 5
+    stats = stats.select(
+        *group, "n", "_mean", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) / 2).alias("_median"),
+        F.when(short, F.col("_top5")).otherwise(F.col("_top10")).alias("_top"),
+        F.when(short, F.col("_bottom5")).otherwise(F.col("_bottom10")).alias("_bottom"),
     )
     return stats.select(
         *group,

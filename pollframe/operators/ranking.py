@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollframe.plans.storage import output_path, write_table
+
 _ACCURACY = 10000
 
 
@@ -56,3 +58,27 @@ def dense_positions(
         .withColumn(name, (F.col("_offset") + F.col("_within")).cast("long"))
         .drop("_bucket", "_within", "_offset")
     )
+
+
+def running_weights(cells: DataFrame, groups: list[str], value: str, weight: str) -> DataFrame:
+    """Add the weight of each cell's group up to its value (``_through``), in all (``_total``), and the group's rough mean (``_centre``).
+
+    The cells are sorted by group and value across tasks and written, so a large group is cut into
+    ranges of values, each held by one task. Only the ranges' sums meet in one place, and carry over to the
+    ranges after them. Groups and values may be NULL; NULL values come first.
+    """
+    ranges = cells.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id())
+    ranges = write_table(ranges, output_path(cells.sparkSession, "ranges"))
+    sums = ranges.groupBy(*groups, "_range").agg(F.sum(weight).alias("_sum"), F.sum(F.col(value) * F.col(weight)).alias("_moment"))
+    group = Window.partitionBy(*groups)
+    carried = sums.select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*groups, "_range")],
+        (F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum")).alias("_before"),
+        F.sum("_sum").over(group).alias("_total"),
+        F.try_divide(F.sum("_moment").over(group), F.sum("_sum").over(group)).alias("_centre"),
+    )
+    within = F.sum(weight).over(Window.partitionBy(*groups, "_range").orderBy(value))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*groups, "_range")]
+    return ranges.withColumn("_within", within).join(carried, same).select(
+        *cells.columns, (F.col("_before") + F.col("_within")).alias("_through"), "_total", "_centre"
+    )

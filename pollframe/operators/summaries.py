@@ -14,6 +14,7 @@ from pollframe.config import CHOICE_TYPES, DEFAULT_CONFIG, NUMERIC_TYPES, TEXT_T
 from pollframe.functions import clean_text, is_junk, parse_number, round_half_even, split_options
 from pollframe.functions.rounding import percent, weighted_mean
 from pollframe.operators.answers import answer_cells
+from pollframe.operators.ranking import running_weights
 
 RATING_SUMMARY_COLUMNS = ["n", "mean", "median", "sd", "top2_pct", "bottom2_pct", "missing"]
 
@@ -45,47 +46,42 @@ def numeric_stats(hist: DataFrame, groups: list[str]) -> DataFrame:
 
     Box regime by the observed maximum m: m <= 5 counts 4 and 5 as top and 1 and 2 as bottom;
     m <= 10 counts >= 9 and <= 6; beyond that the top is >= Q3 and the bottom <= Q1, with
-    quartiles interpolated linearly between sorted values. The histogram is shuffled once by
-    group; running sums over the sorted distinct values give exact positions, and the final
-    aggregate reuses that partitioning. Moments are taken around the mean for accuracy.
+    quartiles interpolated linearly between sorted values. Positions come from running weights over
+    ranges of values, so no task holds a whole question. Squared deviations are taken from a rough
+    mean and corrected by the exact one.
     """
     num = F.col("num")
-    w = F.when(num.isNotNull(), F.col("answered")).otherwise(F.lit(0))
-    group = Window.partitionBy(*groups)
-    ordered = group.orderBy(num.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = hist.select(*groups, "num", "cells", "answered", w.alias("w"))
-    ranked = base.select(
-        "*",
-        F.sum("w").over(group).alias("_n"),
-        weighted_mean(num, F.col("w"), group).alias("_mean"),
-        F.max("num").over(group).alias("_max"),
-        F.sum("w").over(ordered).alias("_through"),
-    )
+    weight = F.when(num.isNotNull(), F.col("answered")).otherwise(F.lit(0))
+    base = hist.select(*groups, "num", "cells", "answered", weight.alias("w"))
+    w, through, total, known = F.col("w"), F.col("_through"), F.col("_total"), num.isNotNull()
+    value_at = lambda position: F.min(F.when(known & (through > position), F.struct("num", through.alias("through"), "w")))
+    count = lambda condition: F.sum(F.when(condition, w).otherwise(0))
     quart = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    cols = []
-    for name, p in quart.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
-        lo = F.min(F.when(num.isNotNull() & (F.col("_through") > F.floor(pos)), num)).over(group)
-        hi = F.min(F.when(num.isNotNull() & (F.col("_through") > F.ceil(pos)), num)).over(group)
-        cols.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(name))
-    with_q = ranked.select("*", *cols)
-    m = F.col("_max")
-    top = F.when(m <= 5, num.isin(4.0, 5.0)).when(m <= 10, num >= 9).otherwise(num >= F.col("q3"))
-    bottom = F.when(m <= 5, num.isin(1.0, 2.0)).when(m <= 10, num <= 6).otherwise(num <= F.col("q1"))
-    dev = num - F.col("_mean")
-    out = with_q.groupBy(*groups).agg(
-        F.first("_n").alias("n"),
-        F.first("_mean").alias("mean"),
-        F.first("_max").alias("max_value"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.sum(F.when(num.isNotNull(), F.col("w") * dev * dev)).alias("m2"),
-        F.sum(F.when(top, F.col("w")).otherwise(0)).alias("n_top"),
-        F.sum(F.when(bottom, F.col("w")).otherwise(0)).alias("n_bottom"),
+    out = running_weights(base, groups, "num", "w").groupBy(*groups).agg(
+        F.max("_total").alias("n"),
+        weighted_mean(num, w).alias("mean"),
+        F.max("num").alias("max_value"),
+        F.max("_centre").alias("_centre"),
+        F.sum(F.when(known, w * (num - F.col("_centre")) * (num - F.col("_centre")))).alias("_m2"),
+        count(num.isin(4.0, 5.0)).alias("_top5"), count(num.isin(1.0, 2.0)).alias("_bottom5"),
+        count(num >= 9).alias("_top10"), count(num <= 6).alias("_bottom10"),
+        *[value_at(F.floor((total - 1) * p)).alias(f"_{name}_lo") for name, p in quart.items()],
+        *[value_at(F.ceil((total - 1) * p)).alias(f"_{name}_hi") for name, p in quart.items()],
         F.sum("cells").alias("respondents"),
         F.sum("answered").alias("valid"),
     )
+    for name, p in quart.items():
+        pos, lo, hi = (F.col("n") - 1) * F.lit(p), F.col(f"_{name}_lo.num"), F.col(f"_{name}_hi.num")
+        out = out.withColumn(name, lo + (hi - lo) * (pos - F.floor(pos)))
+    # No value lies between the two that a quartile is interpolated from.
+    first_top = F.when(F.col("_q3_lo.num") >= F.col("q3"), F.col("_q3_lo")).otherwise(F.col("_q3_hi"))
+    last_bottom = F.when(F.col("_q1_hi.num") <= F.col("q1"), F.col("_q1_hi")).otherwise(F.col("_q1_lo"))
+    m, shift = F.col("max_value"), F.col("mean") - F.col("_centre")
+    out = out.withColumns({
+        "n_top": F.when(m <= 5, F.col("_top5")).when(m <= 10, F.col("_top10")).otherwise(F.col("n") - first_top["through"] + first_top["w"]),
+        "n_bottom": F.when(m <= 5, F.col("_bottom5")).when(m <= 10, F.col("_bottom10")).otherwise(last_bottom["through"]),
+        "m2": F.greatest(F.col("_m2") - F.col("n") * shift * shift, F.lit(0.0)),
+    })
     n = F.col("n").cast("long")
     sd = F.when(n >= 2, F.sqrt(F.col("m2") / (n - 1)))
     has = n > 0
