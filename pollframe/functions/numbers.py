@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number with an optional exponent and surrounding whitespace.
-NUMBER = r"^(?U)\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+NUMBER = r"^(?U)[\s\x{1c}-\x{1f}]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\x{1c}-\x{1f}]*$"
 
 
 def is_finite(col: Column) -> Column:

@@ -54,8 +54,11 @@ CATALOG_SCHEMA = StructType([StructField(n, t) for n, t in CATALOG_FIELDS])
 EDITABLE_FIELDS = ["text", "type", "block", "is_segment", "is_outcome", "include"]
 
 
-def normalize_headers(headers: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """question_id, position, original (cleaned header) and name (legend cut, unique)."""
+def normalize_headers(headers: DataFrame, config: SurveyConfig = DEFAULT_CONFIG, within: tuple = ()) -> DataFrame:
+    """question_id, position, original (cleaned header) and name (legend cut, unique).
+
+    Headers of several questionnaires may be mixed; names are then unique ``within`` one.
+    """
     original = F.coalesce(clean_text(F.col("header")), F.lit(""))
     cut = F.regexp_replace(F.regexp_replace(F.col("original"), LEGEND, ""), WHERE_LEGEND, "")
     base = F.when(unicode_trim(cut) == "", F.lit(config.untitled_name)).otherwise(unicode_trim(cut))
@@ -64,7 +67,7 @@ def normalize_headers(headers: DataFrame, config: SurveyConfig = DEFAULT_CONFIG)
         F.col("position").cast("int").alias("position"),
         original.alias("original"),
     ).withColumn("_base", base)
-    repeat = F.row_number().over(Window.partitionBy("_base").orderBy("position"))
+    repeat = F.row_number().over(Window.partitionBy(*within, "_base").orderBy("position"))
     return named.withColumn("_n", repeat).select(
         "question_id",
         "position",
@@ -87,16 +90,11 @@ def question_blocks(names: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) ->
     return names.select("question_id", number.alias("number"), block.alias("block"))
 
 
-def answer_profile(current: DataFrame, questions: list[str]) -> DataFrame:
-    """Per question: counts that type inference needs, from one pass over the answers.
+def answer_profile(raw_counts: DataFrame) -> DataFrame:
+    """Per question: counts that type inference needs, from cells counted per distinct raw text.
 
-    Cells are first counted per distinct raw text, so cleaning and parsing run once per distinct
-    text rather than once per respondent; partial aggregation keeps the shuffle small.
+    Cleaning and parsing so run once per distinct text rather than once per respondent.
     """
-    from pollframe.operators.answers import answer_cells
-
-    cells = answer_cells(current, questions, keep=())
-    raw_counts = cells.groupBy("question_id", "raw").agg(F.count(F.lit(1)).alias("w"))
     clean_counts = (
         raw_counts.select("question_id", clean_text(F.col("raw")).alias("clean"), "w")
         .where(F.col("clean").isNotNull())
@@ -132,9 +130,16 @@ def infer_question_types(
     current: DataFrame, names: DataFrame, config: SurveyConfig = DEFAULT_CONFIG, questions=None
 ) -> DataFrame:
     """question_id, n (non-NULL clean values) and the inferred type."""
+    from pollframe.operators.answers import answer_cells
+
     questions = question_ids(names) if questions is None else questions
-    profile = answer_profile(current, questions)
-    p = names.select("question_id", "name").join(F.broadcast(profile), "question_id", "left")
+    cells = answer_cells(current, questions, keep=())
+    return assign_types(names, answer_profile(cells.groupBy("question_id", "raw").agg(F.count(F.lit(1)).alias("w"))), config)
+
+
+def assign_types(names: DataFrame, profile: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """question_id, n and the type that the first matching threshold gives each profiled question."""
+    p = names.select("question_id", "name").join(profile, "question_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
 
     def share(c):

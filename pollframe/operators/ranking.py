@@ -69,7 +69,7 @@ def running_weights(cells: DataFrame, groups: list[str], value: str, weight: str
     """
     ranges = cells.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id())
     ranges = write_table(ranges, output_path(cells.sparkSession, "ranges"))
-    sums = ranges.groupBy(*groups, "_range").agg(F.sum(weight).alias("_sum"), F.sum(F.col(value) * F.col(weight)).alias("_moment"))
+    sums = ranges.groupBy(*groups, "_range").agg(F.sum(weight).alias("_sum"), F.sum(F.col(value).cast("double") * F.col(weight)).alias("_moment"))
     group = Window.partitionBy(*groups)
     carried = sums.select(
         *[F.col(c).alias(f"_of_{c}") for c in (*groups, "_range")],

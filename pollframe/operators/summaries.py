@@ -15,6 +15,7 @@ from pollframe.functions import clean_text, is_junk, parse_number, round_half_ev
 from pollframe.functions.rounding import percent, weighted_mean
 from pollframe.operators.answers import answer_cells
 from pollframe.operators.ranking import running_weights
+from pollframe.plans.storage import output_path, write_table
 
 RATING_SUMMARY_COLUMNS = ["n", "mean", "median", "sd", "top2_pct", "bottom2_pct", "missing"]
 
@@ -146,10 +147,10 @@ def _ranked(counts: DataFrame, n_col: str) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def single_choice_counts(current: DataFrame, catalog, questions=None, hist=None) -> DataFrame:
+def single_choice_counts(current: DataFrame, catalog, questions=None) -> DataFrame:
     """Respondents per cleaned option of every single-choice question, with share and rank."""
     questions = catalog.included(["single_choice"]) if questions is None else questions
-    hist = raw_histogram(current, questions) if hist is None else hist.where(F.col("question_id").isin(questions))
+    hist = raw_histogram(current, questions)
     options = (
         hist.select("question_id", clean_text(F.col("raw")).alias("option"), "w")
         .where(F.col("option").isNotNull())
@@ -163,10 +164,10 @@ def single_choice_counts(current: DataFrame, catalog, questions=None, hist=None)
     return _ranked(out, "n").select("question_id", "option", "n", "base", "pct", "rank")
 
 
-def multi_choice_counts(current: DataFrame, catalog, questions=None, hist=None) -> DataFrame:
+def multi_choice_counts(current: DataFrame, catalog, questions=None) -> DataFrame:
     """Mentions per option of every multi-select question, as a share of those who answered."""
     questions = catalog.included(["multiple_choice"]) if questions is None else questions
-    hist = raw_histogram(current, questions) if hist is None else hist.where(F.col("question_id").isin(questions))
+    hist = raw_histogram(current, questions)
     base = hist.groupBy("question_id").agg(F.sum("w").alias("base"))
     options = (
         hist.select("question_id", F.explode(split_options(clean_text(F.col("raw")))).alias("option"), "w")
@@ -179,22 +180,6 @@ def multi_choice_counts(current: DataFrame, catalog, questions=None, hist=None)
     return _ranked(out, "mentions").select("question_id", "option", "mentions", "base", "pct", "rank")
 
 
-def answered_counts(current: DataFrame, questions: list[str]) -> DataFrame:
-    """(question_id, valid, missing): non-NULL and NULL raw cells, from one pass over the wide rows."""
-    spark = current.sparkSession
-    if not questions:
-        return spark.createDataFrame([], "question_id string, valid long, missing long")
-    counts = current.agg(
-        F.count(F.lit(1)).alias("_respondents"), *[F.count(q).alias(q) for q in questions]
-    )
-    long = counts.unpivot(["_respondents"], questions, "question_id", "valid")
-    return long.select(
-        "question_id",
-        F.col("valid").cast("long").alias("valid"),
-        (F.col("_respondents") - F.col("valid")).cast("long").alias("missing"),
-    )
-
-
 TOPLINE_COLUMNS = [
     ("question_id", "string"), ("number", "string"), ("block", "string"), ("question", "string"),
     ("type", "string"), ("valid", "bigint"), ("missing", "bigint"), ("n", "bigint"),
@@ -214,59 +199,54 @@ def topline(current: DataFrame, catalog, config: SurveyConfig = DEFAULT_CONFIG,
     entries = [
         e for e in catalog.entries if e["include"] and (blocks is None or e["block"] in set(blocks))
     ]
-    ids = [e["question_id"] for e in entries]
-    meta = spark.createDataFrame(
+    questions = spark.createDataFrame(
         [(e["question_id"], e["number"], e["block"], e["name"], e["type"]) for e in entries],
         "question_id string, number string, block string, question string, type string",
     )
+    ids = [e["question_id"] for e in entries]
+    if ids:
+        cells = current.select(*ids).unpivot([], ids, "question_id", "raw")
+        counts = cells.groupBy("question_id", "raw").agg(F.count(F.lit(1)).alias("w"))
+    else:
+        counts = spark.createDataFrame([], "question_id string, raw string, w long")
+    return topline_of_counts(questions, write_table(counts, output_path(spark, "answer_counts")), config)
 
-    def of_type(types):
-        return [e["question_id"] for e in entries if e["type"] in types]
 
-    out = meta.join(answered_counts(current, ids), "question_id", "left")
-    numeric = of_type(NUMERIC_TYPES)
-    if numeric:
-        summary = rating_summary(current, catalog, numeric).drop("missing")
-        out = out.join(summary, "question_id", "left")
-    else:
-        out = out.select("*", *[F.lit(None).cast(t).alias(c) for c, t in TOPLINE_COLUMNS[7:13]])
-    single, multi, text = of_type(["single_choice"]), of_type(["multiple_choice"]), of_type(TEXT_TYPES)
-    # One histogram of raw texts serves choices and open answers, so one shuffle feeds all three.
-    hist = raw_histogram(current, single + multi + text) if single or multi or text else None
-    choice_parts = []
-    if single:
-        choice_parts.append(single_choice_counts(current, catalog, single, hist).select("question_id", "option", "pct", "rank"))
-    if multi:
-        choice_parts.append(multi_choice_counts(current, catalog, multi, hist).select("question_id", "option", "pct", "rank"))
-    if choice_parts:
-        counts = choice_parts[0]
-        for part in choice_parts[1:]:
-            counts = counts.unionByName(part)
-        choice = counts.groupBy("question_id").agg(
-            F.count(F.lit(1)).alias("n_options"),
-            F.max(F.when(F.col("rank") == 1, F.col("option"))).alias("top_option"),
-            F.max(F.when(F.col("rank") == 1, F.col("pct"))).alias("top_pct"),
-        )
-        out = out.join(choice, "question_id", "left").withColumn(
-            "n_options",
-            F.when(F.col("type").isin(list(CHOICE_TYPES)), F.coalesce(F.col("n_options"), F.lit(0))),
-        )
-    else:
-        out = out.select("*", *[F.lit(None).cast(t).alias(c) for c, t in TOPLINE_COLUMNS[13:16]])
-    if text:
-        meaningful = ~is_junk(clean_text(F.col("raw")), config.junk_answers, config.junk_max_symbol_length)
-        texts = (
-            hist.where(F.col("question_id").isin(text) & meaningful)
-            .groupBy("question_id")
-            .agg(F.sum("w").alias("n_text_answers"))
-        )
-        out = out.join(texts, "question_id", "left").withColumn(
-            "n_text_answers",
-            F.when(F.col("type").isin(list(TEXT_TYPES)), F.coalesce(F.col("n_text_answers"), F.lit(0))),
-        )
-    else:
-        out = out.withColumn("n_text_answers", F.lit(None).cast("bigint"))
-    return out.select(*[F.col(c).cast(t).alias(c) for c, t in TOPLINE_COLUMNS])
+def topline_of_counts(questions: DataFrame, counts: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The topline of typed questions whose cells are counted per distinct raw text, NULL ones too.
+
+    Questions are only joined, never listed, so there may be as many as there are surveys to summarise.
+    """
+    raw, clean, w, kind = F.col("raw"), F.col("clean"), F.col("w"), F.col("type")
+    typed = counts.join(questions.select("question_id", "type"), "question_id")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, w)), F.lit(0))
+    answered = counts.groupBy("question_id").agg(total(raw.isNotNull()).alias("valid"), total(raw.isNull()).alias("missing"))
+    numbers = typed.where(kind.isin(list(NUMERIC_TYPES))).groupBy("question_id", parse_number(raw).alias("num")).agg(
+        F.sum("w").alias("cells"), total(raw.isNotNull()).alias("answered")
+    )
+    numeric = _rounded_summary(numeric_stats(numbers, ["question_id"]), ["question_id"]).drop("missing")
+    texts = typed.where(raw.isNotNull() & kind.isin([*CHOICE_TYPES, *TEXT_TYPES])).select("question_id", "type", "w", clean_text(raw).alias("clean"))
+    meaningful = ~is_junk(clean, config.junk_answers, config.junk_max_symbol_length)
+    bases = texts.groupBy("question_id").agg(
+        total((kind == "multiple_choice") | clean.isNotNull()).alias("base"), total(meaningful).alias("n_text_answers")
+    )
+    one = F.when(clean.isNotNull(), F.array(clean))
+    given = F.when(kind == "multiple_choice", split_options(clean)).otherwise(one)
+    options = texts.where(kind.isin(list(CHOICE_TYPES))).select("question_id", F.explode(given).alias("option"), "w")
+    options = options.groupBy("question_id", "option").agg(F.sum("w").alias("n"))
+    top = options.groupBy("question_id").agg(F.count("*").alias("n_options"), F.min(F.struct((-F.col("n")).alias("less"), "option")).alias("top"))
+    out = questions
+    for part in (answered, numeric, bases, top):
+        out = out.join(part, "question_id", "left")
+    number = lambda name: F.coalesce(name, F.lit(0))
+    values = {
+        "valid": number("valid"), "missing": number("missing"),
+        "n_options": F.when(kind.isin(list(CHOICE_TYPES)), number("n_options")),
+        "top_option": F.col("top.option"),
+        "top_pct": round_half_even(percent(-F.col("top.less"), F.col("base")), 1),
+        "n_text_answers": F.when(kind.isin(list(TEXT_TYPES)), number("n_text_answers")),
+    }
+    return out.select("question_id", *[values.get(c, F.col(c)).cast(t).alias(c) for c, t in TOPLINE_COLUMNS[1:]])
 
 
 def _summaries_sql():

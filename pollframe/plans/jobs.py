@@ -23,7 +23,9 @@ from pollframe.operators import (
     opentext,
     quality,
     responses,
+    similar,
     summaries,
+    weighting,
 )
 from pollframe.plans.storage import fingerprint, output_path, write_table
 from pollframe.plans.survey import Survey, current_state
@@ -338,6 +340,26 @@ def approx_top_words(spark, folder):
     return approx.approx_top_words(s.current, s.catalog, s.config)
 
 
+# Weights and similar respondents.
+
+def respondent_weights(spark, folder):
+    """How much each respondent that passes the quality checks counts, so that the sample keeps its profile."""
+    s = _survey(spark, folder)
+    return weighting.weighted_respondents(s.current, s.catalog, s.config)
+
+
+def weighted_topline(spark, folder):
+    """Means and option shares over the respondents that pass the quality checks, plain and weighted."""
+    s = _survey(spark, folder)
+    weights = write_table(weighting.weighted_respondents(s.current, s.catalog, s.config), output_path(spark, "respondent_weights"))
+    return weighting.weighted_topline(s.current, weights, s.catalog)
+
+
+def near_duplicate_groups(spark, folder):
+    """Respondents whose answers differ in two questions at most, such as resubmissions."""
+    return similar.near_duplicate_groups(_current(spark, folder))
+
+
 # Uploaded files.
 
 def _read_exports(spark, folder, kind: str) -> DataFrame:
@@ -364,11 +386,17 @@ def _state_root(spark, name: str, folder: str, *depends) -> str:
     return output_path(spark, name, sha1(repr((folder, *depends)).encode()).hexdigest()[:12])
 
 
+def _header_version(spark, folder) -> str:
+    """Which files are valid depends on the expected header, so a corrected one begins a new state."""
+    rows = read_table(spark, folder, "question_headers").select("position", "header").orderBy("position").collect()
+    return sha1(repr([tuple(r) for r in rows]).encode()).hexdigest()[:12]
+
+
 def survey_export_ingest(spark, folder):
     from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
 
     headers = read_table(spark, folder, "question_headers")
-    root = _state_root(spark, "survey_export_ingest", folder)
+    root = _state_root(spark, "survey_export_ingest", folder, _header_version(spark, folder))
     folders = ingest_upload_stream(spark, table_path(folder, "uploads"), headers, root)
     return read_ingested(spark, folders)
 
@@ -388,7 +416,7 @@ def survey_report_export(spark, folder):
 def survey_report_run(spark, folder):
     from pollframe.plans.report import survey_report_run as run
 
-    return run(spark, folder, _state_root(spark, "survey_report_run", folder))
+    return run(spark, folder, _state_root(spark, "survey_report_run", folder, _header_version(spark, folder)))
 
 
 # Streams over the responses table.
@@ -456,5 +484,5 @@ def streaming_upload_ingest(spark, folder):
     from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
 
     headers = read_table(spark, folder, "question_headers")
-    root = _state_root(spark, "streaming_upload_ingest", folder)
+    root = _state_root(spark, "streaming_upload_ingest", folder, _header_version(spark, folder))
     return read_ingested(spark, ingest_upload_stream(spark, table_path(folder, "uploads"), headers, root))

@@ -130,25 +130,37 @@ def workbook_rows(data: bytes, sheet_name: str) -> list:
     return rows
 
 
-def xlsx_records(data: bytes, sheet_name: str) -> list:
-    """[(record, fields, problem)]: the header as record 0, then rows with any non-empty cell."""
+def xlsx_records(data: bytes, sheet_name: str, columns: int | None = N_FIELDS) -> list:
+    """[(record, fields, problem)]: the header as record 0, then rows with any non-empty cell.
+
+    ``columns`` is how many columns a row may have; without it, as many as the header.
+    """
     out, record = [], 0
     for cells in workbook_rows(data, sheet_name):
         if not cells:
             continue
         width = max(cells) + 1
-        problem = "value beyond the last question column" if width > N_FIELDS and record > 0 else None
-        fields = [cells.get(i) for i in range(max(width, N_FIELDS) if record > 0 else width)]
+        columns = columns or width
+        problem = "value beyond the last question column" if width > columns and record > 0 else None
+        fields = [cells.get(i) for i in range(max(width, columns) if record > 0 else width)]
         out.append((record, fields, problem))
         record += 1
     return out
 
 
-def parse_upload_files(uploads: DataFrame, config: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+def _as_wide_as_header(records: list) -> list:
+    """Mark the records of a CSV file whose field count differs from the header's."""
+    width = len(records[0][1]) if records else 0
+    note = "field count differs from the header's"
+    return [(n, fields, problem or (note if len(fields) != width else None)) for n, fields, problem in records]
+
+
+def parse_upload_files(uploads: DataFrame, config: SurveyConfig = DEFAULT_CONFIG, any_header: bool = False) -> DataFrame:
     """(path, record, fields, problem) for every record of every .csv and .xlsx upload.
 
     A file that cannot be read yields one row with record NULL and the problem; a file without a
-    header record yields the same. Record 0 is the header.
+    header record yields the same. Record 0 is the header. With ``any_header``, each file's own header
+    says how many fields its records have.
     """
     na_tokens = tuple(config.na_tokens)
     sheet = config.responses_sheet
@@ -160,8 +172,9 @@ def parse_upload_files(uploads: DataFrame, config: SurveyConfig = DEFAULT_CONFIG
                 try:
                     if path.lower().endswith(".csv"):
                         recs = csv_records(data, na_tokens)
+                        recs = _as_wide_as_header(recs) if any_header else recs
                     else:
-                        recs = xlsx_records(data, sheet)
+                        recs = xlsx_records(data, sheet, None if any_header else N_FIELDS)
                 except Exception as exc:
                     recs = [(None, None, f"unreadable file: {type(exc).__name__}")]
                 for record, fields, problem in recs or [(None, None, "no header")]:
