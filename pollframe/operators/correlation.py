@@ -8,6 +8,7 @@ midranks within each pair's complete rows, followed by a weighted Pearson of the
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,6 +162,35 @@ def driver_analysis(current: DataFrame, catalog, outcome: str | None = None, min
     return out.orderBy(F.col("correlation").desc_nulls_last(), "_pos").drop("_pos")
 
 
+def joint_driver_analysis(current: DataFrame, catalog, outcome: str | None = None, min_pairs: int = 10) -> DataFrame:
+    """The contribution of each driver of ``outcome`` when all are considered together, largest first.
+
+    The coefficients are those of a linear regression on ranks, from the Spearman correlations of
+    every two questions. They and the explained share are NULL if the drivers don't determine them,
+    as when two drivers always move together. Only correlations come to the driver program.
+    """
+    spark = current.sparkSession
+    schema = "driver string, correlation double, coefficient double, explained double"
+    variables = catalog.variables()
+    if len(variables) < 2:
+        return spark.createDataFrame([], schema)
+    outcome = outcome or variables[0]
+    rho = {}
+    for r in spearman_from_histogram(joint_histogram(current, variables)).collect():
+        rho[r.question_a, r.question_b] = rho[r.question_b, r.question_a] = r
+    drivers = [v for v in variables if v != outcome and (p := rho.get((v, outcome))) and p.n >= min_pairs and p.rho is not None]
+    target = np.array([rho[d, outcome].rho for d in drivers])
+    between = np.array([[1.0 if a == b else (p.rho or 0.0) if (p := rho.get((a, b))) else 0.0 for b in drivers] for a in drivers])
+    if not drivers:
+        return spark.createDataFrame([], schema)
+    if np.linalg.matrix_rank(between, tol=1e-9) < len(drivers):
+        rows = [(d, float(r), None, None) for d, r in zip(drivers, target)]
+    else:
+        share = np.linalg.solve(between, target)
+        rows = [(drivers[k], float(target[k]), float(share[k]), float(share @ target)) for k in np.argsort(-share, kind="stable")]
+    return spark.createDataFrame(rows, schema)
+
+
 def priority_matrix(drivers: DataFrame) -> DataFrame:
     """Drivers with both a mean and a correlation, as points (mean, correlation, size n)."""
     return drivers.where(F.col("correlation").isNotNull() & F.col("mean").isNotNull()).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pollframe.functions import clean_text, parse_number, round_half_even, split_options
 from pollframe.functions.rounding import percent, weighted_mean
 from pollframe.operators.ranking import running_weights
+from pollframe.plans.storage import output_path, write_table
 
 
 def _values(raw: F.Column, multi: bool) -> F.Column:
@@ -247,24 +248,10 @@ def rating_banner(current: DataFrame, catalog) -> DataFrame:
     )
 
 
-def banner_crosstabs(current: DataFrame, catalog) -> DataFrame:
-    """Every included choice question crossed with every segment question, with column shares.
-
-    All question pairs are computed in one plan: each wide row is unpivoted once into its choice
-    cells, paired with each of its segment cells, counted per distinct raw combination and only
-    then cleaned and split.
-    """
-    spark = current.sparkSession
-    rows, segments = catalog.choice_questions(), catalog.segments()
-    multi = sorted(set(catalog.included(["multiple_choice"])))
-    schema = (
-        "row_question string, col_question string, row_value string, col_value string, n bigint, "
-        "pct_col double"
-    )
-    if not rows or not segments:
-        return spark.createDataFrame([], schema)
+def _choice_combinations(current: DataFrame, rows: list[str], segments: list[str]) -> DataFrame:
+    """(row_question, col_question, _r, _c, _w): respondents per distinct pair of raw answers to two questions."""
     seg_struct = F.array(*[F.struct(F.lit(s).alias("q"), F.col(s).alias("v")) for s in segments])
-    combos = (
+    return (
         current.select(*sorted(set(rows) | set(segments)), seg_struct.alias("_segs"))
         .unpivot(["_segs"], rows, "row_question", "_r")
         .where(F.col("_r").isNotNull())
@@ -274,11 +261,100 @@ def banner_crosstabs(current: DataFrame, catalog) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_w"))
     )
 
+
+def _option_values(catalog):
+    """An expression for the options of a raw answer, given its question."""
+    multi = sorted(set(catalog.included(["multiple_choice"])))
+
     def values(q, raw):
         clean = clean_text(raw)
         single = F.when(clean.isNotNull(), F.array(clean)).otherwise(F.array().cast("array<string>"))
         return F.when(q.isin(multi), split_options(clean)).otherwise(single) if multi else single
 
+    return values
+
+
+def segment_differences(current: DataFrame, catalog) -> DataFrame:
+    """How far each option's share within a segment value is from its share among everyone else.
+
+    Of two questions, the respondents who answered both count, once for each value. ``diff`` is in percentage
+    points, and ``z`` its distance from zero in standard errors. Figures for everyone else are what
+    totals over these respondents leave.
+    """
+    rows, segments = catalog.choice_questions(), catalog.segments()
+    if not rows or not segments:
+        return current.sparkSession.createDataFrame(
+            [], "question_id string, option string, segment_question string, segment string, n_in bigint, chosen_in bigint, n_out bigint, chosen_out bigint, diff double, z double"
+        )
+    values = _option_values(catalog)
+    distinct = lambda question, raw: F.array_distinct(values(F.col(question), F.col(raw)))
+    both = _choice_combinations(current, rows, segments).select(
+        F.col("row_question").alias("question_id"), F.col("col_question").alias("segment_question"),
+        distinct("row_question", "_r").alias("options"), distinct("col_question", "_c").alias("segments"), "_w",
+    )
+    both = write_table(both.where("size(options) > 0 and size(segments) > 0"), output_path(current.sparkSession, "segment_differences"))
+    pair = ["question_id", "segment_question"]
+    chosen, within = F.explode("options").alias("option"), F.explode("segments").alias("segment")
+    count = lambda df, keys, name: df.groupBy(*pair, *keys).agg(F.sum("_w").alias(name))
+    everyone = count(both, [], "n")
+    choosing = count(both.select(*pair, chosen, "_w"), ["option"], "chosen")
+    inside = count(both.select(*pair, within, "_w"), ["segment"], "n_in")
+    together = count(both.select(*pair, chosen, "segments", "_w").select(*pair, "option", within, "_w"), ["option", "segment"], "_together")
+    cells = choosing.join(inside, pair).join(everyone, pair).join(together, [*pair, "option", "segment"], "left")
+    cells = cells.withColumn("chosen_in", F.coalesce("_together", F.lit(0)))
+    cells = cells.withColumns({"n_out": F.col("n") - F.col("n_in"), "chosen_out": F.col("chosen") - F.col("chosen_in")})
+    p = F.col("chosen") / F.col("n")
+    apart = F.col("chosen_in") / F.col("n_in") - F.try_divide("chosen_out", "n_out")
+    error = F.sqrt(p * (1 - p) * (1 / F.col("n_in") + F.try_divide(F.lit(1), "n_out")))
+    return cells.select(
+        "question_id", "option", "segment_question", "segment", "n_in", "chosen_in", "n_out", "chosen_out",
+        (100 * apart).alias("diff"), F.try_divide(apart, error).alias("z"),
+    )
+
+
+def wide_table(cells: DataFrame, rows: list[str], columns: list[str], value: str, empty=None) -> DataFrame:
+    """One row per value of ``rows`` and one column per combination of ``columns`` in the cells, in their order.
+
+    Names that differ only in case get a number, as tables can't hold both.
+    """
+    labels = [tuple(r) for r in cells.select(*columns).distinct().orderBy(*columns).collect()]
+    taken, wide = {r.casefold() for r in rows}, []
+    for label in labels:
+        base = name = ": ".join(label)
+        number = 1
+        while name.casefold() in taken:
+            number += 1
+            name = f"{base} [{number}]"
+        taken.add(name.casefold())
+        here = F.struct(*columns) == F.struct(*[F.lit(x) for x in label])
+        cell = F.max(F.when(here, F.col(value)))
+        wide.append((cell if empty is None else F.coalesce(cell, F.lit(empty))).alias(name))
+    return cells.groupBy(*rows).agg(*wide) if wide else cells.select(*rows).distinct()
+
+
+def segment_rating_pivot(current: DataFrame, catalog, segment_question="q01", ratings=None, limit=12) -> DataFrame:
+    """The segment heat map as a table: a row per question and metric, and a column per segment value."""
+    matrix = segment_rating_matrix(current, catalog, segment_question, ratings, limit)
+    matrix = write_table(matrix, output_path(current.sparkSession, "segment_ratings"))
+    return wide_table(matrix, ["question_id", "metric"], ["segment"], "value").orderBy("question_id", "metric")
+
+
+def banner_crosstabs(current: DataFrame, catalog) -> DataFrame:
+    """Every included choice question crossed with every segment question, with column shares.
+
+    All question pairs are computed in one plan: each wide row is unpivoted once into its choice
+    cells, paired with each of its segment cells, counted per distinct raw combination and only
+    then cleaned and split.
+    """
+    spark = current.sparkSession
+    rows, segments = catalog.choice_questions(), catalog.segments()
+    schema = (
+        "row_question string, col_question string, row_value string, col_value string, n bigint, "
+        "pct_col double"
+    )
+    if not rows or not segments:
+        return spark.createDataFrame([], schema)
+    combos, values = _choice_combinations(current, rows, segments), _option_values(catalog)
     pairs = (
         combos.select("row_question", "col_question", F.explode(values(F.col("row_question"), F.col("_r"))).alias("row_value"), "_c", "_w")
         .select("row_question", "col_question", "row_value", F.explode(values(F.col("col_question"), F.col("_c"))).alias("col_value"), "_w")

@@ -17,6 +17,7 @@ from pollframe.functions import clean_text, is_junk, split_options, word_tokens
 from pollframe.functions.text import unicode_trim
 from pollframe.operators.answers import substantive_answers
 from pollframe.operators.crosstabs import zero_filled
+from pollframe.operators.ranking import running_weights
 
 
 def codebook_themes(lines: DataFrame, codebook: str = "improve") -> DataFrame:
@@ -125,6 +126,17 @@ def code_answers(current, catalog, lines: DataFrame, config: SurveyConfig = DEFA
     )
 
 
+def coded_answer_examples(coded: DataFrame, ordinals: DataFrame) -> DataFrame:
+    """The coded answers of each theme, numbered 1, 2, 3, … in respondent order.
+
+    ``ordinals`` has each respondent's place. A theme's answers are numbered in ranges of places, as
+    nearly all answers may have the same theme.
+    """
+    placed = coded.join(ordinals, "response_id").withColumn("_one", F.lit(1))
+    numbered = running_weights(placed, ["theme"], "ordinal", "_one")
+    return numbered.select("theme", F.col("_through").alias("answer_no"), "response_id", "text").orderBy("theme", "answer_no")
+
+
 def theme_counts_of(coded: DataFrame) -> DataFrame:
     return coded.groupBy("theme").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "theme")
 

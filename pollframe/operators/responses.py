@@ -93,6 +93,24 @@ def response_preview(current: DataFrame, rows: int = 10) -> DataFrame:
     )
 
 
+def questionnaire_dropout(current: DataFrame, headers: DataFrame) -> DataFrame:
+    """How many respondents reach each question and stop after it, in questionnaire order.
+
+    A respondent stops after the last question with a non-NULL cell; gaps before it don't matter. The first
+    row, without a question, is the start, and the last question's stopped are those who got to the end.
+    """
+    questions = [(r.position, r.column_name) for r in headers.select("position", "column_name").collect()]
+    last = F.greatest(F.lit(0), F.lit(0), *[F.when(F.col(q).isNotNull(), position).otherwise(0) for position, q in questions])
+    stops = current.groupBy(last.alias("position")).agg(F.count("*").alias("stopped"))
+    rows = current.sparkSession.createDataFrame([(0, None), *questions], "position int, question_id string").join(stops, "position", "left")
+    rows = rows.withColumn("stopped", F.coalesce("stopped", F.lit(0)))
+    # There is a row per question, so one task sees them all.
+    reached = F.sum("stopped").over(Window.orderBy(F.desc("position")))
+    return rows.withColumn("reached", reached).select(
+        "position", "question_id", "reached", "stopped", F.try_divide("stopped", "reached").alias("stopped_share")
+    ).orderBy("position")
+
+
 def merge_versions(current: DataFrame, ingested: DataFrame) -> DataFrame:
     """Upsert ingested versions into the current state by response_id.
 

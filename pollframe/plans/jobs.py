@@ -360,6 +360,38 @@ def near_duplicate_groups(spark, folder):
     return similar.near_duplicate_groups(_current(spark, folder))
 
 
+def segment_differences(spark, folder):
+    s = _survey(spark, folder)
+    return crosstabs.segment_differences(s.current, s.catalog)
+
+
+def segment_rating_pivot(spark, folder):
+    s = _survey(spark, folder)
+    return crosstabs.segment_rating_pivot(s.current, s.catalog)
+
+
+def joint_driver_analysis(spark, folder):
+    s = _survey(spark, folder)
+    return correlation.joint_driver_analysis(s.current, s.catalog, min_pairs=s.config.driver_min_pairs)
+
+
+def coded_answer_examples(spark, folder):
+    s = _survey(spark, folder)
+    coded = opentext.code_answers(s.current, s.catalog, read_table(spark, folder, "codebook_lines"), s.config)
+    return opentext.coded_answer_examples(coded, index_respondents(spark, folder))
+
+
+def questionnaire_dropout(spark, folder):
+    return responses.questionnaire_dropout(_current(spark, folder), read_table(spark, folder, "question_headers"))
+
+
+def banner_book_export(spark, folder):
+    from pollframe.plans.report import write_banner_book
+
+    s = _survey(spark, folder)
+    return write_banner_book(s.current, s.catalog, output_path(spark, "banner_book"))
+
+
 # Uploaded files.
 
 def _read_exports(spark, folder, kind: str) -> DataFrame:

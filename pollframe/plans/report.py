@@ -12,11 +12,12 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollframe.config import DEFAULT_CONFIG, SurveyConfig
 from pollframe.operators import correlation, crosstabs, opentext, quality, summaries
 from pollframe.operators.responses import current_responses, merge_versions
-from pollframe.plans.storage import replace_table, write_table
+from pollframe.plans.storage import output_path, replace_table, replace_tables, write_table
 from pollframe.plans.survey import Survey
 from pollframe.sources.tables import read_table, table_path
 from pollframe.streaming.uploads import ingest_upload_stream, read_ingested
@@ -54,6 +55,31 @@ def write_report(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
     return spark.createDataFrame(manifest, "name string, n_rows bigint, n_columns int")
 
 
+def write_banner_book(current: DataFrame, catalog, path: str) -> DataFrame:
+    """Write a wide table per choice question (counts) and one for all ratings (means), by every segment value.
+
+    Returns each table's name, size and the sum of its cells. The book replaces an earlier one as a
+    whole; if there is nothing to write, the earlier one stays.
+    """
+    spark = current.sparkSession
+    keep = lambda df, name: write_table(df, output_path(spark, "banner_cells", name))
+    counts, means = keep(crosstabs.banner_crosstabs(current, catalog), "counts"), keep(crosstabs.rating_banner(current, catalog), "means")
+    tables = {}
+    for question in catalog.choice_questions():
+        cells = counts.where(F.col("row_question") == question)
+        if not cells.isEmpty():
+            tables[question] = crosstabs.wide_table(cells, ["row_value"], ["col_question", "col_value"], "n", 0)
+    if not means.isEmpty():
+        tables["ratings"] = crosstabs.wide_table(means, ["rating_question"], ["segment_question", "segment"], "mean")
+    manifest = []
+    for name, table in (replace_tables(tables, path) if tables else {}).items():
+        cells = F.array(*[F.col(f"`{c.replace('`', '``')}`").cast("double") for c in table.columns[1:]])
+        total = F.aggregate(F.array_compact(cells), F.lit(0.0), lambda a, x: a + x)
+        n, control = table.agg(F.count("*"), F.sum(total)).first()
+        manifest.append((name, n, len(table.columns), control))
+    return spark.createDataFrame(manifest, "name string, n_rows bigint, n_columns int, control_total double")
+
+
 def survey_report_export(spark: SparkSession, folder: str, out_dir: str, config: SurveyConfig = DEFAULT_CONFIG):
     """The report over the tables of ``folder``, written under ``out_dir``."""
     survey = Survey.from_folder(spark, folder, config, materialize=True)

@@ -7,6 +7,7 @@ cluster is shared storage that every executor can reach. Nothing here picks a lo
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,17 +101,34 @@ def materialized(df_factory, spark: SparkSession, path: str, partitions: int | N
     return write_table(df_factory(), path, partitions)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` so that a plain read of ``path`` sees it alone.
+def replace_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write tables as folders of ``path``, so that a plain read there sees these alone.
 
-    It is written in full before it takes its place. What was there before moves to a ``_replaced``
+    They are written in full before they take their place. What was there before moves to a ``_replaced``
     folder beside it, so nothing is lost.
     """
-    spark = df.sparkSession
+    def write(new: str) -> None:
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{new}/{name}")
+
+    if not tables:
+        raise ValueError("no tables to write")
+    spark = next(iter(tables.values())).sparkSession
+    _replace(spark, write, path)
+    return {name: spark.read.parquet(f"{path}/{name}") for name in tables}
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` so that a plain read of ``path`` sees it alone; see :func:`replace_tables`."""
+    _replace(df.sparkSession, lambda new: df.write.mode("errorifexists").parquet(new), path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _replace(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
     parent, name = os.path.split(path)
     stamp = version_stamp()
     new = f"{parent}/_new/{stamp}/{name}"
-    df.write.mode("errorifexists").parquet(new)
+    write(new)
     jpath = spark._jvm.org.apache.hadoop.fs.Path
     fs = jpath(path).getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jpath(path)):
@@ -119,7 +137,6 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
             raise OSError(f"cannot move {path} aside")
     if not fs.rename(jpath(new), jpath(path)):
         raise OSError(f"cannot move the new table to {path}")
-    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
