@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,39 @@ from pollframe.sources.tables import read_table
 HIDDEN = {"script", "style", "noscript", "template", "svg", "title", "select", "textarea", "button", "iframe", "object"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+FURNITURE = {"nav", "footer", "aside", "dialog", "menu"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that end an open element of the second set, unless one of the third lies between.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+}
+# A button that lacks its end tag ends before one of these.
+AFTER_BUTTONS = HEADINGS | {"button", "p", "article", "main", "section", "nav", "ul", "ol", "dl", "table", "blockquote", "pre"}
 # Words in class, id and role names of page furniture.
 FURNITURE_NAMES = set(
     "ad ads advert advertisement banner sponsor sponsored promo menu nav navigation navbar sidebar breadcrumb breadcrumbs footer cookie cookies "
     "consent notice popup modal newsletter subscribe signup login share social related recommended comment comments respond disqus pagination "
     "pager widget toolbar copyright complementary contentinfo search".split()
 )
+# Those whose articles are other articles or reader comments.
+OTHER_ARTICLES = {"related", "recommended", "sponsored", "promo", "comment", "comments", "respond", "disqus"}
+# Words that go with these names without changing what they say.
+NEUTRAL_WORDS = set("article articles area bar block body box button buttons container content form group inner item items link links list outer page post posts section site stories story text wrap wrapper".split())
+# Names that begin so describe the layout of what they hold.
+LAYOUT_WORDS = {"has", "no", "with", "without", "content"}
+
+
+def furniture_words(attrs: list, article: bool) -> set[str]:
+    """The words that name an element as page furniture; inside an article, only those of names that say nothing else."""
+    found = set()
+    for name in (n for k, v in attrs if k in ("class", "id", "role") for n in (v or "").lower().split()):
+        parts = [w for w in re.split("[^a-z]+", name) if w]
+        named = FURNITURE_NAMES.intersection(parts)
+        if named and parts[0] not in LAYOUT_WORDS and not (article and set(parts) - FURNITURE_NAMES - NEUTRAL_WORDS):
+            found |= named
+    return found
+
 
 # Labelled blocks: words and link share of the block, the one before and the one after; inside
 # furniture; inside an article; and whether it is main text.
@@ -109,26 +136,61 @@ def trained_tree():
     return grow_tree(LABELLED)
 
 
+class Element(NamedTuple):
+    tag: str
+    furniture: bool
+    # Whether an article inside is furniture too.
+    firm: bool
+    article: bool
+
+
 class Blocks(HTMLParser):
-    """Flat blocks of a page: text, words, words in links, inside furniture, inside an article."""
+    """Flat blocks of a page: text, words, words in links, inside furniture, inside an article.
+
+    Paragraphs, list items and table cells may lack their end tags. An article inside a wrapper that
+    is named like furniture is still an article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found, self.text, self.words, self.linked = [], [], 0, 0
-        self.open: list[tuple[str, bool, bool]] = []
-        self.hidden = self.links = 0
+        self.found, self.text, self.linked = [], [], 0
+        self.open = [Element("", False, False, False)]
+        # Open hidden elements, with the number of elements around them.
+        self.hidden: list[tuple[str, int]] = []
+        self.links = 0
 
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            furniture, article = self.open[-1][1:] if self.open else (False, False)
             words = len(text.split())
-            self.found.append((text, words, min(1.0, self.linked / words), furniture, article))
+            self.found.append((text, words, min(1.0, self.linked / words), self.open[-1].furniture, self.open[-1].article))
         self.text, self.linked = [], 0
 
+    def _close(self, tags: set[str], within: set[str] = frozenset()) -> None:
+        """End the innermost open element of ``tags`` and all inside it."""
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag in tags:
+                del self.open[k:]
+                while self.hidden and self.hidden[-1][1] > k:
+                    self.hidden.pop()
+                return
+            if self.open[k].tag in within:
+                return
+
+    def _element(self, tag: str, attrs: list) -> Element:
+        _, furniture, firm, article = self.open[-1]
+        named = set() if tag in HEADINGS or tag in ("html", "body") else furniture_words(attrs, article)
+        if tag in ("article", "main"):
+            firm |= tag == "article" and bool(named & OTHER_ARTICLES)
+            return Element(tag, firm, firm, True)
+        firm |= tag in FURNITURE or bool(named & OTHER_ARTICLES)
+        return Element(tag, furniture or firm or bool(named) or tag == "form" or tag == "header" and not article, firm, article)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden and self.hidden[-1][0] == "button" and tag in AFTER_BUTTONS:
+            self.hidden.pop()
         if tag in HIDDEN:
-            self.hidden += 1
+            self.hidden.append((tag, len(self.open)))
         elif tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -136,12 +198,12 @@ class Blocks(HTMLParser):
         else:
             self._flush()
             self.links = 0
+            if self.open[-1].tag == "p":
+                self._close({"p"})
+            if tag in ENDS:
+                self._close(*ENDS[tag])
             if tag not in VOID:
-                furniture, article = self.open[-1][1:] if self.open else (False, False)
-                named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split("[^a-z]+", (v or "").lower())}
-                own = tag in ("article", "main")
-                furniture |= tag in FURNITURE or tag == "header" and not article or tag not in ("html", "body") and not own and bool(named & FURNITURE_NAMES)
-                self.open.append((tag, furniture, article or own))
+                self.open.append(self._element(tag, attrs))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -149,16 +211,16 @@ class Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
+            for k in range(len(self.hidden) - 1, -1, -1):
+                if self.hidden[k][0] == tag:
+                    del self.hidden[k:]
+                    break
         elif tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
         else:
             self._flush()
             self.links = 0
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == tag:
-                    del self.open[k:]
-                    break
+            self._close({tag})
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

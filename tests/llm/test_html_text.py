@@ -1,3 +1,5 @@
+import pytest
+
 from pollframe.llm.html_text import LABELLED, extract_text, main_text, trained_tree
 
 PAGE = """<!DOCTYPE html><html><head><title>Site &amp; title</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -21,6 +23,33 @@ def test_pages_without_an_article_element():
     assert main_text(html) == "\n\n".join(["Title of the text", body.strip(), "Short.", body.strip()])
 
 
+STORY = "<h1>A title</h1><p>" + "word " * 40 + "</p><p>The end of it.</p>"
+
+
+@pytest.mark.parametrize("html", [
+    f'<div class="content-sidebar-wrap"><article>{STORY}</article></div>',
+    f'<div class="sidebar-layout"><main>{STORY}</main></div>',
+    f'<form id="page"><article>{STORY}</article></form>',
+    f'<article><p class="ad">Buy now{STORY}</article>',
+    f'<article><ul><li class="share">Tell others<li class="share">Tell more</ul>{STORY}</article>',
+    f'<button>Menu<article>{STORY}</article>',
+    f'<div><button>Menu</div><article>{STORY}</article>',
+    f'<article>{STORY}<div class="related-posts"><article><p>Another story of ours</p></article></div></article>',
+    f'<main>{STORY}<ol><li><article class="comment-body"><p>I liked this very much indeed.</p></article></ol></main>',
+])
+def test_wrappers_and_missing_end_tags_lose_no_article(html):
+    assert main_text(html) == "A title\n\n" + ("word " * 40).strip() + "\n\nThe end of it."
+
+
+def test_headings_and_sections_of_an_article_may_have_any_id():
+    html = f'<article>{STORY}<h2 id="related-work">Related work</h2><section id="related-work"><p>Others did it before.</p></section></article>'
+    assert main_text(html).endswith("The end of it.\n\nRelated work\n\nOthers did it before.")
+
+
+def test_no_pages(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_tree_fits_its_table():
     for *row, label in LABELLED.tolist():
         tree = trained_tree()
