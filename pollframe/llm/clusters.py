@@ -1,25 +1,33 @@
 """Groups of similar items from candidate buckets, without comparing all pairs of a bucket.
 
 Items that share a bucket may be similar. Each item is first compared with the lead of its bucket,
-the item that shares most buckets with others, which joins most real groups at once. An item that
-isn't similar to the lead can be similar to another one only if the two differ from the lead in the
-same way, so what is left is compared only where such a difference is shared. No similar pair of a
-bucket is missed, and many copies of one text cost about one comparison each.
+the item that shares most buckets with others, which joins most real groups at once. Items of
+buckets that this leaves apart then meet only where they share one of their rarest members: two
+similar sets must, as neither has room for that many members of its own. There, too, each item is
+first compared with one of the largest group. No similar pair of a bucket is missed, many copies
+of one text cost about one comparison each, and a passage in many texts doesn't make them meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollframe.llm.exact_dedup import filter_slot
-from pollframe.llm.tokens import mix
+from pollframe.llm.tokens import mix, ragged
 from pollframe.plans.storage import output_path, write_table
 
+# How common a member is, is counted in this many slots, so that the counts fit a broadcast of 2 MB.
+SLOTS = 1 << 18
+# Longs that hold for each of 64 slots whether an odd number of members lies there.
+PARITY = [f"odd{k}" for k in range(4)]
+RAREST = "id bigint, root bigint, key bigint, place int, size int, " + ", ".join(f"{p} bigint" for p in PARITY)
+
 
 def _keep(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, output_path(df.sparkSession, "clusters", name))
@@ -76,36 +84,68 @@ def _similar(share: float, read: Read) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _differences(share: float, read: Read) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How each item ``b`` differs from its lead ``a``: hashes of members it has more, and of those it lacks.
+def _slot_counts(read: Read) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for value in batch.column("set"):
+                np.add.at(counts, (read(value) % np.uint64(SLOTS)).astype(np.int64), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    return run
 
-    Let x be dissimilar to the lead. If x and y add nothing in common to the lead's members, then y
-    can only be closer to x than the lead is if y is smaller than the lead and both lack a member.
-    So lacking members matter for items that are dissimilar or smaller, and ``finds`` marks the
-    differences by which an item can be such a y.
-    """
+
+def _rarest(counts, share: float, read: Read) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rarest members of each set, as many as it takes for any two similar sets to have one of them in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, key, finds = [], [], []
-            for k, (lead, own) in enumerate(_sets(batch, read)):
-                common, small = _common(lead, own), len(own) < len(lead)
-                parts = [(np.setdiff1d(own, common, True), 1, True)]
-                if small or not _enough(len(common), lead, own, share):
-                    parts.append((np.setdiff1d(lead, common, True), 2, small))
-                for members, kind, find in parts:
-                    row.append(np.full(len(members), k))
-                    key.append(mix(members + mix(np.array([batch.column("a")[k].as_py()]).astype(np.uint64)), kind))
-                    finds.append(np.full(len(members), find))
-            if row:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("b").take(pa.array(np.concatenate(row))), pa.array(np.concatenate(key).view(np.int64)), pa.array(np.concatenate(finds))],
-                    names=["id", "key", "finds"],
-                )
+            keys, sizes, odd = [], [], []
+            for value in batch.column("set"):
+                members = read(value)
+                rare = np.lexsort((members, counts.value[members % np.uint64(SLOTS)]))
+                keys.append(members[rare[: len(members) - int(np.ceil(share * len(members) - 1e-9)) + 1]])
+                sizes.append(len(members))
+                slots = np.bincount((mix(members, 9) % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY))
+                odd.append(np.packbits((slots & 1).astype(bool)).view(np.int64))
+            if keys:
+                n = np.array([len(k) for k in keys])
+                row = np.repeat(np.arange(len(n)), n)
+                columns = [
+                    batch.column("id").take(pa.array(row)), batch.column("root").take(pa.array(row)), pa.array(np.concatenate(keys).view(np.int64)),
+                    pa.array(ragged(np.zeros(len(n), np.int64), n).astype(np.int32)), pa.array(np.array(sizes, np.int32)[row]), *(pa.array(x[row]) for x in np.array(odd).T),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "root", "key", "place", "size", *PARITY])
 
     return run
 
 
+def _apart(a: str, b: str) -> Column:
+    """At least how many members two sets don't share."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITY])
+
+
+def _may_match(a: str, b: str, share: float) -> Column:
+    """Whether two sets can be similar that have no member in common before the places given."""
+    total = F.col(f"{a}.size") + F.col(f"{b}.size")
+    most = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
+    return (most >= total * (share / (1 + share)) - 1e-6) & (_apart(a, b) <= total * ((1 - share) / (1 + share)) + 1e-6)
+
+
+def _several(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows whose key is shared by several groups; a Bloom filter spares most others a shuffle."""
+    shared = _keep(rows.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select(key), f"{name}_keys")
+    return _keep(likely_in(rows, shared, key).join(shared, key, "left_semi"), name)
+
+
+def likely_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose well-mixed long ``key`` is in ``chosen``, and a few others."""
+    slots = filter_slot(chosen, F.col(key)).groupBy("block").agg(F.bit_or("bits").alias("full"))
+    met = filter_slot(rows, F.col(key)).join(F.broadcast(slots), "block").where(F.col("full").bitwiseAND(F.col("bits")) == F.col("bits"))
+    return met.select(*rows.columns)
+
+
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
@@ -121,10 +161,8 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
     sizes = _keep(sizes.where("low < high").select("bucket", "n"), "sizes")
-    # Most buckets hold one item. A Bloom filter of the others spares those items another shuffle.
-    several = filter_slot(sizes, F.col("bucket")).groupBy("block").agg(F.bit_or("bits").alias("set_bits"))
-    likely = filter_slot(buckets, F.col("bucket")).join(F.broadcast(several), "block").where(F.col("set_bits").bitwiseAND(F.col("bits")) == F.col("bits"))
-    shared = _keep(likely.select("bucket", "id").join(sizes, "bucket").distinct(), "shared")
+    # Most buckets hold one item.
+    shared = _keep(likely_in(buckets.select("bucket", "id"), sizes, "bucket").join(sizes, "bucket").distinct(), "shared")
     met = shared.join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id")
     leads = _keep(met.groupBy("bucket").agg((-F.max(F.struct("met", (-F.col("id")).alias("low")))["low"]).alias("lead")), "leads")
     members = _keep(shared.drop("n").join(leads, "bucket"), "members")
@@ -137,18 +175,29 @@ def similar_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     roots = connected(links)
     placed = members.join(roots, "id", "left").select("bucket", "id", "lead", F.coalesce("root", "id").alias("root"))
     still_open = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    left = _keep(placed.join(still_open.select("bucket"), "bucket").where("id <> lead").select("lead", "id", "root").distinct(), "open")
-    unlike = _with_sets(left.select(F.col("lead").alias("a"), F.col("id").alias("b")), sets)
-    unlike = _keep(unlike.mapInArrow(_differences(share, read), "id bigint, key bigint, finds boolean").join(left.select("id", "root").distinct(), "id"), "differences")
-    # Whole groups that share a difference meet first, and then their members.
-    groups = unlike.groupBy("key", "root").agg(F.max("finds").alias("finds"))
-    open_keys = unlike.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    groups = _keep(groups.join(open_keys, "key"), "groups")
-    meet = groups.select("key", F.col("root").alias("one")).join(groups.where("finds").select("key", F.col("root").alias("two")), "key").where("one <> two")
-    pairs = (
-        meet.join(unlike.select("key", F.col("root").alias("one"), F.col("id").alias("a")), ["key", "one"])
-        .join(unlike.where("finds").select("key", F.col("root").alias("two"), F.col("id").alias("b")), ["key", "two"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = placed.join(still_open.select("bucket"), "bucket").where("id <> lead").select("id", "root").distinct()
+    left = _keep(left.join(sets, "id"), "open")
+    counts = np.zeros(SLOTS, np.int64)
+    found = left.mapInArrow(_slot_counts(read), "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    rarest = _keep(left.mapInArrow(_rarest(left.sparkSession.sparkContext.broadcast(counts), share, read), RAREST), "rarest")
+
+    meet = _several(rarest, "key", "meet")
+    # A member of one group stands for it at each key, another one at each, and the likeliest of them is compared.
+    stand = meet.groupBy("key").agg(F.min(F.struct("root", F.xxhash64("id", "key").alias("draw"), "id", "place", "size", *PARITY)).alias("a"))
+    likeliest = (
+        meet.alias("b").join(stand, "key").where((F.col("b.root") != F.col("a.root")) & _may_match("a", "b", share))
+        .groupBy(F.col("b.id").alias("b"), F.col("a.root").alias("group")).agg(F.min(F.struct(_apart("a", "b").alias("apart"), F.col("a.id").alias("a"))).alias("best"))
     )
-    more = verified(pairs, "across")
-    return connected(links.unionByName(more)) if not more.isEmpty() else roots
+    more = verified(likeliest.select("best.a", "b"), "near_group")
+    if not more.isEmpty():
+        roots = connected(_stars(roots).unionByName(more))
+        placed = meet.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        meet = _several(_keep(placed, "placed"), "key", "still_met")
+    pairs = meet.alias("a").join(meet.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root")) & _may_match("a", "b", share))
+    more = verified(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "across")
+    return roots if more.isEmpty() else connected(_stars(roots).unionByName(more))
+
+
+def _stars(roots: DataFrame) -> DataFrame:
+    return roots.select(F.col("root").alias("a"), F.col("id").alias("b"))
