@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollframe.llm.tokens import ALPHANUMERIC, chars_before, portions, ragged, text_bytes, words
+from pollframe.plans.storage import output_path, write_table
 from pollframe.sources.tables import read_table
 
 WINDOW = 13
 # Text of benchmark items that is searched for at once; a larger benchmark takes several passes.
-PHRASE_BYTES = 16 << 20
+PHRASE_BYTES = 2 << 20
 SHARD_BYTES = 8 << 20
 SAMPLE_EVERY = 8
 
@@ -165,11 +166,12 @@ def _shard(batch: pa.RecordBatch, phrases: Phrases) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             batch.column("doc_id"),
+            batch.column("row"),
             pa.array(np.bincount(found.row, minlength=n_docs), pa.int64()),
             pa.array([[phrases.ids[i] for i in sorted(x)] for x in items], pa.list_(pa.string())),
             pa.array(spans, pa.list_(pa.struct([(x, pa.int64()) for x in ("start", "end", "first", "last")]))),
         ],
-        names=["doc_id", "n_words", "items", "spans"],
+        names=["doc_id", "row", "n_words", "items", "spans"],
     )
 
 
@@ -191,24 +193,27 @@ def benchmark_spans(documents: DataFrame, benchmark: DataFrame, window: int = WI
     inside an occurrence), ``items`` (ids of the items found, sorted as strings) and ``spans``
     (merged code-point ranges to remove).
 
-    A null text has no words. Items without an id are searched for under the empty id, repeated
+    A null text has no words, and rows that repeat an id are each searched. Items without an id are searched for under the empty id, repeated
     items count once, and an empty benchmark hits nothing. Other columns are ignored.
 
     The benchmark is the stated query set. It is searched for in blocks of bounded text, each
     broadcast and run against all documents.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.lit(0).cast("long").alias("row"))
     queries = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text").where("text is not null")
     total = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
+    if blocks > 1:
+        # Several passes over the documents need written row numbers to bring their findings together.
+        texts = write_table(texts.withColumn("row", F.monotonically_increasing_id()), output_path(spark, "decontaminate", "rows"))
     found = []
     for k in range(blocks):
         block = queries.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).distinct()
         phrases = spark.sparkContext.broadcast(Phrases([tuple(r) for r in block.collect()], window))
-        found.append(texts.mapInArrow(_search(phrases), f"doc_id {dict(texts.dtypes)['doc_id']}, n_words bigint, items array<string>, spans {SPANS}"))
+        found.append(texts.mapInArrow(_search(phrases), f"doc_id {dict(texts.dtypes)['doc_id']}, row bigint, n_words bigint, items array<string>, spans {SPANS}"))
     rows = found[0] if blocks == 1 else _merged(reduce(DataFrame.unionByName, found))
-    return rows.withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"]))
+    return rows.drop("row").withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"]))
 
 
 def _merged(found: DataFrame) -> DataFrame:
@@ -222,7 +227,8 @@ def _merged(found: DataFrame) -> DataFrame:
         )
         return F.when((F.size(spans) > 0) & (x["first"] <= last["last"]), F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(joined))).otherwise(F.concat(spans, F.array(x)))
 
-    return found.groupBy("doc_id").agg(
+    return found.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.aggregate(F.array_sort(F.flatten(F.collect_list("spans"))), F.array().cast(SPANS), add).alias("spans"),

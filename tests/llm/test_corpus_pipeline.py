@@ -30,6 +30,13 @@ def test_rows_without_an_id_of_their_own_are_judged(spark, data_dir):
     assert left("benchmark decontamination") == [(0, text), (1, text), (1, text), (2, "another text")]
 
 
+def test_stages_without_documents(spark, data_dir):
+    docs = spark.createDataFrame([], "doc_id long, text string, key int")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        kept = stage(spark, docs, os.path.join(data_dir, "sf0.001"))
+        assert kept.columns == docs.columns and kept.count() == 0
+
+
 def test_whole_run(spark, data_dir):
     rows = corpus_pipeline.run(spark, os.path.join(data_dir, "odd")).collect()
     assert len({r.doc_id for r in rows}) > 500 and max(r.offset + r.length for r in rows) <= 4096

@@ -48,6 +48,14 @@ def test_equals_comparing_every_window(spark, block_bytes):
         assert sum(len(WORD.findall(lower(x))) for x in cut) == r.n_hit
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 4])
+def test_rows_that_repeat_an_id_are_each_searched(spark, block_bytes):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "x y"), (None, "a b"), (None, "a b")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "y")], "item_id long, text string")
+    rows = benchmark_spans(docs, items, block_bytes=block_bytes).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in rows) == [(0, 2, 2, ["1"]), (0, 2, 2, ["1"]), (1, 2, 1, ["3"]), (1, 3, 3, ["1", "2"])]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
