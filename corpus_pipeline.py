@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollframe.llm.decontaminate import benchmark_spans, is_contaminated
-from pollframe.llm.exact_dedup import exact_duplicates
+from pollframe.llm.exact_dedup import exact_duplicates, filter_slot
 from pollframe.llm.near_dedup import near_duplicates
 from pollframe.llm.packing import TOKENIZER_FILE, pack
 from pollframe.llm.quality_model import quality_scores
@@ -21,24 +21,29 @@ from pollframe.plans.storage import output_path, write_table
 from pollframe.sources.tables import read_table
 
 
-# Keys of rows without an id of their own lie above all ids.
-ABOVE_IDS = 1 << 62
+# Keys of rows that repeat an id lie above all ids, and those of rows without one above these.
+REPEATED, WITHOUT_ID = 1 << 62, 3 << 61
 
 
 def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents whose verdict isn't to go; only the keys that go are matched with texts.
+    """The documents whose verdict isn't to go; only rows that probably go are shuffled with their texts.
 
     ``judge`` gets a ``doc_id`` that is unique: a row that has no id, or repeats one, is judged by a
     number of its own.
     """
     keep = lambda df, name: write_table(df, output_path(docs.sparkSession, "corpus", name))
-    rows = keep(docs.select(F.struct(*docs.columns).alias("doc"), (F.monotonically_increasing_id() + ABOVE_IDS).alias("row")), "rows")
-    ids = rows.select(F.col("doc.doc_id").alias("id"), "row")
-    repeated = keep(ids.where("id is not null").groupBy("id").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
-    own = F.col("doc.doc_id").isNotNull() & F.coalesce(F.col("row") == F.col("first"), F.lit(True))
-    keyed = rows.join(repeated, F.col("doc.doc_id") == F.col("id"), "left").select("doc", F.when(own, F.col("doc.doc_id")).otherwise(F.col("row")).alias("key"))
-    gone = judge(keyed.select(F.col("key").alias("doc_id"), "doc.text")).where("goes").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(gone, "key", "left_anti").select("doc.*")
+    repeated = keep(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("id")), "repeated")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("key"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id"))
+    above = F.when(F.col("key").isNull(), WITHOUT_ID).otherwise(REPEATED)
+    numbered = keep(rows.join(repeated, same, "left_semi").select("doc", (F.monotonically_increasing_id() + above).alias("key")), "numbered")
+    keyed = rows.join(repeated, same, "left_anti").unionByName(numbered)
+    gone = keep(judge(keyed.select(F.col("key").alias("doc_id"), "doc.text")).where("goes").select(F.col("doc_id").alias("key")).distinct(), "gone")
+    # By a Bloom filter, most rows that stay do so where they lie.
+    slots = filter_slot(gone, F.xxhash64("key")).groupBy("block").agg(F.bit_or("bits").alias("full"))
+    met = filter_slot(keyed, F.xxhash64("key")).join(F.broadcast(slots), "block", "left")
+    likely = F.coalesce(F.col("full").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
+    return met.where(~likely).select("doc.*").unionByName(met.where(likely).join(gone, "key", "left_anti").select("doc.*"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
