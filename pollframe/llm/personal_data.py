@@ -5,7 +5,8 @@ induce lexical patterns, the two words before an identifier. Patterns and the va
 them form a graph: a pattern is as good as the values it introduces, out of everything it
 introduces anywhere, and a value is as good as its patterns. After a few rounds, values that no
 rule accepts but good patterns introduce are identifiers too: numbers, and any other words that
-are rarely met elsewhere.
+are rarely met elsewhere. Other words are looked at only after patterns that mostly stand before
+rule matches and numbers.
 """
 
 from __future__ import annotations
@@ -39,8 +40,12 @@ INTRODUCED = (
     rf"^({SPACE}*+[^\x20\x09-\x0D\p{{L}}\p{{N}}+]*+)(\+?(?:{CORE}(?:{SPACE}+[\[(]?(?i:at|dot)[\])]?{SPACE}+{CORE})++"
     rf"|(?:[A-Z]{{1,3}}{SPACE}+)?{GROUP}(?:{SPACE}+(?:{GROUP}|[A-Z]{{2,}}(?={SPACE}+[^\x20\x09-\x0D]*[0-9])))*+|{CORE}))"
 )
-# So many words after a pattern are looked at; an account number in groups of four has nine.
+# So many words after a pattern are looked at first. What ends within two words of them may go on,
+# and is sought again in all the text that follows.
 REACH = 20
+# The two words before an identifier, if characters before them show that the first is whole.
+PAIR = rf"({WORD}{SPACE}++{WORD}){SPACE}*+$"
+NEAR = 60
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # A pattern needs so many different seeds.
@@ -48,12 +53,18 @@ LEAST_SEEDS = 5
 ROUNDS, CONFIDENT = 3, 0.8
 
 
+def _pattern(gap: Column) -> Column:
+    """The last two words, sought near the end first and in the whole gap if they are longer."""
+    near = F.regexp_extract(F.right(gap, F.lit(NEAR)), rf"{SPACE}{PAIR}", 1)
+    return F.when(near != "", near).otherwise(F.regexp_extract(gap, rf"(?:^|{SPACE}){PAIR}", 1))
+
+
 def _matches(text: Column, kind: int) -> Column:
-    """All matches of a shape in order, each with the characters since the last one and the end of the text before it."""
+    """All matches of a shape in order, each with the number of characters since the last one and the two words before it."""
     return F.zip_with(
         F.regexp_extract_all(text, F.lit(SHAPES[kind]), F.lit(0)),
         F.split(text, SHAPES[kind], -1),
-        lambda value, gap: F.struct(F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"), F.right(gap, F.lit(60)).alias("before")),
+        lambda value, gap: F.struct(F.lit(kind).alias("kind"), F.length(gap).alias("gap"), value.alias("value"), _pattern(gap).alias("before")),
     )
 
 
@@ -90,23 +101,25 @@ def _among(df: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
 
 
 def _places(rows: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Every place of a pattern: ``row``, ``i`` (number of words before it) and ``pattern``."""
+    """Every place of a pattern, and a few others: ``row``, ``i`` (number of words before it) and ``pattern``."""
     word = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     pairs = F.zip_with(word, F.slice(word, 2, F.size(word)), lambda a, b: F.concat(a, F.lit(" "), b))
-    met = rows.select("row", F.posexplode(pairs).alias("i", "pattern")).where("pattern is not null")
-    return _among(met, patterns, "pattern").join(patterns.select("pattern"), "pattern").select("row", "i", "pattern")
+    return _among(rows.select("row", F.posexplode(pairs).alias("i", "pattern")).where("pattern is not null"), patterns, "pattern")
 
 
 def _introduced(rows: DataFrame, places: DataFrame, matches: DataFrame) -> DataFrame:
     """The words that follow patterns, except where a rule or a number has matched."""
     at = places.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("i", "pattern"))).alias("at"))
     piece = F.regexp_extract_all("text", F.lit(f"{SPACE}*+{WORD}"), F.lit(0))
-    pieces = rows.select("row", "text").join(at, "row").select("row", "at", piece.alias("piece"))
+    pieces = _among(rows.select("row", "text"), places, "row").join(at, "row").select("row", "at", piece.alias("piece"))
 
     def follow(x, k):
         last = F.coalesce(F.get("at", k - 1)["i"] + 2, F.lit(0))
         gap = F.length(F.array_join(F.slice("piece", last + 1, x["i"] + 2 - last), ""))
-        return F.struct(x["i"].alias("i"), x["pattern"].alias("pattern"), gap.alias("gap"), F.array_join(F.slice("piece", x["i"] + 3, F.lit(REACH)), "").alias("after"))
+        ahead = lambda n: F.array_join(F.slice("piece", x["i"] + 3, n), "")
+        cut = F.length(F.regexp_extract(ahead(F.lit(REACH)), INTRODUCED, 0)) > F.length(ahead(F.lit(REACH - 2)))
+        after = F.when(cut, ahead(F.size("piece"))).otherwise(ahead(F.lit(REACH)))
+        return F.struct(x["i"].alias("i"), x["pattern"].alias("pattern"), gap.alias("gap"), after.alias("after"))
 
     before = Window.partitionBy("row").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     found = (
@@ -137,14 +150,18 @@ def _discovered(rows: DataFrame, matches: DataFrame, seeds: DataFrame, numbers:
         seeds.where("pattern <> ''").groupBy("pattern").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", deterministic=True).alias("kind"))
         .where(F.col("seeds") >= LEAST_SEEDS), "patterns"
     )
-    places = keep(_places(rows, patterns), "places")
-    patterns = keep(patterns.join(places.groupBy("pattern").agg(F.count("*").alias("met")), "pattern"), "counted")
+    met = _places(rows, patterns).groupBy("pattern").agg(F.count("*").alias("met"))
+    likely = seeds.select("pattern").unionByName(numbers.select("pattern")).groupBy("pattern").agg(F.count("*").alias("likely"))
+    patterns = keep(patterns.join(met, "pattern").join(likely, "pattern"), "counted")
+    # Only patterns that mostly stand before identifiers and numbers can give other words away.
+    telling = patterns.where(F.col("likely") >= CONFIDENT * F.col("met"))
+    places = keep(_places(rows, telling).join(telling.select("pattern"), "pattern").select("row", "i", "pattern"), "places")
     words = keep(_introduced(rows, places, matches), "introduced")
     shares = keep(_shares(rows, words), "shares")
     edge = lambda df, seed, number: df.select("pattern", "value", F.lit(seed).alias("seed"), F.lit(number).alias("number"))
     edges = edge(seeds, 1.0, True).unionByName(edge(numbers, 0.0, True)).unionByName(edge(words, 0.0, False))
     edges = keep(edges.groupBy("pattern", "value", "number").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "values")
-    edges = edges.join(patterns.drop("seeds"), "pattern").join(shares, "value", "left")
+    edges = edges.join(patterns.drop("seeds", "likely"), "pattern").join(shares, "value", "left")
     edges = keep(edges.withColumn("share", F.when(F.col("number"), 1.0).otherwise(F.col("share"))), "graph")
     scored = edges.withColumn("good", F.col("seed"))
     # A number may well be an identifier; other words speak for their patterns only once they are surely one.
@@ -179,7 +196,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     matches = (
         rows.select("row", F.posexplode("found").alias("i", "x")).select("row", "i", "x.*").withColumn("end", F.sum(F.col("gap") + F.length("value")).over(before))
         .withColumn("start", F.col("end") - F.length("value"))
-        .withColumn("pattern", F.lower(F.regexp_replace(F.regexp_extract("before", r"(?:^|[\x20\x09-\x0D])([^\x20\x09-\x0D]++[\x20\x09-\x0D]++[^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$", 1), r"[\x20\x09-\x0D]+", " ")))
+        .withColumn("pattern", F.lower(F.regexp_replace("before", rf"{SPACE}+", " ")))
         .where((F.col("kind") == CANDIDATE) | _is_valid())
         .select("row", "kind", "start", "end", "value", "pattern")
     )

@@ -60,6 +60,16 @@ def test_patterns_find_identifiers_in_words(spark):
     assert cut == {20: [("email", "kim at host dot example")], 21: [("phone", "GB00 TEST 1234 5678")], 22: [("phone", "X12AB34C")]}
 
 
+def test_long_contexts_and_long_identifiers(spark):
+    """Made-up numbers: a context with a word of 70 letters, and an account number in 40 groups."""
+    long, groups = "n" * 70, " ".join(f"{k:02d}X" for k in range(40))
+    texts = [f"the {long} is: +1 555 01{k:02d}00 now, account no: +1 555 02{k:02d}00 now" for k in range(20)]
+    texts += [f"{long} is: 555 01 99 today", f"account no: {groups} today"]
+    rows = {r.doc_id: r for r in personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    cut = {k: [texts[k][x.start : x.end] for x in r.added] for k, r in rows.items() if r.added}
+    assert cut == {20: ["555 01 99"], 21: [groups]}
+
+
 def test_rare_patterns_count_beside_many_frequent_ones(spark):
     """Made-up numbers: 20,100 contexts introduce six phone numbers each, and one more introduces five and a local one."""
     texts = [" ".join(f"w{k} is: +1 555 {k:05d}{n}" for k in range(a, a + 100)) for a in range(0, 20_100, 100) for n in range(6)]
