@@ -1,7 +1,8 @@
+import hashlib
 import random
 import re
 
-from pollframe.llm.personal_data import KINDS, personal_spans
+from pollframe.llm.personal_data import KINDS, personal_data, personal_spans
 
 RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -42,6 +43,18 @@ def test_rules_equal_plain_matching(spark):
         assert [tuple(x) for x in r.base] == expected(texts[r.doc_id]), texts[r.doc_id][:200]
 
 
+def test_counts_are_by_kind(spark, scratch_dir):
+    """All identifiers here are made up for the test."""
+    texts = ["a@b.example c@d.example 1.2.3.4", "+1 (555) 555-0100", None, "4111 1111 1111 1111 and 1.2.3.4 and 5.6.7.8 and 9.9.9.9"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = {r.doc_id: r for r in personal_data(spark, scratch_dir).collect()}
+    for k, text in enumerate(texts):
+        spans = expected(text)
+        assert [rows[k][f"n_{kind}"] for kind in KINDS] == [sum(x[0] == i for x in spans) for i in range(len(KINDS))]
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
+        assert rows[k].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_patterns_find_what_rules_miss(spark):
     """Made-up numbers: local ones follow words that mostly introduce phone numbers, or common words."""
     texts = [f"please call me: +1 (555) 555-01{k:02d} now, it is the +1 (555) 555-02{k:02d}" for k in range(20)]
