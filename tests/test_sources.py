@@ -119,6 +119,22 @@ def test_header_only_and_mismatched_header(spark):
     assert {r["path"]: r["reason"] for r in bad_files.collect()} == {"uploads/m.csv": "header does not match"}
 
 
+def test_records_stay_in_place_while_files_are_checked(spark, scratch_dir):
+    """Joining a file's verdict to its records neither shuffles nor sorts them, whatever their size."""
+    exports.parse_upload_files(uploads(spark, [("uploads/a.csv", csv_bytes([HEADER, record(1, ["a"])]))])).write.parquet(f"{scratch_dir}/records")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for large tables
+    try:
+        rows, _, bad_rows, _ = ingest_records(spark.read.parquet(f"{scratch_dir}/records"), HEADER)
+        for df in (rows, bad_rows):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+        assert rows.count() == 1
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_a_cell_may_be_longer_than_the_parser_default():
     cell = "д" * 200_000
     assert exports.csv_records(f'a,b\n1,"{cell}"\n2,x\n'.encode(), [])[1:] == [(1, ["1", cell], None), (2, ["2", "x"], None)]
