@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from pollframe.operators import catalog as cat
+from pollframe.operators.summaries import raw_histogram
 from tests.conftest import respondents
 
 
@@ -95,3 +96,12 @@ def test_override_rules(spark):
     assert len(rows) == 2
     reasons = sorted((r["edit_id"], r["reason"]) for r in rejected.collect())
     assert reasons == [(2, "unknown type"), (3, "unknown question")]
+
+
+def test_texts_are_cleaned_after_counting(spark):
+    current = respondents(spark, ["q01"], [("a &amp; b",), ("a &amp; b",), ("2",)])
+    profile = cat.answer_profile(raw_histogram(current, ["q01"]))
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    # What runs first stands last.
+    assert 0 < plan.rindex("ArrowEvalPython") < plan.rindex("Aggregate")
+    assert [(r.n, r.distinct_values, r.n_numeric) for r in profile.collect()] == [(3, 2, 1)]
