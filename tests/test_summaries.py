@@ -1,3 +1,5 @@
+import re
+
 from pollframe.operators import summaries as S
 from tests.conftest import make_catalog, respondents
 
@@ -69,3 +71,15 @@ def test_topline_block_filter(spark, six):
     rows = S.topline(current, catalog, blocks=["Профиль"]).collect()
     assert [r["question_id"] for r in rows] == ["seg"]
     assert S.topline(current, catalog, blocks=[]).count() == 0
+
+
+def test_topline_leaves_answers_of_a_question_apart(spark, six):
+    current, catalog = six
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for a large table of answers
+    try:
+        plan = S.topline(current, catalog)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert not re.search(r"SortMergeJoin \[question_id#\d+\], \[question_id#\d+\], Inner", plan)
