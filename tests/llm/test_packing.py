@@ -90,3 +90,17 @@ def test_plan_is_as_tight_as_best_fit(longest):
         assert used <= 1.005 * best_fit_decreasing(counts, 100)
         if longest == 40:
             assert used == -(-sum(k * n for k, n in counts.items()) // 100)
+
+
+def test_a_task_holds_the_words_of_little_text(monkeypatch):
+    sizes = []
+
+    def seen(texts, known):
+        sizes.append(sum(len(t.as_py()) for t in texts))
+        return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+
+    monkeypatch.setattr(packing, "token_ids", seen)
+    monkeypatch.setattr(packing.SparkFiles, "get", lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": ["word " * 2000] * 300})
+    list(packing._pieces(TOKENIZER_FILE, 4096)(iter([batch])))
+    assert sum(sizes) == 3_000_000 and max(sizes) <= 1 << 20
