@@ -104,3 +104,20 @@ def test_a_task_holds_the_words_of_little_text(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": ["word " * 2000] * 300})
     list(packing._pieces(TOKENIZER_FILE, 4096)(iter([batch])))
     assert sum(sizes) == 3_000_000 and max(sizes) <= 1 << 20
+
+
+def test_tasks_of_a_worker_share_one_tokenizer(monkeypatch):
+    loaded = []
+
+    class Counted:
+        @staticmethod
+        def from_file(path):
+            loaded.append(path)
+            return Tokenizer.from_file(path)
+
+    monkeypatch.setattr(packing, "Tokenizer", Counted)
+    monkeypatch.setattr(packing.SparkFiles, "get", lambda name: os.path.join(os.path.dirname(PATH), ".", name))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["one text"]})
+    for _ in range(3):
+        assert sum(b.num_rows for b in packing._pieces(TOKENIZER_FILE, 50)(iter([batch]))) == 1
+    assert len(loaded) == 1
