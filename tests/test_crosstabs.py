@@ -67,3 +67,14 @@ def test_net_promoter_score_overall_and_by_segment(spark):
         ("nps", "seg", "A"): (3, 3, 0, 100.0),
         ("nps", "seg", "B"): (3, 1, 1, 0.0),
     }
+
+
+def test_ratings_are_parsed_after_counting(spark):
+    current = respondents(spark, ["seg", "nps"], [("A", "10"), ("B", "3,5"), ("A", "skip")])
+    catalog = make_catalog({"seg": "single_choice", "nps": "rating"}, segments=("seg",))
+    contributions = X.segment_contributions(current, catalog, ["nps"], ["seg"])
+    overall = X.net_promoter_score(current, make_catalog({"nps": "rating"}))
+    for result in (contributions, overall):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "regexp_extract" in plan and "regexp_extract" not in plan.rsplit("Aggregate", 1)[1]
+    assert {tuple(r) for r in contributions.collect()} == {("seg", "nps", "A", 10.0, 1), ("seg", "nps", "B", 3.5, 1)}
