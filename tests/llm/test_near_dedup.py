@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from pollframe.llm.clusters import connected
+from pollframe.llm.clusters import connected, similar_groups
 from pollframe.llm.near_dedup import dart_signatures, near_duplicates, shingles
+from pollframe.plans.storage import output_path, read_latest
 
 dice = random.Random(9)
 VOCABULARY = [f"w{k}" for k in range(5000)]
@@ -102,3 +103,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     roots = {r.id: r.root for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
     assert roots == {**{k: 100 for k in range(100, 161)}, 7: 7, **{1000 + k: 7 for k in range(50)}}
     assert connected(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_a_few_unlike_items_of_a_bucket_are_compared_at_once(spark):
+    """Only the items of large buckets are listed by their rarest members, which takes many rows for each."""
+    draw = np.random.default_rng(3).integers(0, 2**64, (7, 100), np.uint64, endpoint=False)
+    sets = [*draw, np.append(draw[4][:95], draw[0][:5])]
+    items = spark.createDataFrame([(k, np.sort(x).tobytes()) for k, x in enumerate(sets)], "id long, set binary")
+    buckets = spark.createDataFrame([(5 << 50 | 77, k) for k in range(8)] + [(99, 3), (99, 3)], "bucket long, id long")
+    found = similar_groups(buckets, lambda ids: items.join(ids, "id"), 0.8)
+    assert {tuple(r) for r in found.collect()} == {(4, 4), (7, 4)}
+    assert read_latest(spark, output_path(spark, "clusters", "open")).count() == 0
